@@ -20,7 +20,9 @@ RAW_SCALE = 1e6 * DF
 MASKED_BINS = 3
 FREQS = [j * DF for j in range(NF)]
 
-BINS = F.sequence(F.lit(0), F.lit(NF - 1))
+def bins() -> Column:
+    """The bin indexes 0 .. NF-1."""
+    return F.sequence(F.lit(0), F.lit(NF - 1))
 
 
 def freq_axis() -> Column:
@@ -93,7 +95,7 @@ def spread(a: Column, b: Column) -> Column:
 
 def per_bin(fn, *arrays) -> Column:
     """Array whose element j is fn(array1[j], array2[j], ...), non-finite as NULL."""
-    return F.transform(BINS, lambda j: finite(fn(*[F.get(col(a), j) for a in arrays])))
+    return F.transform(bins(), lambda j: finite(fn(*[F.get(col(a), j) for a in arrays])))
 
 
 def directional(sxx, syy, szz, cxy, qxz, qyz) -> dict:
@@ -124,7 +126,7 @@ def coherences(sxx, syy, szz, cxz, cyz, qxz, qyz, a1, b1) -> dict:
         return F.coalesce(finite(F.pow(F.sin(phi), 2) * gx + F.pow(F.cos(phi), 2) * gy), F.lit(0.0))
 
     g = F.transform(
-        BINS,
+        bins(),
         lambda j: blend(F.get(gxz, j), F.get(gyz, j), F.get(col(a1), j), F.get(col(b1), j)),
     )
     return {"gxz": gxz, "gyz": gyz, "g": g}

@@ -85,3 +85,21 @@ def bulk_parameters(spectra: DataFrame, keys=None, freq=None) -> DataFrame:
     """Time and the seven bulk parameters of every spectrum."""
     keys = keys or [*LINE_KEY, "version_group", "epoch", "ts"]
     return with_bulk_inputs(spectra, freq).select(*keys, *bulk_columns())
+
+
+def bulk_from_exports(exports: DataFrame) -> DataFrame:
+    """Bulk parameters of exported records (one row per device, version
+    group and record), with frequencies from the export header."""
+    from seastate.operators.spectra import PRODUCTS
+
+    wide = exports.groupBy("device_id", "version_group", "record").pivot("component", PRODUCTS).agg(
+        F.first("bin_values")
+    )
+    meta = exports.groupBy("device_id", "version_group", "record").agg(
+        F.first("epoch").alias("epoch"), F.first("freq").alias("freq")
+    )
+    w = wide.join(meta, ["device_id", "version_group", "record"])
+    w = w.select("device_id", "version_group", "record", "epoch", "freq",
+                 *[F.col(p).alias(p.lower()) for p in PRODUCTS])
+    keys = ["device_id", "version_group", "record", "epoch"]
+    return with_bulk_inputs(w, freq="freq").select(*keys, *bulk_columns())

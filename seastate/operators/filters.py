@@ -179,9 +179,9 @@ START_SCHEMA = "device_id bigint, version_group int, file_name string, chunk int
 CHUNK_KEY = ["device_id", "version_group", "file_name", "chunk"]
 
 
-def _one_pass(series: DataFrame, reverse: bool) -> DataFrame:
+def _one_pass(series: DataFrame, reverse: bool, chunk_lines: int) -> DataFrame:
     columns = series.columns
-    chunked = series.withColumn("chunk", F.floor(F.col("line_no") / CHUNK_LINES).cast("int"))
+    chunked = series.withColumn("chunk", F.floor(F.col("line_no") / chunk_lines).cast("int"))
     grouped = chunked.groupBy(*CHUNK_KEY)
     summaries = grouped.applyInPandas(_summarise(reverse), SUMMARY_SCHEMA)
     starts = summaries.groupBy("device_id", "version_group").applyInPandas(_chain(reverse), START_SCHEMA)
@@ -191,18 +191,19 @@ def _one_pass(series: DataFrame, reverse: bool) -> DataFrame:
     )
 
 
-def iir_filter(series: DataFrame, direction: str = "backward") -> DataFrame:
+def iir_filter(series: DataFrame, direction: str = "backward", chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Filters x_m, y_m and z_m of each (device_id, version_group) series.
 
     series has device_id, version_group, iir_type, file_name, line_no and the
     three value columns, in order file_name then line_no.  forward runs the
     sections from zero state; backward reverses, filters and reverses back;
-    filtfilt is forward then backward, without edge padding.
+    filtfilt is forward then backward, without edge padding.  chunk_lines
+    bounds the lines of one file that go into one chunk.
     """
     if direction not in DIRECTIONS:
         raise ValueError(f"direction must be one of {DIRECTIONS}")
     if direction in ("forward", "filtfilt"):
-        series = _one_pass(series, reverse=False)
+        series = _one_pass(series, reverse=False, chunk_lines=chunk_lines)
     if direction in ("backward", "filtfilt"):
-        series = _one_pass(series, reverse=True)
+        series = _one_pass(series, reverse=True, chunk_lines=chunk_lines)
     return series

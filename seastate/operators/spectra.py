@@ -160,7 +160,7 @@ def decode_spectra(records: DataFrame) -> DataFrame:
             idx12 = 5 + 12 * j + o12
             return F.when(F.col("stride") == 16, F.get("_vals", idx16)).otherwise(F.get("_vals", idx12))
 
-        arr = F.transform(S.BINS, pick)
+        arr = F.transform(S.bins(), pick)
         if o12 is None:
             arr = F.when(F.col("stride") == 16, arr)
         return arr.alias(name)

@@ -21,13 +21,25 @@ from seastate.sources.cards import LINE_TABLES, distinct_lines, read_table
 class Fleet:
     """Stages of processing for the card tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, devices=None, tables: dict | None = None):
+        """devices, when given, restricts every card table to those buoys;
+        the filter reaches the Parquet scans.  Buoys never affect each
+        other's results, so a restricted fleet gives the same rows for them.
+        tables replaces named tables by given DataFrames (for instance the
+        lines received so far by a stream)."""
         self.spark = spark
         self.root = root
+        self.devices = None if devices is None else [int(d) for d in devices]
+        self.overrides = dict(tables or {})
 
     # ---- sources -------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = self.overrides.get(name)
+        if df is None:
+            df = read_table(self.spark, self.root, name)
+        if self.devices is not None and name != "firmware_registry":
+            df = df.filter(F.col("device_id").isin(*self.devices))
+        return df
 
     def lines(self, kind: str) -> DataFrame:
         """Raw line table of a kind, copies included."""

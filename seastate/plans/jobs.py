@@ -290,3 +290,288 @@ def phase_correct(spark: SparkSession, root: str) -> DataFrame:
     return Fleet(spark, root).displacement_product().select(
         *LINE_KEY, "version_group", "epoch", "x_m", "y_m", "z_m"
     )
+
+
+# ---- products ---------------------------------------------------------------
+
+from seastate.plans import products as P  # noqa: E402
+from seastate.plans import reports as R  # noqa: E402
+from seastate.session import work_dir  # noqa: E402
+
+
+def _out(spark, out, name):
+    return out or work_dir(spark, name)
+
+
+def bulk_parameters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Flagship: the seven sea-state parameters of every kept spectrum.
+
+    Writes the bulk table as Parquet (partitioned by device and version
+    group), one bulk text file per device and version group, and the file
+    findings (damaged, unassigned and no-firmware files); returns the bulk
+    table read back from storage.
+    """
+    fl = Fleet(spark, root)
+    out = _out(spark, out, "bulk_parameters")
+    fl.bulk.write.partitionBy("device_id", "version_group").parquet(f"{out}/bulk")
+    bulk = spark.read.parquet(f"{out}/bulk").select(*LINE_KEY, "version_group", "epoch", "ts", *B.BULK_COLUMNS)
+    P.write_bulk_csv(bulk, f"{out}/bulk_text")
+    fl.file_findings().write.parquet(f"{out}/findings")
+    return bulk
+
+
+def _product_job(name, make, text_products=None):
+    def job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+        fl = Fleet(spark, root)
+        o = _out(spark, out, name)
+        make(fl).write.partitionBy("device_id", "version_group").parquet(f"{o}/table")
+        if text_products:
+            P.write_series_csv(fl, f"{o}/text", products=text_products)
+        return spark.read.parquet(f"{o}/table")
+
+    return job
+
+
+def displacement_product(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Phase-corrected displacement of every card, written per device and group."""
+    df = _product_job("displacement_product", lambda fl: fl.displacement_product(), ["displacement"])(spark, root, out)
+    return df.select(*LINE_KEY, "version_group", "epoch", "ts", "x_m", "y_m", "z_m")
+
+
+def sst_product(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Temperature on GPS time for every card; skipped files are findings."""
+    fl = Fleet(spark, root)
+    o = _out(spark, out, "sst_product")
+    _, skipped = fl.sst_alignment
+    skipped.write.parquet(f"{o}/skipped")
+    df = _product_job("sst_product", lambda f: f.sst_product(), ["sst"])(spark, root, o)
+    return df.select(*LINE_KEY, "version_group", "epoch", "ts", "temp_c")
+
+
+def location_product(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decimal-degree positions of every card by version group."""
+    df = _product_job("location_product", lambda fl: fl.location_product(), ["location"])(spark, root, out)
+    return df.select(*LINE_KEY, "version_group", "epoch", "ts", "lat", "lon")
+
+
+def gps_product(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decoded GPS debug fixes of every card."""
+    df = _product_job("gps_product", lambda fl: fl.gps_product(), ["gps"])(spark, root, out)
+    return df.select(*LINE_KEY, "version_group", "epoch", "ts", "lat", "lon", *SR.GPS_EXTRAS)
+
+
+def spectra_product(spark: SparkSession, root: str, lf_filter: bool = False, out: str | None = None) -> DataFrame:
+    """Default spectral products of every kept spectrum, one text table per
+    product, device and version group."""
+    fl = Fleet(spark, root)
+    o = _out(spark, out, "spectra_product")
+    fl.spectra_product(lf_filter).write.partitionBy("device_id", "version_group").parquet(f"{o}/table")
+    prod = spark.read.parquet(f"{o}/table")
+    P.write_spectra_csv(prod, f"{o}/text")
+    return prod.select(*LINE_KEY, "version_group", "epoch", "dof", "component", "bin_values")
+
+
+def concat_logs(spark: SparkSession, root: str, kinds=("FLT", "LOC", "GPS", "SYS"), out: str | None = None) -> DataFrame:
+    """Merged log per card, kind and version group, written as text."""
+    fl = Fleet(spark, root)
+    o = _out(spark, out, "concat_logs")
+    frame = P.merged_logs_frame(fl, kinds)
+    frame.write.partitionBy("kind").parquet(f"{o}/table")
+    stored = spark.read.parquet(f"{o}/table")
+    P.write_merged_logs(stored, f"{o}/text")
+    return stored.select(*["device_id", "version_group", "kind", "seq", "file_name", "line"])
+
+
+def merged_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The merged system and GPS logs of each card and version group."""
+    return concat_logs(spark, root, kinds=("SYS", "GPS"), out=_out(spark, out, "merged_logs"))
+
+
+def merge_spectral_sst_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merged spectral and temperature logs, as written without decoding."""
+    fl = Fleet(spark, root)
+    o = _out(spark, out, "merge_spectral_sst_logs")
+    P.spectral_sst_logs(fl).write.partitionBy("kind").parquet(f"{o}/table")
+    stored = spark.read.parquet(f"{o}/table")
+    P.write_merged_logs(stored, f"{o}/text")
+    return stored.select("device_id", "version_group", "kind", "seq", "file_name", "line")
+
+
+def write_series_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Displacement, temperature, location and GPS series as text tables."""
+    back = P.write_series_csv(Fleet(spark, root), _out(spark, out, "write_series_csv"))
+    return back.filter(F.col("seq") >= 0).select("product", "device_id", "version_group", "seq", "line")
+
+
+def write_spectra_csv(spark: SparkSession, root: str, names: dict | None = None, out: str | None = None) -> DataFrame:
+    """One text table per spectral product, device and version group."""
+    back = P.write_spectra_csv(Fleet(spark, root).spectra_product(), _out(spark, out, "write_spectra_csv"), names)
+    return back.filter(F.col("seq") >= 0).select("component", "device_id", "version_group", "seq", "line")
+
+
+def write_bulk_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bulk parameters as text tables with two decimals."""
+    back = P.write_bulk_csv(Fleet(spark, root).bulk, _out(spark, out, "write_bulk_csv"))
+    return back.filter(F.col("seq") >= 0).select("device_id", "version_group", "seq", "line")
+
+
+def write_compressed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Series and merged logs written gzip-compressed; returns the decompressed lines."""
+    fl = Fleet(spark, root)
+    o = _out(spark, out, "write_compressed")
+    series = P.write_series_csv(fl, f"{o}/series", compression="gzip")
+    logs_back = P.write_merged_logs(P.merged_logs_frame(fl), f"{o}/logs", compression="gzip")
+    return series.select("product", "device_id", "version_group", "seq", "line").unionByName(
+        logs_back.select(F.col("kind").alias("product"), "device_id", "version_group", "seq", "line")
+    )
+
+
+def write_typed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Single-precision typed export of spectra and series."""
+    return P.write_typed(Fleet(spark, root), _out(spark, out, "write_typed"))
+
+
+def write_by_version(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Products written under one directory per device and version group."""
+    o = _out(spark, out, "write_by_version")
+    P.write_by_version(P.version_products(Fleet(spark, root)), o)
+    return P.count_by_version(spark, o)
+
+
+def reprocess_device(spark: SparkSession, root: str, device_id: int = 1000000000, out: str | None = None) -> DataFrame:
+    """Rebuilds the written products of one buoy and leaves the others as
+    they are.  Writes the fleet's products per device and version group
+    (unless out already holds them), then recomputes the chosen buoy alone
+    from filtered scans and overwrites only its partitions."""
+    o = out
+    if o is None:
+        o = work_dir(spark, "reprocess_device")
+        P.write_by_version(P.version_products(Fleet(spark, root)), o)
+    one = Fleet(spark, root, devices=[device_id])
+    P.write_by_version(P.version_products(one), o, mode="overwrite")
+    return P.count_by_version(spark, o, device_id=device_id)
+
+
+def process_cards(spark: SparkSession, root: str, out: str | None = None, decode: bool = True,
+                  spectra_names="all", lf_filter: bool = False, bulk: bool = True,
+                  kinds=("FLT", "SPC", "SYS", "LOC", "GPS", "SST")) -> DataFrame:
+    """Every product of every card: series, spectra, bulk table, merged logs
+    and findings, under out.  Returns one row per written product, device
+    and version group with its row count.
+
+    decode=False writes merged logs of all kinds instead of decoded series
+    (SPC and SST as the spectral and temperature logs); spectra_names picks
+    spectral products; lf_filter applies the low-frequency noise filter;
+    bulk switches the bulk table.
+    """
+    fl = Fleet(spark, root)
+    o = _out(spark, out, "process_cards")
+    counts = []
+    fl.file_findings().write.parquet(f"{o}/findings")
+    fl.validate_cards().write.parquet(f"{o}/validation")
+    log_kinds = tuple(k for k in ("SYS", "GPS") if k in kinds)
+    if decode:
+        series = [p for p, k in (("displacement", "FLT"), ("sst", "SST"), ("location", "LOC")) if k in kinds]
+        frames = P.series_frames(fl, series)
+        P.write_by_version(frames, f"{o}/series")
+        P.write_series_csv(fl, f"{o}/series_text", products=series)
+        counts.append(P.count_by_version(spark, f"{o}/series", series))
+        if "SPC" in kinds:
+            fl.spectra_product(lf_filter, SP.canonical_products(spectra_names)).write.partitionBy(
+                "device_id", "version_group").parquet(f"{o}/spectra")
+            spec = spark.read.parquet(f"{o}/spectra")
+            P.write_spectra_csv(spec, f"{o}/spectra_text")
+            counts.append(P.count_by_version(spark, o, ["spectra"]))
+            if bulk:
+                P.write_by_version({"bulk": fl.bulk}, o)
+                P.write_bulk_csv(spark.read.parquet(f"{o}/bulk"), f"{o}/bulk_text")
+                counts.append(P.count_by_version(spark, o, ["bulk"]))
+    else:
+        log_kinds = tuple(k for k in ("FLT", "LOC", "GPS", "SYS") if k in kinds)
+        P.spectral_sst_logs(fl).filter(F.col("kind").isin(*kinds)).write.parquet(f"{o}/spc_sst_logs")
+        P.write_merged_logs(spark.read.parquet(f"{o}/spc_sst_logs"), f"{o}/spc_sst_logs_text")
+    if log_kinds:
+        P.merged_logs_frame(fl, log_kinds).write.parquet(f"{o}/logs")
+        P.write_merged_logs(spark.read.parquet(f"{o}/logs"), f"{o}/logs_text")
+        lg = spark.read.parquet(f"{o}/logs").groupBy("kind", "device_id", "version_group").agg(
+            F.count(F.lit(1)).alias("n_rows"))
+        counts.append(lg.select(F.concat(F.lit("log_"), F.col("kind")).alias("product"), "device_id",
+                                "version_group", "n_rows"))
+    if not counts:
+        return spark.createDataFrame([], "product string, device_id bigint, version_group int, n_rows bigint")
+    out_df = counts[0]
+    for c in counts[1:]:
+        out_df = out_df.unionByName(c)
+    return out_df
+
+
+# ---- reports ---------------------------------------------------------------
+
+
+def sea_state_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sea-state summary per buoy."""
+    return R.sea_state_daily(Fleet(spark, root).bulk)
+
+
+def storm_episodes(spark: SparkSession, root: str, threshold: float = 4.0, max_gap: float = 10800.0) -> DataFrame:
+    """Runs of spectra with hm0 at or above threshold, per buoy."""
+    return R.storm_episodes(Fleet(spark, root).bulk, threshold, max_gap)
+
+
+def hm0_quantiles_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate hm0 percentiles per buoy and month."""
+    return R.hm0_quantiles_monthly(Fleet(spark, root).bulk)
+
+
+def fleet_hm0_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate fleet-wide hm0 percentiles per month."""
+    return R.fleet_hm0_quantiles(Fleet(spark, root).bulk)
+
+
+def direction_rose(spark: SparkSession, root: str) -> DataFrame:
+    """Counts by direction sector and wave-height class per buoy."""
+    return R.direction_rose(Fleet(spark, root).bulk)
+
+
+def mean_spectrum_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean vertical energy spectrum per buoy and bin."""
+    return R.mean_spectrum_monthly(Fleet(spark, root).density)
+
+
+def spectra_long_form(spark: SparkSession, root: str) -> DataFrame:
+    """Default spectral products, one row per record, product and bin."""
+    return R.spectra_long_form(Fleet(spark, root).spectra_product())
+
+
+def firmware_fleet_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Firmware releases across the fleet."""
+    return R.firmware_fleet_inventory(Fleet(spark, root).segments)
+
+
+def card_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per-card file inventory."""
+    fl = Fleet(spark, root)
+    return R.card_inventory(fl.card_files, fl.catalog, fl.orphans, fl.segments)
+
+
+def findings_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Number of data-quality findings per buoy and rule."""
+    fl = Fleet(spark, root)
+    return R.findings_summary(fl.validate_cards(), fl.file_findings())
+
+
+def daily_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Daily position summary per buoy."""
+    return R.daily_positions(Fleet(spark, root).location_product())
+
+
+def sst_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily temperature statistics per buoy without fault codes."""
+    fl = Fleet(spark, root)
+    return R.sst_daily(fl.sst_product(), fl.temperature_faults)
+
+
+def sea_state_with_sst(spark: SparkSession, root: str) -> DataFrame:
+    """Each spectrum's sea state with the latest temperature before it."""
+    fl = Fleet(spark, root)
+    return R.sea_state_with_sst(fl.bulk, fl.sst_product())

@@ -1,0 +1,21 @@
+"""Jobs that have a DuckDB statement agree with it on the sf0.01 tables."""
+
+import pytest
+
+from seastate.plans import jobs
+from seastate.reference_sql import load_all
+from tests.compare import diff, duck, rows_of_duck, rows_of_spark
+
+SQL = load_all()
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_sql(spark, data_root, name, tables):
+    root = f"{data_root}/{tables}"
+    df = getattr(jobs, name)(spark, root)
+    got = rows_of_spark(df)
+    want = rows_of_duck(duck(root), SQL[name], df.columns)
+    missing, extra = diff(want, got)
+    assert not missing and not extra, f"{name}: missing {missing} extra {extra}"
+    assert len(got) == len(want)
