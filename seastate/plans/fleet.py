@@ -15,6 +15,7 @@ from seastate.functions.time import epoch_to_ts
 from seastate.operators import bulk as bulk_ops
 from seastate.operators import catalog, clock, filters, firmware, quality, series
 from seastate.operators import spectra as spectral
+from seastate.session import work_dir, write_and_read
 from seastate.sources.cards import LINE_TABLES, distinct_lines, read_table
 
 
@@ -166,6 +167,19 @@ class Fleet:
     def bulk(self) -> DataFrame:
         return bulk_ops.bulk_parameters(self.spectra)
 
+    def stored(self, name: str) -> DataFrame:
+        """A stage written once to a fresh folder under the checkpoint folder
+        and read back: later plans start from the stored table instead of
+        re-planning (and recomputing) its whole lineage."""
+        if name not in self._stored:
+            path = f"{work_dir(self.spark, name)}/{name}"
+            self._stored[name] = write_and_read(getattr(self, name)() if callable(getattr(self, name)) else getattr(self, name), path)
+        return self._stored[name]
+
+    @cached_property
+    def _stored(self) -> dict:
+        return {}
+
     def spectra_product(self, lf_filter: bool = False, names=spectral.DEFAULT_PRODUCTS) -> DataFrame:
         s = spectral.low_frequency_filter(self.spectra) if lf_filter else self.spectra
         return spectral.select_components(s, names, keep=["version_group", "epoch", "dof"]).select(

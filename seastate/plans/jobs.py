@@ -296,7 +296,7 @@ def phase_correct(spark: SparkSession, root: str) -> DataFrame:
 
 from seastate.plans import products as P  # noqa: E402
 from seastate.plans import reports as R  # noqa: E402
-from seastate.session import work_dir  # noqa: E402
+from seastate.session import with_group_types, work_dir, write_and_read  # noqa: E402
 
 
 def _out(spark, out, name):
@@ -313,8 +313,7 @@ def bulk_parameters(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     fl = Fleet(spark, root)
     out = _out(spark, out, "bulk_parameters")
-    fl.bulk.write.partitionBy("device_id", "version_group").parquet(f"{out}/bulk")
-    bulk = spark.read.parquet(f"{out}/bulk").select(*LINE_KEY, "version_group", "epoch", "ts", *B.BULK_COLUMNS)
+    bulk = write_and_read(fl.bulk, f"{out}/bulk", ["device_id", "version_group"])
     P.write_bulk_csv(bulk, f"{out}/bulk_text")
     fl.file_findings().write.parquet(f"{out}/findings")
     return bulk
@@ -324,10 +323,10 @@ def _product_job(name, make, text_products=None):
     def job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
         fl = Fleet(spark, root)
         o = _out(spark, out, name)
-        make(fl).write.partitionBy("device_id", "version_group").parquet(f"{o}/table")
+        stored = write_and_read(make(fl), f"{o}/table", ["device_id", "version_group"])
         if text_products:
             P.write_series_csv(fl, f"{o}/text", products=text_products)
-        return spark.read.parquet(f"{o}/table")
+        return stored
 
     return job
 
@@ -365,8 +364,7 @@ def spectra_product(spark: SparkSession, root: str, lf_filter: bool = False, out
     product, device and version group."""
     fl = Fleet(spark, root)
     o = _out(spark, out, "spectra_product")
-    fl.spectra_product(lf_filter).write.partitionBy("device_id", "version_group").parquet(f"{o}/table")
-    prod = spark.read.parquet(f"{o}/table")
+    prod = write_and_read(fl.spectra_product(lf_filter), f"{o}/table", ["device_id", "version_group"])
     P.write_spectra_csv(prod, f"{o}/text")
     return prod.select(*LINE_KEY, "version_group", "epoch", "dof", "component", "bin_values")
 
@@ -375,9 +373,7 @@ def concat_logs(spark: SparkSession, root: str, kinds=("FLT", "LOC", "GPS", "SYS
     """Merged log per card, kind and version group, written as text."""
     fl = Fleet(spark, root)
     o = _out(spark, out, "concat_logs")
-    frame = P.merged_logs_frame(fl, kinds)
-    frame.write.partitionBy("kind").parquet(f"{o}/table")
-    stored = spark.read.parquet(f"{o}/table")
+    stored = write_and_read(P.merged_logs_frame(fl, kinds), f"{o}/table", ["kind"])
     P.write_merged_logs(stored, f"{o}/text")
     return stored.select(*["device_id", "version_group", "kind", "seq", "file_name", "line"])
 
@@ -391,8 +387,7 @@ def merge_spectral_sst_logs(spark: SparkSession, root: str, out: str | None = No
     """Merged spectral and temperature logs, as written without decoding."""
     fl = Fleet(spark, root)
     o = _out(spark, out, "merge_spectral_sst_logs")
-    P.spectral_sst_logs(fl).write.partitionBy("kind").parquet(f"{o}/table")
-    stored = spark.read.parquet(f"{o}/table")
+    stored = write_and_read(P.spectral_sst_logs(fl), f"{o}/table", ["kind"])
     P.write_merged_logs(stored, f"{o}/text")
     return stored.select("device_id", "version_group", "kind", "seq", "file_name", "line")
 
@@ -477,14 +472,13 @@ def process_cards(spark: SparkSession, root: str, out: str | None = None, decode
         P.write_series_csv(fl, f"{o}/series_text", products=series)
         counts.append(P.count_by_version(spark, f"{o}/series", series))
         if "SPC" in kinds:
-            fl.spectra_product(lf_filter, SP.canonical_products(spectra_names)).write.partitionBy(
-                "device_id", "version_group").parquet(f"{o}/spectra")
-            spec = spark.read.parquet(f"{o}/spectra")
+            spec = write_and_read(fl.spectra_product(lf_filter, SP.canonical_products(spectra_names)),
+                                  f"{o}/spectra", ["device_id", "version_group"])
             P.write_spectra_csv(spec, f"{o}/spectra_text")
             counts.append(P.count_by_version(spark, o, ["spectra"]))
             if bulk:
                 P.write_by_version({"bulk": fl.bulk}, o)
-                P.write_bulk_csv(spark.read.parquet(f"{o}/bulk"), f"{o}/bulk_text")
+                P.write_bulk_csv(with_group_types(spark.read.parquet(f"{o}/bulk")), f"{o}/bulk_text")
                 counts.append(P.count_by_version(spark, o, ["bulk"]))
     else:
         log_kinds = tuple(k for k in ("FLT", "LOC", "GPS", "SYS") if k in kinds)
@@ -493,7 +487,7 @@ def process_cards(spark: SparkSession, root: str, out: str | None = None, decode
     if log_kinds:
         P.merged_logs_frame(fl, log_kinds).write.parquet(f"{o}/logs")
         P.write_merged_logs(spark.read.parquet(f"{o}/logs"), f"{o}/logs_text")
-        lg = spark.read.parquet(f"{o}/logs").groupBy("kind", "device_id", "version_group").agg(
+        lg = with_group_types(spark.read.parquet(f"{o}/logs")).groupBy("kind", "device_id", "version_group").agg(
             F.count(F.lit(1)).alias("n_rows"))
         counts.append(lg.select(F.concat(F.lit("log_"), F.col("kind")).alias("product"), "device_id",
                                 "version_group", "n_rows"))
@@ -510,27 +504,27 @@ def process_cards(spark: SparkSession, root: str, out: str | None = None, decode
 
 def sea_state_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily sea-state summary per buoy."""
-    return R.sea_state_daily(Fleet(spark, root).bulk)
+    return R.sea_state_daily(Fleet(spark, root).stored("bulk"))
 
 
 def storm_episodes(spark: SparkSession, root: str, threshold: float = 4.0, max_gap: float = 10800.0) -> DataFrame:
     """Runs of spectra with hm0 at or above threshold, per buoy."""
-    return R.storm_episodes(Fleet(spark, root).bulk, threshold, max_gap)
+    return R.storm_episodes(Fleet(spark, root).stored("bulk"), threshold, max_gap)
 
 
 def hm0_quantiles_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Approximate hm0 percentiles per buoy and month."""
-    return R.hm0_quantiles_monthly(Fleet(spark, root).bulk)
+    return R.hm0_quantiles_monthly(Fleet(spark, root).stored("bulk"))
 
 
 def fleet_hm0_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate fleet-wide hm0 percentiles per month."""
-    return R.fleet_hm0_quantiles(Fleet(spark, root).bulk)
+    return R.fleet_hm0_quantiles(Fleet(spark, root).stored("bulk"))
 
 
 def direction_rose(spark: SparkSession, root: str) -> DataFrame:
     """Counts by direction sector and wave-height class per buoy."""
-    return R.direction_rose(Fleet(spark, root).bulk)
+    return R.direction_rose(Fleet(spark, root).stored("bulk"))
 
 
 def mean_spectrum_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -562,16 +556,16 @@ def findings_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_positions(spark: SparkSession, root: str) -> DataFrame:
     """Daily position summary per buoy."""
-    return R.daily_positions(Fleet(spark, root).location_product())
+    return R.daily_positions(Fleet(spark, root).stored("location_product"))
 
 
 def sst_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily temperature statistics per buoy without fault codes."""
     fl = Fleet(spark, root)
-    return R.sst_daily(fl.sst_product(), fl.temperature_faults)
+    return R.sst_daily(fl.stored("sst_product"), fl.temperature_faults)
 
 
 def sea_state_with_sst(spark: SparkSession, root: str) -> DataFrame:
     """Each spectrum's sea state with the latest temperature before it."""
     fl = Fleet(spark, root)
-    return R.sea_state_with_sst(fl.bulk, fl.sst_product())
+    return R.sea_state_with_sst(fl.stored("bulk"), fl.stored("sst_product"))

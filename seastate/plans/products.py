@@ -17,6 +17,7 @@ from seastate.operators import logs
 from seastate.operators import spectra as SP
 from seastate.plans.fleet import Fleet
 from seastate.sinks import formats
+from seastate.session import with_group_types
 from seastate.sinks.text import read_ordered_text, write_ordered_text
 
 SERIES = ("displacement", "sst", "location", "gps")
@@ -165,7 +166,7 @@ def write_typed(fleet: Fleet, out: str) -> DataFrame:
     for product, df in series_frames(fleet).items():
         _, cols = formats.SERIES_FORMATS[product]
         typed_series(df, cols).write.partitionBy(*GROUP).parquet(f"{out}/{product}")
-    back = spark.read.parquet(f"{out}/spectra")
+    back = with_group_types(spark.read.parquet(f"{out}/spectra"))
     return back.select(
         "device_id", "version_group", "file_name", "line_no", "component",
         "year", "month", "day", "hour", "minute", "second", "millisecond", "dof", "bin_values", "freq",
@@ -194,7 +195,7 @@ def write_by_version(frames: dict, out: str, mode: str = "errorifexists") -> Non
 def count_by_version(spark, out: str, products=BY_VERSION, device_id=None) -> DataFrame:
     parts = []
     for product in products:
-        df = spark.read.parquet(f"{out}/{product}")
+        df = with_group_types(spark.read.parquet(f"{out}/{product}"))
         if device_id is not None:
             df = df.filter(F.col("device_id") == device_id)
         parts.append(df.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -24,3 +24,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/seastate/{name}-{uuid.uuid4().hex[:12]}"
+
+
+GROUP_TYPES = {"device_id": "bigint", "version_group": "int", "seq": "bigint", "record": "bigint"}
+
+
+def with_group_types(df):
+    """Casts group columns read back from folder names to their types
+    (partition discovery would infer int for a device id)."""
+    return df.select(*[df[c].cast(GROUP_TYPES[c]).alias(c) if c in GROUP_TYPES else df[c] for c in df.columns])
+
+
+def write_and_read(df, path: str, partition_by=()):
+    """Writes df as Parquet and returns the stored table with df's schema."""
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

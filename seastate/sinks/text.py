@@ -10,6 +10,8 @@ in name order gives the whole file; no task ever holds a whole group.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seastate.session import with_group_types
+
 
 def write_ordered_text(df: DataFrame, path: str, groups, seq: str = "seq", line: str = "line",
                        compression: str | None = None) -> None:
@@ -44,6 +46,6 @@ def read_ordered_text(spark: SparkSession, path: str, groups, first_seq: int = 0
     counts = lines.groupBy(*groups, "part").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(*groups).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select(*groups, "part", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
-    return lines.join(counts, [*groups, "part"]).select(
+    return with_group_types(lines.join(counts, [*groups, "part"]).select(
         *groups, (F.col("offset") + F.col("pos") + first_seq).cast("long").alias("seq"), "line"
-    )
+    ))
