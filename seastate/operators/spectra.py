@@ -271,4 +271,6 @@ def select_components(spectra: DataFrame, names, keep=()) -> DataFrame:
     pairs = F.array(
         *[F.struct(F.lit(p).alias("component"), F.col(p.lower()).alias("bin_values")) for p in products]
     )
-    return spectra.select(*LINE_KEY, *keep, F.inline(pairs))
+    # inline_outer: no inferred size filter for the optimizer to push below
+    # the spectral decoding.
+    return spectra.select(*LINE_KEY, *keep, F.inline_outer(pairs))

@@ -325,7 +325,7 @@ def _product_job(name, make, text_products=None):
         o = _out(spark, out, name)
         stored = write_and_read(make(fl), f"{o}/table", ["device_id", "version_group"])
         if text_products:
-            P.write_series_csv(fl, f"{o}/text", products=text_products)
+            P.write_series_csv(fl, f"{o}/text", frames={text_products[0]: stored})
         return stored
 
     return job
@@ -467,9 +467,9 @@ def process_cards(spark: SparkSession, root: str, out: str | None = None, decode
     log_kinds = tuple(k for k in ("SYS", "GPS") if k in kinds)
     if decode:
         series = [p for p, k in (("displacement", "FLT"), ("sst", "SST"), ("location", "LOC")) if k in kinds]
-        frames = P.series_frames(fl, series)
-        P.write_by_version(frames, f"{o}/series")
-        P.write_series_csv(fl, f"{o}/series_text", products=series)
+        P.write_by_version(P.series_frames(fl, series), f"{o}/series")
+        stored = {p: with_group_types(spark.read.parquet(f"{o}/series/{p}")) for p in series}
+        P.write_series_csv(fl, f"{o}/series_text", frames=stored)
         counts.append(P.count_by_version(spark, f"{o}/series", series))
         if "SPC" in kinds:
             spec = write_and_read(fl.spectra_product(lf_filter, SP.canonical_products(spectra_names)),

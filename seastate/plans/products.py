@@ -41,10 +41,11 @@ def _with_headers(data: DataFrame, groups, header: str) -> DataFrame:
     return heads.unionByName(data.select(*groups, "seq", "line"))
 
 
-def series_text(fleet: Fleet, products=SERIES) -> DataFrame:
-    """Header and data lines of each series file (product, device, group)."""
+def series_text(fleet: Fleet, products=SERIES, frames: dict | None = None) -> DataFrame:
+    """Header and data lines of each series file (product, device, group).
+    frames, when given, maps products to already stored tables."""
     parts = []
-    for product, df in series_frames(fleet, products).items():
+    for product, df in (frames or series_frames(fleet, products)).items():
         d = logs.sequence_rows(df, GROUP).select(
             F.lit(product).alias("product"), *GROUP, "seq", formats.series_line(product).alias("line")
         )
@@ -52,10 +53,10 @@ def series_text(fleet: Fleet, products=SERIES) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_series_csv(fleet: Fleet, out: str, products=SERIES, compression=None) -> DataFrame:
+def write_series_csv(fleet: Fleet, out: str, products=SERIES, compression=None, frames: dict | None = None) -> DataFrame:
     """One text table per product, device and version group."""
     groups = ["product", *GROUP]
-    write_ordered_text(series_text(fleet, products), out, groups, compression=compression)
+    write_ordered_text(series_text(fleet, products, frames), out, groups, compression=compression)
     return read_ordered_text(fleet.spark, out, groups, first_seq=-1)
 
 
@@ -131,7 +132,7 @@ def spectral_sst_logs(fleet: Fleet) -> DataFrame:
     rows, _ = fleet.sst_alignment
     second = F.get(F.split(F.regexp_replace("line", "\r", ""), ","), 1)
     aligned = rows.join(fleet.distinct("SST"), LINE_KEY).join(
-        usable.filter(F.col("compat") < 3).select(*FILE_KEY, "version_group"), FILE_KEY
+        sst_files.filter(F.col("compat") < 3).select(*FILE_KEY, "version_group"), FILE_KEY
     ).select("device_id", "version_group", F.lit("SST").alias("kind"), "file_name", "line_no",
              F.concat(F.col("epoch").cast("string"), F.lit(" , "), second).alias("line"))
     body = spc.unionByName(sst3).unionByName(aligned)

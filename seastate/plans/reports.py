@@ -122,7 +122,9 @@ def direction_rose(bulk: DataFrame) -> DataFrame:
 
 def mean_spectrum_monthly(density: DataFrame) -> DataFrame:
     """Monthly mean Szz per buoy and bin, over records where the bin is present."""
-    e = density.select("device_id", epoch_month("epoch").alias("month"), F.posexplode("szz").alias("bin", "v"))
+    # The _outer generator infers no size filter, which the optimizer would
+    # otherwise push below the decoding with the whole array expression in it.
+    e = density.select("device_id", epoch_month("epoch").alias("month"), F.posexplode_outer("szz").alias("bin", "v"))
     e = e.filter((F.col("bin") >= S.MASKED_BINS) & F.col("v").isNotNull())
     return e.groupBy("device_id", "month", "bin").agg(
         F.count(F.lit(1)).alias("n"), F.avg("v").alias("szz_mean")
@@ -133,8 +135,8 @@ def mean_spectrum_monthly(density: DataFrame) -> DataFrame:
 def spectra_long_form(product: DataFrame) -> DataFrame:
     """One row per record, product and bin."""
     e = product.select(
-        *LINE_KEY, "version_group", "epoch", "component", F.posexplode("bin_values").alias("bin", "value")
-    )
+        *LINE_KEY, "version_group", "epoch", "component", F.posexplode_outer("bin_values").alias("bin", "value")
+    ).filter(F.col("bin").isNotNull())
     return e.select(
         *LINE_KEY, "version_group", "epoch", "component",
         F.col("bin").cast("int").alias("bin"), (F.col("bin") * F.lit(S.DF)).alias("freq"), "value",
