@@ -249,17 +249,18 @@ class Fleet:
         with_sys = self.catalog.filter(F.col("kind") == "SYS").select("device_id").distinct()
         return devices.join(with_sys, "device_id", "left_anti")
 
-    def file_findings(self) -> DataFrame:
-        """File-level findings: damaged files, orphans, skipped temperature
-        files and devices without firmware, one row each."""
-        _, skipped = self.sst_alignment
+    def file_findings(self, sst_clock: bool = True) -> DataFrame:
+        """File-level findings: damaged files, orphans, devices without
+        firmware and (with sst_clock) skipped temperature files, one row each."""
         parts = [
             self.corrupt.select(*FILE_KEY, F.lit("corrupt_file").alias("rule"), F.col("reason").alias("detail")),
             self.orphans.select(*FILE_KEY, F.lit("orphan_file").alias("rule"), F.col("reason").alias("detail")),
-            skipped.select(*FILE_KEY, F.lit("sst_clock_skipped").alias("rule"), F.col("reason").alias("detail")),
             self.devices_without_firmware().select(
                 "device_id", F.lit(None).cast("string").alias("file_name"),
                 F.lit("no_firmware").alias("rule"), F.lit("no SYS file").alias("detail"),
             ),
         ]
+        if sst_clock:
+            _, skipped = self.sst_alignment
+            parts.append(skipped.select(*FILE_KEY, F.lit("sst_clock_skipped").alias("rule"), F.col("reason").alias("detail")))
         return reduce(DataFrame.unionByName, parts)

@@ -315,7 +315,7 @@ def bulk_parameters(spark: SparkSession, root: str, out: str | None = None) -> D
     out = _out(spark, out, "bulk_parameters")
     bulk = write_and_read(fl.bulk, f"{out}/bulk", ["device_id", "version_group"])
     P.write_bulk_csv(bulk, f"{out}/bulk_text")
-    fl.file_findings().write.parquet(f"{out}/findings")
+    fl.file_findings(sst_clock=False).write.parquet(f"{out}/findings")
     return bulk
 
 
