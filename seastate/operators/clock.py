@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seastate.functions.text import FILE_KEY, LINE_KEY, field_number, file_no, split_fields, to_integer
+from seastate.sources.cards import distinct_lines
 
 # The counter wraps at 2^32; the firmware's repair adds 2^32 - 1 per wrap,
 # detected as a fall of more than 4,294,000,000.
@@ -18,20 +19,21 @@ WRAP_DROP = 4294000000
 MIN_ANCHOR_INDEX = 10
 
 
-def clock_anchors(flt_distinct: DataFrame) -> DataFrame:
+def clock_anchors(flt: DataFrame) -> DataFrame:
     """Per displacement file, the first (millis, epoch) pair and the first
     pair with the largest millis.
 
-    flt_distinct is clustered by file (see distinct_lines), so the window
-    and the aggregation reuse that partitioning.
+    Rows are decoded before re-delivered copies are removed; the
+    de-duplication clusters them by file, and the window and the aggregation
+    reuse that partitioning.
     """
-    d = flt_distinct.select(*FILE_KEY, "line_no", split_fields().alias("f"))
-    pairs = d.select(
+    d = flt.select(*FILE_KEY, "line_no", split_fields().alias("f"))
+    pairs = distinct_lines(d.select(
         *FILE_KEY,
         "line_no",
         field_number("f", 0).alias("ms"),
         field_number("f", 1).alias("e"),
-    )
+    ))
     ok = (F.col("line_no") >= 2) & F.col("ms").isNotNull() & F.col("e").isNotNull()
     w = Window.partitionBy(*FILE_KEY).orderBy(F.col("_ok").desc(), "line_no")
     idx = pairs.select("*", ok.alias("_ok")).select("*", (F.row_number().over(w) - 1).alias("idx"))

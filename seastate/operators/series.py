@@ -1,12 +1,19 @@
 """Decoders of the time-series logs: displacement, position, GPS fixes and
-sea temperature.  All of them are narrow projections of distinct data lines
-(line 2 onwards)."""
+sea temperature.
+
+Each decoder parses every stored row (line 2 onwards), then removes
+re-delivered copies by key, then drops rows that lack required values.
+Copies are identical, so decoding before de-duplication gives the same
+rows, the shuffle carries a few doubles instead of the line text, and the
+row filter sits above the de-duplication where the optimizer cannot push it
+down and repeat the parsing inside it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seastate.functions.text import LINE_KEY, field_number, split_fields, to_number
 from seastate.functions.time import calendar_columns as _calendar, epoch_to_ts
+from seastate.sources.cards import distinct_lines
 
 # Minutes are stored times 100,000: degrees + minutes_e5 / 6,000,000.
 MINUTES_E5_PER_DEGREE = 6e6
@@ -43,7 +50,7 @@ def scan_displacement(flt: DataFrame) -> DataFrame:
         field_number("fields", 1).alias("epoch"),
         *[field_number("fields", i).alias(c) for i, c in ((2, "x_mm"), (3, "y_mm"), (4, "z_mm"))],
     )
-    d = d.dropna(subset=["epoch", "x_mm", "y_mm", "z_mm"])
+    d = distinct_lines(d).dropna(subset=["epoch", "x_mm", "y_mm", "z_mm"])
     return d.select(
         *LINE_KEY,
         "epoch",
@@ -56,12 +63,12 @@ def scan_displacement(flt: DataFrame) -> DataFrame:
 
 def scan_location(loc: DataFrame) -> DataFrame:
     """Decimal-degree positions; rows need a numeric epoch, coordinates may be NULL."""
-    d = data_rows(loc).select(
+    d = distinct_lines(data_rows(loc).select(
         *LINE_KEY,
         field_number("fields", 0).alias("epoch"),
         coordinate("fields", 1).alias("lat"),
         coordinate("fields", 3).alias("lon"),
-    ).filter(F.col("epoch").isNotNull())
+    )).filter(F.col("epoch").isNotNull())
     return d.select(*LINE_KEY, "epoch", epoch_to_ts("epoch").alias("ts"), "lat", "lon")
 
 
@@ -71,23 +78,23 @@ GPS_EXTRAS = ["elevation_m", "sog_mm_s", "cog_mdeg", "vert_mm_s"]
 def scan_gps(gps: DataFrame) -> DataFrame:
     """GPS debug fixes: position, elevation, speed, course and vertical
     velocity, the last three in raw units."""
-    d = data_rows(gps).select(
+    d = distinct_lines(data_rows(gps).select(
         *LINE_KEY,
         field_number("fields", 1).alias("epoch"),
         coordinate("fields", 2).alias("lat"),
         coordinate("fields", 4).alias("lon"),
         *[field_number("fields", 6 + i).alias(c) for i, c in enumerate(GPS_EXTRAS)],
-    ).filter(F.col("epoch").isNotNull())
+    )).filter(F.col("epoch").isNotNull())
     return d.select(*LINE_KEY, "epoch", epoch_to_ts("epoch").alias("ts"), "lat", "lon", *GPS_EXTRAS)
 
 
 def scan_sst(sst: DataFrame) -> DataFrame:
     """Raw time value (millis or epoch, by firmware) and temperature."""
-    return data_rows(sst).select(
+    return distinct_lines(data_rows(sst).select(
         *LINE_KEY,
         field_number("fields", 0).alias("time_raw"),
         field_number("fields", 1).alias("temp_c"),
-    ).filter(F.col("time_raw").isNotNull())
+    )).filter(F.col("time_raw").isNotNull())
 
 
 def decimal_degrees(loc: DataFrame, gps: DataFrame) -> DataFrame:

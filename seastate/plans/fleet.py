@@ -189,11 +189,11 @@ class Fleet:
     # ---- series ---------------------------------------------------------
     @cached_property
     def displacement(self) -> DataFrame:
-        return series.scan_displacement(self.distinct("FLT"))
+        return series.scan_displacement(self.lines("FLT"))
 
     @cached_property
     def anchors(self) -> DataFrame:
-        return clock.clock_anchors(self.distinct("FLT"))
+        return clock.clock_anchors(self.lines("FLT"))
 
     @cached_property
     def sst_alignment(self):
@@ -225,7 +225,7 @@ class Fleet:
         """Temperature on GPS time: compat 3 carries epochs, older firmware millis."""
         usable = self.usable("SST")
         epoch_files = usable.filter(F.col("compat") == 3)
-        direct = series.scan_sst(self.distinct("SST")).join(epoch_files, FILE_KEY, "inner").select(
+        direct = series.scan_sst(self.lines("SST")).join(epoch_files, FILE_KEY, "inner").select(
             *LINE_KEY, "version_group", F.col("time_raw").alias("epoch"), "temp_c"
         )
         rows, _ = self.sst_alignment
@@ -236,11 +236,11 @@ class Fleet:
         return u.select(*LINE_KEY, "version_group", "epoch", epoch_to_ts("epoch").alias("ts"), "temp_c")
 
     def location_product(self) -> DataFrame:
-        loc = series.scan_location(self.distinct("LOC")).join(self.usable("LOC"), FILE_KEY, "inner")
+        loc = series.scan_location(self.lines("LOC")).join(self.usable("LOC"), FILE_KEY, "inner")
         return loc.select(*LINE_KEY, "version_group", "epoch", "ts", "lat", "lon")
 
     def gps_product(self) -> DataFrame:
-        gps = series.scan_gps(self.distinct("GPS")).join(self.usable("GPS"), FILE_KEY, "inner")
+        gps = series.scan_gps(self.lines("GPS")).join(self.usable("GPS"), FILE_KEY, "inner")
         return gps.select(*LINE_KEY, "version_group", "epoch", "ts", "lat", "lon", *series.GPS_EXTRAS)
 
     # ---- findings -------------------------------------------------------

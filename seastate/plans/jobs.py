@@ -74,17 +74,17 @@ def scan_displacement(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_location(spark: SparkSession, root: str) -> DataFrame:
     """Location lines as decimal degrees."""
-    return SR.scan_location(Fleet(spark, root).distinct("LOC"))
+    return SR.scan_location(Fleet(spark, root).lines("LOC"))
 
 
 def scan_gps(spark: SparkSession, root: str) -> DataFrame:
     """GPS debug lines decoded."""
-    return SR.scan_gps(Fleet(spark, root).distinct("GPS"))
+    return SR.scan_gps(Fleet(spark, root).lines("GPS"))
 
 
 def scan_sst(spark: SparkSession, root: str) -> DataFrame:
     """Temperature lines with their raw time value."""
-    return SR.scan_sst(Fleet(spark, root).distinct("SST"))
+    return SR.scan_sst(Fleet(spark, root).lines("SST"))
 
 
 def decimal_degrees(spark: SparkSession, root: str) -> DataFrame:
