@@ -84,15 +84,10 @@ def unwrap_millis(sst_distinct: DataFrame) -> DataFrame:
     return _unwrap(rows).select(*LINE_KEY, "millis", "millis_unwrapped", "wraps")
 
 
-def align_sst_clock(sst_distinct: DataFrame, sst_files: DataFrame, anchors: DataFrame):
-    """Temperature rows of millis-stamped files on whole GPS seconds.
-
-    sst_files lists the files to align (device_id, file_name, file_no).
-    Returns (rows, skipped): a file is skipped with reason no_flt_file,
-    invalid_anchors or bad_millis (a two-field data row whose millis is not
-    an integer).  The mapping is the straight line through the anchors,
-    multiplying before dividing, truncated to whole seconds.
-    """
+def sst_clock_files(sst_distinct: DataFrame, sst_files: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Per millis-stamped temperature file: its clock anchors, or the reason
+    it is skipped (no_flt_file, invalid_anchors or bad_millis: a two-field
+    data row whose millis is not an integer).  One row per file."""
     time_rows = _sst_time_rows(sst_distinct)
     bad = time_rows.groupBy(*FILE_KEY).agg(F.max(F.col("millis").isNull().cast("int")).alias("bad_millis"))
     partner = anchors.groupBy("device_id", "file_no").agg(
@@ -108,25 +103,35 @@ def align_sst_clock(sst_distinct: DataFrame, sst_files: DataFrame, anchors: Data
         .when(~F.col("a.valid"), "invalid_anchors")
         .when(F.col("bad_millis") == 1, "bad_millis")
     )
-    files = files.select(*FILE_KEY, "a", reason.alias("reason"))
-    skipped = files.filter(F.col("reason").isNotNull()).select(*FILE_KEY, "reason")
-    good = files.filter(F.col("reason").isNull()).select(*FILE_KEY, "a")
-    rows = _unwrap(time_rows.join(good, FILE_KEY, "inner")).select(
+    return files.select(*FILE_KEY, "a", reason.alias("reason"))
+
+
+def aligned_rows(sst_distinct: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Temperature rows of the files kept by sst_clock_files on whole GPS
+    seconds: the straight line through the anchors, multiplying before
+    dividing, truncated."""
+    good = decisions.filter(F.col("reason").isNull()).select(*FILE_KEY, "a")
+    rows = _unwrap(_sst_time_rows(sst_distinct).join(good, FILE_KEY, "inner")).select(
         "*", field_number("f", 1).alias("temp_c")
     )
     a = F.col("a")
     epoch = a["e0"] + (F.col("millis_unwrapped") - a["ms0"]) * (a["e1"] - a["e0"]) / (a["ms1"] - a["ms0"])
-    return (
-        rows.select(
-            *LINE_KEY,
-            "millis_unwrapped",
-            F.when(a["ms1"] != a["ms0"], epoch).cast("long").alias("epoch"),
-            "temp_c",
-        ),
-        skipped,
+    return rows.select(
+        *LINE_KEY,
+        "millis_unwrapped",
+        F.when(a["ms1"] != a["ms0"], epoch).cast("long").alias("epoch"),
+        "temp_c",
     )
 
 
+def align_sst_clock(sst_distinct: DataFrame, sst_files: DataFrame, anchors: DataFrame):
+    """Temperature rows of millis-stamped files on whole GPS seconds, and the
+    skipped files with their reason: (rows, skipped)."""
+    decisions = sst_clock_files(sst_distinct, sst_files, anchors)
+    skipped = decisions.filter(F.col("reason").isNotNull()).select(*FILE_KEY, "reason")
+    return aligned_rows(sst_distinct, decisions), skipped
+
+
 def clock_drift(anchors: DataFrame) -> DataFrame:
     """Drift of the device clock against GPS time, in parts per million."""
     a = anchors.filter(F.col("valid") & (F.col("e1") > F.col("e0")))

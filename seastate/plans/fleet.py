@@ -195,29 +195,42 @@ class Fleet:
     def anchors(self) -> DataFrame:
         return clock.clock_anchors(self.lines("FLT"))
 
+    @cached_property
+    def sst_clock_files(self) -> DataFrame:
+        """Anchors or skip reason of every millis-stamped temperature file.
+        The file-level table is stored once: the row alignment and the
+        skipped-file findings both start from it instead of recomputing the
+        anchors (a pass over all displacement lines) twice."""
+        files = self.assignments.filter((F.col("kind") == "SST") & (F.col("compat") < 3))
+        d = clock.sst_clock_files(self.distinct("SST"), files, self.anchors)
+        return write_and_read(d, f"{work_dir(self.spark, 'sst_clock_files')}/files")
+
     @cached_property
     def sst_alignment(self):
         """(rows, skipped) of temperature files stamped with device millis."""
-        files = self.assignments.filter((F.col("kind") == "SST") & (F.col("compat") < 3))
-        return clock.align_sst_clock(self.distinct("SST"), files, self.anchors)
+        d = self.sst_clock_files
+        skipped = d.filter(F.col("reason").isNotNull()).select(*FILE_KEY, "reason")
+        return clock.aligned_rows(self.distinct("SST"), d), skipped
 
-    def displacement_series(self) -> DataFrame:
-        """Decoded displacement of usable FLT files with group and filter type."""
-        return self.displacement.join(self.usable("FLT"), FILE_KEY, "inner")
+    def displacement_series(self, drop_lost: bool = True) -> DataFrame:
+        """Decoded displacement of assigned FLT files with group and filter
+        type; drop_lost leaves out files lost to damage."""
+        files = self.usable("FLT") if drop_lost else self.assigned("FLT")
+        return self.displacement.join(files, FILE_KEY, "inner")
 
-    def filtered_displacement(self, direction: str = "backward", compats=(1, 2, 3)) -> DataFrame:
+    def filtered_displacement(self, direction: str = "backward", compats=(1, 2, 3), drop_lost: bool = True) -> DataFrame:
         """Displacement with the groups of the given compat numbers filtered;
         other groups pass unchanged."""
-        s = self.displacement_series()
+        s = self.displacement_series(drop_lost)
         cols = [*LINE_KEY, "version_group", "iir_type", "epoch", "x_m", "y_m", "z_m"]
         todo = s.filter(F.col("compat").isin(*compats)).select(*cols)
         rest = s.filter(~F.col("compat").isin(*compats)).select(*cols)
         out = filters.iir_filter(todo, direction).unionByName(rest)
         return out.withColumn("ts", epoch_to_ts("epoch"))
 
-    def displacement_product(self) -> DataFrame:
+    def displacement_product(self, drop_lost: bool = True) -> DataFrame:
         """Phase-corrected displacement: groups of compat 2 and 3 filtered backward."""
-        return self.filtered_displacement("backward", compats=(2, 3)).select(
+        return self.filtered_displacement("backward", compats=(2, 3), drop_lost=drop_lost).select(
             *LINE_KEY, "version_group", "epoch", "ts", "x_m", "y_m", "z_m"
         )
 

@@ -281,13 +281,13 @@ def displacement_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def iir_filter(spark: SparkSession, root: str, direction: str = "backward") -> DataFrame:
     """The firmware filter run over each version group's displacement series."""
-    out = Fleet(spark, root).filtered_displacement(direction, compats=(1, 2, 3))
+    out = Fleet(spark, root).filtered_displacement(direction, compats=(1, 2, 3), drop_lost=False)
     return out.select(*LINE_KEY, "version_group", "x_m", "y_m", "z_m")
 
 
 def phase_correct(spark: SparkSession, root: str) -> DataFrame:
     """Displacement with the filter's phase lag removed where firmware needs it."""
-    return Fleet(spark, root).displacement_product().select(
+    return Fleet(spark, root).displacement_product(drop_lost=False).select(
         *LINE_KEY, "version_group", "epoch", "x_m", "y_m", "z_m"
     )
 
@@ -320,8 +320,8 @@ def bulk_parameters(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def _product_job(name, make, text_products=None):
-    def job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-        fl = Fleet(spark, root)
+    def job(spark: SparkSession, root: str, out: str | None = None, fleet: Fleet | None = None) -> DataFrame:
+        fl = fleet or Fleet(spark, root)
         o = _out(spark, out, name)
         stored = write_and_read(make(fl), f"{o}/table", ["device_id", "version_group"])
         if text_products:
@@ -343,7 +343,7 @@ def sst_product(spark: SparkSession, root: str, out: str | None = None) -> DataF
     o = _out(spark, out, "sst_product")
     _, skipped = fl.sst_alignment
     skipped.write.parquet(f"{o}/skipped")
-    df = _product_job("sst_product", lambda f: f.sst_product(), ["sst"])(spark, root, o)
+    df = _product_job("sst_product", lambda f: f.sst_product(), ["sst"])(spark, root, o, fleet=fl)
     return df.select(*LINE_KEY, "version_group", "epoch", "ts", "temp_c")
 
 
@@ -374,7 +374,7 @@ def concat_logs(spark: SparkSession, root: str, kinds=("FLT", "LOC", "GPS", "SYS
     fl = Fleet(spark, root)
     o = _out(spark, out, "concat_logs")
     stored = write_and_read(P.merged_logs_frame(fl, kinds), f"{o}/table", ["kind"])
-    P.write_merged_logs(stored, f"{o}/text")
+    P.write_merged_logs(stored, f"{o}/text", stored=True)
     return stored.select(*["device_id", "version_group", "kind", "seq", "file_name", "line"])
 
 
@@ -388,7 +388,7 @@ def merge_spectral_sst_logs(spark: SparkSession, root: str, out: str | None = No
     fl = Fleet(spark, root)
     o = _out(spark, out, "merge_spectral_sst_logs")
     stored = write_and_read(P.spectral_sst_logs(fl), f"{o}/table", ["kind"])
-    P.write_merged_logs(stored, f"{o}/text")
+    P.write_merged_logs(stored, f"{o}/text", stored=True)
     return stored.select("device_id", "version_group", "kind", "seq", "file_name", "line")
 
 
@@ -483,10 +483,10 @@ def process_cards(spark: SparkSession, root: str, out: str | None = None, decode
     else:
         log_kinds = tuple(k for k in ("FLT", "LOC", "GPS", "SYS") if k in kinds)
         P.spectral_sst_logs(fl).filter(F.col("kind").isin(*kinds)).write.parquet(f"{o}/spc_sst_logs")
-        P.write_merged_logs(spark.read.parquet(f"{o}/spc_sst_logs"), f"{o}/spc_sst_logs_text")
+        P.write_merged_logs(spark.read.parquet(f"{o}/spc_sst_logs"), f"{o}/spc_sst_logs_text", stored=True)
     if log_kinds:
         P.merged_logs_frame(fl, log_kinds).write.parquet(f"{o}/logs")
-        P.write_merged_logs(spark.read.parquet(f"{o}/logs"), f"{o}/logs_text")
+        P.write_merged_logs(spark.read.parquet(f"{o}/logs"), f"{o}/logs_text", stored=True)
         lg = with_group_types(spark.read.parquet(f"{o}/logs")).groupBy("kind", "device_id", "version_group").agg(
             F.count(F.lit(1)).alias("n_rows"))
         counts.append(lg.select(F.concat(F.lit("log_"), F.col("kind")).alias("product"), "device_id",

@@ -101,9 +101,11 @@ def merged_logs_frame(fleet: Fleet, kinds=("FLT", "LOC", "GPS", "SYS")) -> DataF
     return logs.concat_logs({k: fleet.distinct(k) for k in kinds}, files)
 
 
-def write_merged_logs(frame: DataFrame, out: str, compression=None) -> DataFrame:
+def write_merged_logs(frame: DataFrame, out: str, compression=None, stored: bool = False) -> DataFrame:
+    """One merged text file per kind, device and version group; stored says
+    frame is already a stored table."""
     groups = ["kind", *GROUP]
-    write_ordered_text(frame.select(*groups, "seq", "line"), out, groups, compression=compression)
+    write_ordered_text(frame.select(*groups, "seq", "line"), out, groups, compression=compression, stage=not stored)
     back = read_ordered_text(frame.sparkSession, out, groups)
     return back
 

@@ -14,16 +14,20 @@ from seastate.session import with_group_types
 
 
 def write_ordered_text(df: DataFrame, path: str, groups, seq: str = "seq", line: str = "line",
-                       compression: str | None = None) -> None:
+                       compression: str | None = None, stage: bool = True) -> None:
     """Writes df's lines to <path>/<group dirs>/part-* in seq order.
 
-    The lines are first stored as Parquet under <path>/_lines (a hidden
-    folder that text readers skip), so the range sampling and the write
-    read them instead of recomputing the lineage twice.
+    Unless df is already a stored table (stage=False), the lines are first
+    stored as Parquet under <path>/_lines (a hidden folder that text readers
+    skip), so the range sampling and the write read them instead of
+    recomputing the lineage twice.
     """
-    staged = f"{path}/_lines"
-    df.select(*groups, seq, line).write.mode("errorifexists").parquet(staged)
-    stored = df.sparkSession.read.parquet(staged)
+    if stage:
+        staged = f"{path}/_lines"
+        df.select(*groups, seq, line).write.mode("errorifexists").parquet(staged)
+        stored = df.sparkSession.read.parquet(staged)
+    else:
+        stored = df
     out = stored.repartitionByRange(*groups, seq).sortWithinPartitions(*groups, seq)
     w = out.select(*groups, F.col(line).alias("value")).write.mode("append").partitionBy(*groups)
     if compression:
