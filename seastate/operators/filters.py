@@ -60,8 +60,8 @@ def _step(sections, s, x):
     return y, np.array([x, x1, u, u1, y, y1])
 
 
-def filter_reference(x, iir_type: int) -> np.ndarray:
-    """Plain sequential recurrence from zero state (for checks and tests)."""
+def filter_sequential(x, iir_type: int) -> np.ndarray:
+    """Plain sequential recurrence from zero state, sample by sample."""
     sections = IIR_SECTIONS[int(iir_type)]
     s = np.zeros(STATE)
     out = np.empty(len(x))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from seastate.operators.filters import filter_reference, iir_filter
+from seastate.operators.filters import filter_sequential, iir_filter
 
 SCHEMA = ("device_id bigint, file_name string, line_no int, version_group int, iir_type int, "
           "x_m double, y_m double, z_m double")
@@ -12,9 +12,9 @@ SCHEMA = ("device_id bigint, file_name string, line_no int, version_group int, i
 def test_impulse_responses():
     imp = np.zeros(5)
     imp[0] = 1.0
-    assert filter_reference(imp, 0)[:3] == pytest.approx([0.8972684452, -0.1944358293, -0.1730923868])
-    assert filter_reference(imp, 1)[:3] == pytest.approx([0.9430391609, -0.1104948083, -0.1036726883])
-    assert filter_reference(imp, 2)[:3] == pytest.approx([0.6012434213, 0.4480510788, -0.3646994229])
+    assert filter_sequential(imp, 0)[:3] == pytest.approx([0.8972684452, -0.1944358293, -0.1730923868])
+    assert filter_sequential(imp, 1)[:3] == pytest.approx([0.9430391609, -0.1104948083, -0.1036726883])
+    assert filter_sequential(imp, 2)[:3] == pytest.approx([0.6012434213, 0.4480510788, -0.3646994229])
 
 
 def series_rows(rng, device_id, group, iir, files):
@@ -35,9 +35,9 @@ def test_chunked_filter_matches_recurrence(spark, direction):
         r, v = series_rows(rng, dev, 0, iir, [("0001_FLT.CSV", 1300), ("0002_FLT.CSV", 1200)])
         rows += r
         if direction in ("forward", "filtfilt"):
-            v = np.column_stack([filter_reference(v[:, k], iir) for k in range(3)])
+            v = np.column_stack([filter_sequential(v[:, k], iir) for k in range(3)])
         if direction in ("backward", "filtfilt"):
-            v = np.column_stack([filter_reference(v[::-1, k], iir)[::-1] for k in range(3)])
+            v = np.column_stack([filter_sequential(v[::-1, k], iir)[::-1] for k in range(3)])
         expected[dev] = v
     df = spark.createDataFrame(rows, SCHEMA)
     out = iir_filter(df, direction, chunk_lines=1000).orderBy("device_id", "file_name", "line_no").collect()
@@ -46,3 +46,29 @@ def test_chunked_filter_matches_recurrence(spark, direction):
         want = expected[dev]
         assert got.shape == want.shape
         assert np.allclose(got, want, rtol=1e-6, atol=1e-9)
+
+
+def test_phase_correct_on_tables_matches_recurrence(spark, data_root):
+    from seastate.plans import jobs
+    from seastate.plans.fleet import Fleet
+
+    root = f"{data_root}/sf0.01"
+    fl = Fleet(spark, root)
+    series = fl.displacement_series(drop_lost=False).select(
+        "device_id", "file_name", "line_no", "version_group", "compat", "iir_type", "x_m", "y_m", "z_m"
+    ).collect()
+    got = {(r["device_id"], r["file_name"], r["line_no"]): (r["x_m"], r["y_m"], r["z_m"])
+           for r in jobs.phase_correct(spark, root).collect()}
+    groups = {}
+    for r in series:
+        groups.setdefault((r["device_id"], r["version_group"]), []).append(r)
+    checked = 0
+    for rows in groups.values():
+        rows.sort(key=lambda r: (r["file_name"], r["line_no"]))
+        v = np.array([[r["x_m"], r["y_m"], r["z_m"]] for r in rows])
+        if rows[0]["compat"] >= 2:
+            v = np.column_stack([filter_sequential(v[::-1, k], rows[0]["iir_type"])[::-1] for k in range(3)])
+            checked += 1
+        g = np.array([got[(r["device_id"], r["file_name"], r["line_no"])] for r in rows])
+        assert np.allclose(g, v, rtol=1e-6, atol=1e-9)
+    assert checked > 0

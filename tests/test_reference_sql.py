@@ -3,7 +3,7 @@
 import pytest
 
 from seastate.plans import jobs
-from seastate.reference_sql import load_all
+from seastate.sql_statements import load_all
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 SQL = load_all()
