@@ -569,3 +569,10 @@ def sea_state_with_sst(spark: SparkSession, root: str) -> DataFrame:
     """Each spectrum's sea state with the latest temperature before it."""
     fl = Fleet(spark, root)
     return R.sea_state_with_sst(fl.stored("bulk"), fl.stored("sst_product"))
+
+
+def spectra_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per SPC file: records read and kept, decoded spectra, all-zero spectra
+    and spectra without a wave height."""
+    fl = Fleet(spark, root)
+    return R.spectra_quality(fl.spc_pass.select(*LINE_KEY, "keep"), fl.stored("spectra"), fl.stored("bulk"))

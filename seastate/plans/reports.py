@@ -243,3 +243,28 @@ def sea_state_with_sst(bulk: DataFrame, sst: DataFrame, horizon: float = 900.0)
     m = latest_before(bulk.select(*LINE_KEY, "epoch", "hm0", "tp"), sst, horizon, [F.col("temp_c")])
     return m.select(*LINE_KEY, "epoch", "hm0", "tp", F.col("match.r_epoch").alias("sst_epoch"),
                     F.col("match.temp_c").alias("temp_c"))
+
+
+def spectra_quality(records: DataFrame, spectra: DataFrame, bulk: DataFrame) -> DataFrame:
+    """Per SPC file: spectral records read, records kept as completed
+    averages, kept spectra that decode, all-zero spectra (no energy above the
+    masked bins) and spectra without a wave height.
+
+    records carries the keep flag per record (before decoding); spectra and
+    bulk are the decoded spectra and their bulk parameters.
+    """
+    r = records.groupBy(*FILE_KEY).agg(
+        F.count(F.lit(1)).alias("n_records"), F.count(F.when(F.col("keep"), 1)).alias("n_kept")
+    )
+    energy = F.aggregate("szz", F.lit(0.0), lambda acc, v: acc + F.abs(F.coalesce(v, F.lit(0.0))))
+    s = spectra.groupBy(*FILE_KEY).agg(
+        F.count(F.lit(1)).alias("n_spectra"), F.count(F.when(energy == 0, 1)).alias("n_zero_energy")
+    )
+    b = bulk.groupBy(*FILE_KEY).agg(F.count(F.when(F.col("hm0").isNull(), 1)).alias("n_no_hm0"))
+    z = F.lit(0).cast("long")
+    return r.join(s, FILE_KEY, "left").join(b, FILE_KEY, "left").select(
+        *FILE_KEY, "n_records", "n_kept",
+        F.coalesce("n_spectra", z).alias("n_spectra"),
+        F.coalesce("n_zero_energy", z).alias("n_zero_energy"),
+        F.coalesce("n_no_hm0", z).alias("n_no_hm0"),
+    )
