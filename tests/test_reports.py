@@ -20,3 +20,25 @@ def test_spectra_quality_counts(spark, data_root):
         assert r["n_zero_energy"] == sum(1 for x in specs if all((v or 0.0) == 0.0 for v in x["szz"]))
         assert r["n_no_hm0"] == sum(1 for x in bulk if (x[0], x[1]) == key and x["hm0"] is None)
     assert sum(r["n_spectra"] for r in q.values()) == len(spectra)
+
+
+def test_findings_summary_counts_each_source(spark, data_root):
+    from collections import Counter
+
+    root = f"{data_root}/sf0.01"
+    got = {(r["device_id"], r["rule"]): r["n"] for r in jobs.findings_summary(spark, root).collect()}
+    want = Counter()
+    for r in jobs.validate_cards(spark, root).collect():
+        want[(r["device_id"], r["rule"])] += 1
+    for r in jobs.corrupt_files(spark, root).collect():
+        want[(r["device_id"], "corrupt_file")] += 1
+    for r in jobs.orphan_files(spark, root).collect():
+        want[(r["device_id"], "orphan_file")] += 1
+    _, skipped = Fleet(spark, root).sst_alignment
+    for r in skipped.collect():
+        want[(r["device_id"], "sst_clock_skipped")] += 1
+    listed = {r["device_id"] for r in Fleet(spark, root).card_files.select("device_id").collect()}
+    with_sys = {r["device_id"] for r in jobs.file_catalog(spark, root).collect() if r["kind"] == "SYS"}
+    for d in listed - with_sys:
+        want[(d, "no_firmware")] += 1
+    assert got == dict(want)
