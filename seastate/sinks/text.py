@@ -7,11 +7,16 @@ and part names follow slice order.  Concatenating a directory's part files
 in name order gives the whole file; no task ever holds a whole group.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seastate.session import with_group_types
 
+# Lines per part file: parts stay small enough to read back whole.
+LINES_PER_PART = 2_000_000
+
 
 def write_ordered_text(df: DataFrame, path: str, groups, seq: str = "seq", line: str = "line",
                        compression: str | None = None, stage: bool = True) -> None:
@@ -28,7 +33,10 @@ def write_ordered_text(df: DataFrame, path: str, groups, seq: str = "seq", line:
         stored = df.sparkSession.read.parquet(staged)
     else:
         stored = df
-    out = stored.repartitionByRange(*groups, seq).sortWithinPartitions(*groups, seq)
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(base, math.ceil(stored.count() / LINES_PER_PART))
+    out = stored.repartitionByRange(parts, *groups, seq).sortWithinPartitions(*groups, seq)
     w = out.select(*groups, F.col(line).alias("value")).write.mode("append").partitionBy(*groups)
     if compression:
         w = w.option("compression", compression)
@@ -38,7 +46,7 @@ def write_ordered_text(df: DataFrame, path: str, groups, seq: str = "seq", line:
 def read_ordered_text(spark: SparkSession, path: str, groups, first_seq: int = 0) -> DataFrame:
     """Reads lines written by write_ordered_text back with their positions.
 
-    Each part file is read whole (a slice is bounded), exploded into lines,
+    Each part file is read whole (about LINES_PER_PART lines or fewer), exploded into lines,
     and offset by the line counts of earlier parts of the same group.
     seq counts from first_seq, so a header written at -1 stays at -1.
     """
