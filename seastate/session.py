@@ -4,16 +4,25 @@ Jobs never use a machine-local temporary folder: scratch output goes under
 the shared folder the cluster names in spark.checkpoint.dir.
 """
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is set."""
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be set (spark.checkpoint.dir); only a local-mode
+    session, whose one machine is the whole cluster, gets a fresh folder of
+    its own when none is set.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "set spark.checkpoint.dir (a folder all executors share) or pass an output path"
