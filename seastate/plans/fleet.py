@@ -222,12 +222,9 @@ class Fleet:
         """Displacement with the groups of the given compat numbers filtered;
         other groups pass unchanged."""
         # The filter reads its series in two passes and passes the other
-        # groups through, so the decoded series is stored once first.
-        cols = [*LINE_KEY, "version_group", "iir_type", "compat", "epoch", "x_m", "y_m", "z_m"]
-        s = write_and_read(
-            self.displacement_series(drop_lost).select(*cols),
-            f"{work_dir(self.spark, 'displacement_series')}/series",
-        )
+        # groups through; all three read the same line exchange, which
+        # adaptive execution reuses instead of shuffling the lines again.
+        s = self.displacement_series(drop_lost)
         cols = [*LINE_KEY, "version_group", "iir_type", "epoch", "x_m", "y_m", "z_m"]
         todo = s.filter(F.col("compat").isin(*compats)).select(*cols)
         rest = s.filter(~F.col("compat").isin(*compats)).select(*cols)

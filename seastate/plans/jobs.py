@@ -449,7 +449,7 @@ def reprocess_device(spark: SparkSession, root: str, device_id: int = 1000000000
 
 def process_cards(spark: SparkSession, root: str, out: str | None = None, decode: bool = True,
                   spectra_names="all", lf_filter: bool = False, bulk: bool = True,
-                  kinds=("FLT", "SPC", "SYS", "LOC", "GPS", "SST")) -> DataFrame:
+                  kinds=("FLT", "SPC", "SYS", "LOC", "GPS", "SST"), output: str = "text") -> DataFrame:
     """Every product of every card: series, spectra, bulk table, merged logs
     and findings, under out.  Returns one row per written product, device
     and version group with its row count.
@@ -457,8 +457,12 @@ def process_cards(spark: SparkSession, root: str, out: str | None = None, decode
     decode=False writes merged logs of all kinds instead of decoded series
     (SPC and SST as the spectral and temperature logs); spectra_names picks
     spectral products; lf_filter applies the low-frequency noise filter;
-    bulk switches the bulk table.
+    bulk switches the bulk table; output is text, gzip (text files
+    compressed) or typed (text plus single-precision Parquet exports).
     """
+    if output not in ("text", "gzip", "typed"):
+        raise ValueError("output must be text, gzip or typed")
+    gz = "gzip" if output == "gzip" else None
     fl = Fleet(spark, root)
     o = _out(spark, out, "process_cards")
     counts = []
@@ -469,12 +473,18 @@ def process_cards(spark: SparkSession, root: str, out: str | None = None, decode
         series = [p for p, k in (("displacement", "FLT"), ("sst", "SST"), ("location", "LOC")) if k in kinds]
         P.write_by_version(P.series_frames(fl, series), f"{o}/series")
         stored = {p: with_group_types(spark.read.parquet(f"{o}/series/{p}")) for p in series}
-        P.write_series_csv(fl, f"{o}/series_text", frames=stored)
+        P.write_series_csv(fl, f"{o}/series_text", frames=stored, compression=gz)
+        if output == "typed":
+            for p in series:
+                _, cols = P.formats.SERIES_FORMATS[p]
+                P.typed_series(stored[p], cols).write.partitionBy("device_id", "version_group").parquet(f"{o}/typed/{p}")
         counts.append(P.count_by_version(spark, f"{o}/series", series))
         if "SPC" in kinds:
             spec = write_and_read(fl.spectra_product(lf_filter, SP.canonical_products(spectra_names)),
                                   f"{o}/spectra", ["device_id", "version_group"])
             P.write_spectra_csv(spec, f"{o}/spectra_text")
+            if output == "typed":
+                P.typed_spectra(spec).write.partitionBy("device_id", "version_group").parquet(f"{o}/typed/spectra")
             counts.append(P.count_by_version(spark, o, ["spectra"]))
             if bulk:
                 P.write_by_version({"bulk": fl.bulk}, o)
@@ -486,7 +496,7 @@ def process_cards(spark: SparkSession, root: str, out: str | None = None, decode
         P.write_merged_logs(spark.read.parquet(f"{o}/spc_sst_logs"), f"{o}/spc_sst_logs_text", stored=True)
     if log_kinds:
         P.merged_logs_frame(fl, log_kinds).write.parquet(f"{o}/logs")
-        P.write_merged_logs(spark.read.parquet(f"{o}/logs"), f"{o}/logs_text", stored=True)
+        P.write_merged_logs(spark.read.parquet(f"{o}/logs"), f"{o}/logs_text", compression=gz, stored=True)
         lg = with_group_types(spark.read.parquet(f"{o}/logs")).groupBy("kind", "device_id", "version_group").agg(
             F.count(F.lit(1)).alias("n_rows"))
         counts.append(lg.select(F.concat(F.lit("log_"), F.col("kind")).alias("product"), "device_id",
