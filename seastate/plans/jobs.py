@@ -14,7 +14,11 @@ from seastate.operators import series as SR
 from seastate.operators import spectra as SP
 from seastate.operators import quality as Q
 from seastate.operators import clock as C
+from seastate.plans import products as P
+from seastate.plans import reports as R
 from seastate.plans.fleet import Fleet
+from seastate.session import with_group_types, work_dir, write_and_read
+from seastate.sources.cards import LINE_TABLES
 
 # ---- files and firmware ----------------------------------------------------
 
@@ -266,8 +270,6 @@ def corrupt_files(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     """Files with re-delivered rows."""
     fl = Fleet(spark, root)
-    from seastate.sources.cards import LINE_TABLES
-
     return Q.duplicate_rows({t: fl.lines(k) for k, t in LINE_TABLES.items()})
 
 
@@ -294,10 +296,6 @@ def phase_correct(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- products ---------------------------------------------------------------
 
-from seastate.plans import products as P  # noqa: E402
-from seastate.plans import reports as R  # noqa: E402
-from seastate.session import with_group_types, work_dir, write_and_read  # noqa: E402
-
 
 def _out(spark, out, name):
     return out or work_dir(spark, name)

@@ -29,3 +29,16 @@ def spark():
 def data_root():
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def tables(data_root):
+    """Path of a table set under TEST_DATA_DIR; skips when it is absent."""
+
+    def path(name):
+        p = os.path.join(data_root, name)
+        if not os.path.isdir(p):
+            pytest.skip(f"no table set {name} under TEST_DATA_DIR")
+        return p
+
+    return path

@@ -4,8 +4,8 @@ from seastate.plans import jobs
 from seastate.plans.fleet import Fleet
 
 
-def test_spectra_quality_counts(spark, data_root):
-    root = f"{data_root}/odd"
+def test_spectra_quality_counts(spark, tables):
+    root = tables("odd")
     fl = Fleet(spark, root)
     q = {(r["device_id"], r["file_name"]): r for r in jobs.spectra_quality(spark, root).collect()}
     spectra = fl.spectra.select("device_id", "file_name", "szz").collect()

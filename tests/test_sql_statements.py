@@ -9,10 +9,10 @@ from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 SQL = load_all()
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_sql(spark, data_root, name, tables):
-    root = f"{data_root}/{tables}"
+def test_job_matches_sql(spark, tables, name, table_set):
+    root = tables(table_set)
     df = getattr(jobs, name)(spark, root)
     got = rows_of_spark(df)
     want = rows_of_duck(duck(root), SQL[name], df.columns)

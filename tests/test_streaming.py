@@ -25,15 +25,15 @@ def test_incremental_ingest_equals_batch(spark, data_root):
     assert rows_of_spark(streams.ingest_cards_incremental(spark, root).select(*BULK)) == want
 
 
-def test_stream_findings_equal_validation(spark, data_root):
-    root = f"{data_root}/odd"
+def test_stream_findings_equal_validation(spark, tables):
+    root = tables("odd")
     cols = ["device_id", "file_name", "line_no", "rule", "observed", "expected"]
     want = rows_of_spark(jobs.validate_cards(spark, root).select(*cols))
     assert rows_of_spark(streams.stream_findings(spark, root).select(*cols)) == want
 
 
-def test_stream_hourly_equals_batch(spark, data_root):
-    root = f"{data_root}/odd"
+def test_stream_hourly_equals_batch(spark, tables):
+    root = tables("odd")
     d = Fleet(spark, root).displacement
     want = d.groupBy("device_id", epoch_hour("epoch").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("z_m").alias("z_mean"), F.stddev_pop("z_m").alias("z_std"),
