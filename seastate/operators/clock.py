@@ -23,9 +23,9 @@ def clock_anchors(flt: DataFrame) -> DataFrame:
     """Per displacement file, the first (millis, epoch) pair and the first
     pair with the largest millis.
 
-    Rows are decoded before re-delivered copies are removed; the
-    de-duplication clusters them by file, and the window and the aggregation
-    reuse that partitioning.
+    Rows are decoded before re-delivered copies are removed, so the shuffles
+    carry two numbers per line; the window and the aggregation share one
+    shuffle by file.
     """
     d = flt.select(*FILE_KEY, "line_no", split_fields().alias("f"))
     pairs = distinct_lines(d.select(

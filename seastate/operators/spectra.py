@@ -119,9 +119,10 @@ def keep_final_averages(records: DataFrame) -> DataFrame:
 def spc_file_pass(spc_distinct: DataFrame) -> DataFrame:
     """Record lines of SPC files with mode, first fault and keep flag.
 
-    All file-level facts are window aggregates over the file partition that
-    de-duplication already produced, so the whole pass costs one shuffle of
-    the SPC lines.  Records at or after a file's first fault (a damaged line
+    All file-level facts (mode, first fault, keep flags) are window
+    functions over one partitioning by file, so after de-duplication the
+    pass shuffles the SPC lines once more, by file, and never joins them
+    back to per-file aggregates.  Records at or after a file's first fault (a damaged line
     or an unreadable ensemble count) are dropped.
     """
     a = annotate_records(spc_distinct)

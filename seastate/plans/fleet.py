@@ -51,7 +51,7 @@ class Fleet:
         return {}
 
     def distinct(self, kind: str) -> DataFrame:
-        """Each line of a kind once, clustered by file."""
+        """Each line of a kind once (copies combined before the shuffle)."""
         if kind not in self._distinct:
             self._distinct[kind] = distinct_lines(self.lines(kind))
         return self._distinct[kind]

@@ -8,7 +8,7 @@ identified by (device_id, file_name, line_no).
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seastate.functions.text import FILE_KEY, LINE_KEY
+from seastate.functions.text import LINE_KEY
 
 LINE_TABLES = {
     "SYS": "sys_lines",
@@ -27,10 +27,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once, clustered by file.
+    """Each line once.
 
-    Hash-partitioning by file first lets the de-duplication and every later
-    per-file window or per-file join reuse one shuffle.  A file is a bounded
-    unit (one log of one card), so no partition holds a whole device.
+    Copies collapse in a map-side partial aggregation before the shuffle by
+    line key, so a line re-delivered any number of times moves as one row
+    per input split and never piles up in one task.  Per-file windows and
+    joins downstream shuffle the de-duplicated rows by file.
     """
-    return lines.repartition(*FILE_KEY).dropDuplicates(LINE_KEY)
+    return lines.dropDuplicates(LINE_KEY)
