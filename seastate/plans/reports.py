@@ -16,7 +16,7 @@ from seastate.functions import spectral as S
 from seastate.functions.text import FILE_KEY, LINE_KEY
 from seastate.functions.time import epoch_day, epoch_month
 
-RUN_BUCKET_S = 86400
+RUN_BUCKET_S = 3600
 
 
 def sea_state_daily(bulk: DataFrame) -> DataFrame:
@@ -38,10 +38,10 @@ def storm_episodes(bulk: DataFrame, threshold: float = 4.0, max_gap: float = 108
     """Maximal runs of consecutive records (per buoy, by epoch then file and
     line) with hm0 >= threshold and no step longer than max_gap.
 
-    The previous record of each row comes from a window per (device, day);
-    the first row of a day takes the last record of the latest earlier day
-    from a per-day summary.  Episode numbers are a running count of starts,
-    offset per day by the starts of earlier days.
+    The previous record of each row comes from a window per (device, hour
+    bucket); the first row of a bucket takes the last record of the latest
+    earlier bucket from a per-bucket summary.  Episode numbers are a running
+    count of starts, offset per bucket by the starts of earlier buckets.
     """
     rows = bulk.filter(F.col("hm0").isNotNull()).select(
         "device_id", "file_name", "line_no", "epoch", "hm0",
@@ -50,6 +50,8 @@ def storm_episodes(bulk: DataFrame, threshold: float = 4.0, max_gap: float = 108
     order = ["epoch", "file_name", "line_no"]
     w = Window.partitionBy("device_id", "bucket").orderBy(*order)
     rec = F.struct("epoch", "file_name", "line_no", "hm0")
+    # one row per (device, bucket): the buckets of a device are few enough
+    # (hours of the fleet's time span) for a window over them
     days = rows.groupBy("device_id", "bucket").agg(F.max(rec).alias("last"))
     wd = Window.partitionBy("device_id").orderBy("bucket")
     days = days.select("device_id", "bucket", F.lag("last").over(wd).alias("carry"))
