@@ -207,33 +207,43 @@ def sst_daily(sst: DataFrame, faults: DataFrame) -> DataFrame:
     )
 
 
-def latest_before(left: DataFrame, right: DataFrame, horizon: float, carry_cols) -> DataFrame:
+def latest_before(left: DataFrame, right: DataFrame, horizon: float, carry_cols, split: int = 15) -> DataFrame:
     """As-of match: for each left row, the right row of the same device with
     the largest epoch not after the left epoch and at most horizon seconds
     before it (ties: highest file_name, then line_no).
 
-    Both sides are cut into horizon-wide time buckets.  A window per (device,
-    bucket) finds the latest right row at or before each left row; the last
-    right row of the previous bucket covers matches across the edge.  No
-    pairs are formed, so dense buckets cost a sort, not a product.
+    Both sides are cut into time buckets of horizon / split seconds.  A
+    window per (device, bucket) finds the latest right row at or before each
+    left row in its own bucket; for the rest, a window over the per-bucket
+    summaries of a device (one row per bucket) carries the last right row of
+    any earlier bucket.  No pairs are formed and fine buckets keep every
+    window partition small however dense a buoy's timeline is.
     """
-    b = lambda e: F.floor(e / horizon)
-    lt = left.select("*", F.lit(1).alias("_side"), b(F.col("epoch")).alias("_bucket"))
+    width = horizon / split
+
+    def bucket(e):
+        return F.floor(e / width)
+
+    lt = left.select("*", F.lit(1).alias("_side"), bucket(F.col("epoch")).alias("_bucket"))
     payload = F.struct(F.col("epoch").alias("r_epoch"), "file_name", "line_no", *carry_cols)
     rt = right.select("device_id", "epoch", "file_name", "line_no", payload.alias("_r"),
-                      F.lit(0).alias("_side"), b(F.col("epoch")).alias("_bucket"))
-    cols = sorted(set(lt.columns) | set(rt.columns))
-    both = lt.select(*[F.col(c) if c in lt.columns else F.lit(None).alias(c) for c in cols])
-    both = both.unionByName(rt.select(*[F.col(c) if c in rt.columns else F.lit(None).alias(c) for c in cols]),
-                            allowMissingColumns=True)
+                      F.lit(0).alias("_side"), bucket(F.col("epoch")).alias("_bucket"))
+    both = lt.unionByName(rt, allowMissingColumns=True)
     w = Window.partitionBy("device_id", "_bucket").orderBy("epoch", "_side", "file_name", "line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    inb = both.select("*", F.last("_r", ignorenulls=True).over(w).alias("_in"))
-    edge = rt.groupBy("device_id", "_bucket").agg(
+    inb = both.select("*", F.last("_r", ignorenulls=True).over(w).alias("_in")).filter(F.col("_side") == 1)
+    last_of_bucket = rt.groupBy("device_id", "_bucket").agg(
         F.max(F.struct(F.col("epoch"), F.col("file_name"), F.col("line_no"), F.col("_r"))).alias("_m")
-    ).select("device_id", (F.col("_bucket") + 1).alias("_bucket"), F.col("_m._r").alias("_edge"))
-    m = inb.filter(F.col("_side") == 1).join(edge, ["device_id", "_bucket"], "left")
+    ).select("device_id", "_bucket", F.col("_m._r").alias("_last"), F.lit(1).alias("_k"))
+    wanted = lt.select("device_id", "_bucket").distinct().select(
+        "device_id", "_bucket", F.lit(None).cast(last_of_bucket.schema["_last"].dataType).alias("_last"), F.lit(0).alias("_k")
+    )
+    wc = Window.partitionBy("device_id").orderBy("_bucket", "_k").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_of_bucket.unionByName(wanted).select(
+        "device_id", "_bucket", "_k", F.last("_last", ignorenulls=True).over(wc).alias("_edge")
+    ).filter(F.col("_k") == 0).drop("_k")
+    m = inb.join(carry, ["device_id", "_bucket"], "left")
     cand = F.coalesce("_in", "_edge")
     ok = cand.isNotNull() & (F.col("epoch") - cand["r_epoch"] <= horizon)
     return m.select(*left.columns, F.when(ok, cand).alias("match"))
