@@ -153,10 +153,6 @@ def select_components(spark: SparkSession, root: str, names=("Szz",)) -> DataFra
     )
 
 
-def _bulk_inputs(spark, root):
-    return B.with_bulk_inputs(Fleet(spark, root).spectra)
-
-
 def spectral_moment(spark: SparkSession, root: str) -> DataFrame:
     """Trapezoid moments m0, m1 and energy-weighted a1, b1."""
     return B.spectral_moments(Fleet(spark, root).spectra).select(*LINE_KEY, "epoch", "m0", "m1", "a1_w", "b1_w")

@@ -14,7 +14,6 @@ from seastate.functions import spectral as S
 from seastate.functions.text import FILE_KEY, LINE_KEY
 from seastate.functions.time import calendar_columns
 from seastate.operators import logs
-from seastate.operators import spectra as SP
 from seastate.plans.fleet import Fleet
 from seastate.sinks import formats
 from seastate.session import with_group_types

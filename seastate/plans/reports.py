@@ -7,8 +7,6 @@ frequent buoy may hold a large share of all rows.  They bucket the timeline
 bucket edges through a small per-bucket summary.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -1,7 +1,6 @@
 """Known answers of the line-level operators on small made-up cards."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from seastate.functions.time import calendar_columns
 from seastate.operators import clock, firmware, quality, series, spectra
