@@ -42,3 +42,37 @@ def test_findings_summary_counts_each_source(spark, data_root):
     for d in listed - with_sys:
         want[(d, "no_firmware")] += 1
     assert got == dict(want)
+
+
+def _rank_ok(values, v, q, tol):
+    n = len(values)
+    at_most = sum(1 for x in values if x <= v)
+    below = sum(1 for x in values if x < v)
+    return v in values and at_most >= (q - tol) * n and below <= (q + tol) * n
+
+
+def test_hm0_percentiles_meet_rank_bounds(spark, data_root):
+    import random
+
+    from seastate.plans import reports as R
+
+    rnd = random.Random(5)
+    rows = [(d, f"{i:04d}_SPC.CSV", 2, 1.7e9 + i * 1800.0 + d, rnd.lognormvariate(0, 0.5))
+            for d in (1, 2) for i in range(3000)]
+    bulk = spark.createDataFrame(rows, "device_id bigint, file_name string, line_no int, epoch double, hm0 double")
+    from seastate.functions.time import epoch_month
+    months = {}
+    for r in bulk.select("device_id", epoch_month("epoch").alias("m"), "hm0").collect():
+        months.setdefault((r[0], r[1]), []).append(r[2])
+    for r in R.hm0_quantiles_monthly(bulk).collect():
+        vals = months[(r["device_id"], r["month"])]
+        assert r["n"] == len(vals)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            assert _rank_ok(vals, r[col], q, 0.01)
+    fleet = {}
+    for (d, m), v in months.items():
+        fleet.setdefault(m, []).extend(v)
+    for r in R.fleet_hm0_quantiles(bulk).collect():
+        vals = fleet[r["month"]]
+        for q, col in ((0.5, "p50"), (0.95, "p95"), (0.999, "p999")):
+            assert _rank_ok(vals, r[col], q, 0.005)
