@@ -40,3 +40,49 @@ def test_stream_hourly_equals_batch(spark, tables):
         F.max(F.abs("z_m")).alias("z_abs_max"))
     cols = ["device_id", "hour", "n", "z_mean", "z_std", "z_abs_max"]
     assert rows_of_spark(streams.stream_displacement_hourly(spark, root).select(*cols)) == rows_of_spark(want.select(*cols))
+
+
+def test_incremental_ingest_over_several_batches(spark, data_root):
+    """Data files arrive before their system logs, over three batches, so
+    files start as orphans or in a provisional group and are re-grouped."""
+    import os
+    import tempfile
+    import time
+
+    src = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for t in ("firmware_registry", "sys_lines", "flt_lines", "spc_lines", "loc_lines", "gps_lines", "sst_lines"):
+        spark.read.parquet(f"{src}/{t}.parquet").write.parquet(f"{root}/{t}.parquet")
+    cards = spark.read.parquet(f"{src}/card_files.parquet")
+    is_sys = F.col("file_name").contains("_SYS")
+    parts = [cards.filter(~is_sys), cards.filter(is_sys & (F.col("file_name") < "0500")), cards.filter(is_sys & (F.col("file_name") >= "0500"))]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/card_files.parquet")
+        time.sleep(1.1)  # distinct modification times give the arrival order
+    assert len([f for f in os.listdir(f"{root}/card_files.parquet") if f.endswith(".parquet")]) == 3
+    want = rows_of_spark(Fleet(spark, src).bulk.select(*BULK))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ingest"
+    got = rows_of_spark(streams.ingest_cards_incremental(spark, root, out=out).select(*BULK))
+    assert got == want
+    again = rows_of_spark(streams.ingest_cards_incremental(spark, root, out=out).select(*BULK))
+    assert again == want
+
+
+def test_stream_bulk_revises_files_across_batches(spark, data_root):
+    """SPC lines arrive in three batches cut by line number, so every file's
+    kept averages are recomputed as its later lines arrive."""
+    import tempfile
+    import time
+
+    src = f"{data_root}/sf0.01"
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for t in ("firmware_registry", "card_files", "sys_lines"):
+        spark.read.parquet(f"{src}/{t}.parquet").write.parquet(f"{root}/{t}.parquet")
+    spc = spark.read.parquet(f"{src}/spc_lines.parquet")
+    for lo, hi in ((0, 5), (5, 12), (12, 1 << 30)):
+        spc.filter((F.col("line_no") >= lo) & (F.col("line_no") < hi)).coalesce(1).write.mode("append").parquet(
+            f"{root}/spc_lines.parquet")
+        time.sleep(1.1)
+    want = rows_of_spark(Fleet(spark, src).bulk.select(*BULK))
+    got = rows_of_spark(streams.stream_bulk_parameters(spark, root).select(*BULK))
+    assert got == want
