@@ -229,9 +229,11 @@ def unwrap_millis(spark: SparkSession, root: str) -> DataFrame:
     return C.unwrap_millis(Fleet(spark, root).distinct("SST"))
 
 
-def align_sst_clock(spark: SparkSession, root: str) -> DataFrame:
-    """Temperature millis mapped to whole GPS seconds."""
-    rows, _ = Fleet(spark, root).sst_alignment
+def align_sst_clock(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Temperature millis mapped to whole GPS seconds; the skipped files are
+    written with their reason under out."""
+    rows, skipped = Fleet(spark, root).sst_alignment
+    skipped.write.parquet(f"{_out(spark, out, 'align_sst_clock')}/skipped")
     return rows
 
 
@@ -326,8 +328,13 @@ def _product_job(name, make, text_products=None):
 
 
 def displacement_product(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Phase-corrected displacement of every card, written per device and group."""
-    df = _product_job("displacement_product", lambda fl: fl.displacement_product(), ["displacement"])(spark, root, out)
+    """Phase-corrected displacement of every card, written per device and
+    group, with damaged and unassigned files written as findings."""
+    fl = Fleet(spark, root)
+    o = _out(spark, out, "displacement_product")
+    fl.file_findings(sst_clock=False).write.parquet(f"{o}/findings")
+    df = _product_job("displacement_product", lambda f: f.displacement_product(), ["displacement"])(
+        spark, root, o, fleet=fl)
     return df.select(*LINE_KEY, "version_group", "epoch", "ts", "x_m", "y_m", "z_m")
 
 
