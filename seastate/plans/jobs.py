@@ -483,7 +483,7 @@ def process_cards(spark: SparkSession, root: str, out: str | None = None, decode
         if "SPC" in kinds:
             spec = write_and_read(fl.spectra_product(lf_filter, SP.canonical_products(spectra_names)),
                                   f"{o}/spectra", ["device_id", "version_group"])
-            P.write_spectra_csv(spec, f"{o}/spectra_text")
+            P.write_spectra_csv(spec, f"{o}/spectra_text", compression=gz)
             if output == "typed":
                 P.typed_spectra(spec).write.partitionBy("device_id", "version_group").parquet(f"{o}/typed/spectra")
             counts.append(P.count_by_version(spark, o, ["spectra"]))

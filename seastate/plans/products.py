@@ -84,10 +84,10 @@ def spectra_text(product: DataFrame, names: dict | None = None) -> DataFrame:
     return _with_headers(d, [*groups, "file"], formats.SPECTRA_HEADER)
 
 
-def write_spectra_csv(product: DataFrame, out: str, names: dict | None = None) -> DataFrame:
+def write_spectra_csv(product: DataFrame, out: str, names: dict | None = None, compression=None) -> DataFrame:
     """One wide table per product, device and version group, named by names."""
     groups = ["component", *GROUP, "file"]
-    write_ordered_text(spectra_text(product, names), out, groups)
+    write_ordered_text(spectra_text(product, names), out, groups, compression=compression)
     return read_ordered_text(product.sparkSession, out, groups, first_seq=-1)
 
 
