@@ -29,6 +29,17 @@ def freq_axis() -> Column:
     return F.array(*[F.lit(f) for f in FREQS])
 
 
+def let(value: Column, body) -> Column:
+    """body(v) with v bound to value, evaluated once.
+
+    An expression that refers to an input several times repeats the input's
+    work whenever the optimizer inlines it (for instance into a pushed-down
+    filter); binding the input as a lambda variable keeps it to one
+    evaluation.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def zero_null(arr) -> Column:
     return F.transform(col(arr), lambda v: F.coalesce(v, F.lit(0.0)))
 
@@ -38,8 +49,13 @@ def at0(arr, j) -> Column:
     return F.coalesce(F.get(col(arr), j), F.lit(0.0))
 
 
+def finite_once(x: Column) -> Column:
+    """x when finite, else NULL, evaluating x once."""
+    return let(x, finite)
+
+
 def safe_div(a: Column, b: Column) -> Column:
-    return finite(F.try_divide(a, b))
+    return finite_once(F.try_divide(a, b))
 
 
 def trapezoid(szz, weight=None, freq=None) -> Column:
@@ -48,22 +64,29 @@ def trapezoid(szz, weight=None, freq=None) -> Column:
     weight is an array column or None for w = 1; freq an array column or
     None for the standard axis j * DF.
     """
-    s = col(szz)
+    inputs = F.struct(
+        col(szz).alias("s"),
+        (F.lit(None).cast("array<double>") if weight is None else col(weight)).alias("w"),
+        (F.lit(None).cast("array<double>") if freq is None else col(freq)).alias("f"),
+    )
 
-    def term(j):
-        if weight is None:
-            return at0(s, j)
-        return at0(s, j) * at0(weight, j)
+    def body(v):
+        s = v["s"]
 
-    def step(j):
-        if freq is None:
-            return F.lit(DF)
-        return F.get(col(freq), j + 1) - F.get(col(freq), j)
+        def term(j):
+            if weight is None:
+                return at0(s, j)
+            return at0(s, j) * at0(v["w"], j)
 
-    idx = F.sequence(F.lit(MASKED_BINS), F.size(s) - 2)
-    return F.aggregate(
-        idx, F.lit(0.0), lambda acc, j: acc + (term(j) + term(j + 1)) / 2 * step(j)
-    )
+        def step(j):
+            if freq is None:
+                return F.lit(DF)
+            return F.get(v["f"], j + 1) - F.get(v["f"], j)
+
+        idx = F.sequence(F.lit(MASKED_BINS), F.size(s) - 2)
+        return F.aggregate(idx, F.lit(0.0), lambda acc, j: acc + (term(j) + term(j + 1)) / 2 * step(j))
+
+    return let(inputs, body)
 
 
 def freq_weight(freq=None) -> Column:
@@ -72,30 +95,37 @@ def freq_weight(freq=None) -> Column:
 
 def bin_mean(arr) -> Column:
     """Plain mean over all bins, NULL counted as 0."""
-    a = col(arr)
-    return safe_div(F.aggregate(a, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0))), F.size(a).cast("double"))
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n"))
+    return F.aggregate(
+        col(arr),
+        start,
+        lambda acc, v: F.struct((acc["sum"] + F.coalesce(v, F.lit(0.0))).alias("sum"), (acc["n"] + 1).alias("n")),
+        lambda acc: F.try_divide(acc["sum"], acc["n"].cast("double")),
+    )
 
 
 def peak_bin(szz) -> Column:
     """Lowest bin holding the largest energy (NULL bins count as 0)."""
-    z = zero_null(szz)
-    return (F.array_position(z, F.array_max(z)) - 1).cast("int")
+    return let(zero_null(szz), lambda z: (F.array_position(z, F.array_max(z)) - 1).cast("int"))
 
 
 def direction(a: Column, b: Column) -> Column:
     """Direction in (0, 360] from first-order moments: 270 - atan2(b, a) in degrees."""
-    d = 270 - F.degrees(F.atan2(b, a))
-    return finite(F.when(d > 360, d - 360).otherwise(d))
+    return let(270 - F.degrees(F.atan2(b, a)), lambda d: finite(F.when(d > 360, d - 360).otherwise(d)))
 
 
 def spread(a: Column, b: Column) -> Column:
     """Directional spread in degrees: sqrt(2 - 2 sqrt(a^2 + b^2))."""
-    return finite(F.degrees(F.sqrt(2 - 2 * F.sqrt(a * a + b * b))))
+    return finite_once(F.degrees(F.sqrt(2 - 2 * F.hypot(a, b))))
 
 
 def per_bin(fn, *arrays) -> Column:
     """Array whose element j is fn(array1[j], array2[j], ...), non-finite as NULL."""
-    return F.transform(bins(), lambda j: finite(fn(*[F.get(col(a), j) for a in arrays])))
+    inputs = F.struct(*[col(a).alias(f"c{i}") for i, a in enumerate(arrays)])
+    return let(
+        inputs,
+        lambda v: F.transform(bins(), lambda j: finite_once(fn(*[F.get(v[f"c{i}"], j) for i in range(len(arrays))]))),
+    )
 
 
 def directional(sxx, syy, szz, cxy, qxz, qyz) -> dict:
@@ -123,17 +153,21 @@ def coherences(sxx, syy, szz, cxz, cyz, qxz, qyz, a1, b1) -> dict:
 
     def blend(gx, gy, a, b):
         phi = F.lit(1.5 * math.pi) - F.atan2(b, a)
-        return F.coalesce(finite(F.pow(F.sin(phi), 2) * gx + F.pow(F.cos(phi), 2) * gy), F.lit(0.0))
-
-    g = F.transform(
-        bins(),
-        lambda j: blend(F.get(gxz, j), F.get(gyz, j), F.get(col(a1), j), F.get(col(b1), j)),
+        return F.coalesce(finite_once(F.pow(F.sin(phi), 2) * gx + F.pow(F.cos(phi), 2) * gy), F.lit(0.0))
+
+    inputs = F.struct(gxz.alias("gx"), gyz.alias("gy"), col(a1).alias("a"), col(b1).alias("b"))
+    g = let(
+        inputs,
+        lambda v: F.transform(
+            bins(), lambda j: blend(F.get(v["gx"], j), F.get(v["gy"], j), F.get(v["a"], j), F.get(v["b"], j))
+        ),
     )
     return {"gxz": gxz, "gyz": gyz, "g": g}
 
 
 def weight_below(arr, g, cutoff) -> Column:
     """arr[j] * g[j] for bins below cutoff; other bins unchanged."""
-    return F.transform(
-        col(arr), lambda v, j: F.when(j < col(cutoff), v * F.get(col(g), j)).otherwise(v)
+    return let(
+        F.struct(col(g).alias("g"), col(cutoff).alias("c")),
+        lambda w: F.transform(col(arr), lambda v, j: F.when(j < w["c"], v * F.get(w["g"], j)).otherwise(v)),
     )

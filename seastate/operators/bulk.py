@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seastate.functions import spectral as S
-from seastate.functions.text import LINE_KEY, finite
+from seastate.functions.text import LINE_KEY
 
 BULK_COLUMNS = ["hm0", "tm01", "tp", "mean_dir", "peak_dir", "mean_spread", "peak_spread"]
 
@@ -65,7 +65,7 @@ def spectral_peak(spectra: DataFrame, freq=None) -> DataFrame:
 def bulk_columns() -> list:
     """The seven bulk parameters from the columns added above."""
     return [
-        finite(4 * F.sqrt("m0")).alias("hm0"),
+        S.finite_once(4 * F.sqrt("m0")).alias("hm0"),
         S.safe_div(F.col("m0"), F.col("m1")).alias("tm01"),
         S.safe_div(F.lit(1.0), F.col("fp")).alias("tp"),
         S.direction(F.col("a1m"), F.col("b1m")).alias("mean_dir"),
