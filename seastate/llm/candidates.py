@@ -1,0 +1,51 @@
+"""Candidate pairs from posting lists of any length, without all pairs."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SHORT_LIST = 12
+
+
+def candidate_pairs(posts: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
+    """Distinct (a, b, long): texts that meet in a posting list.
+
+    posts has key, set_id and centrality.  In a list of at most short_list
+    texts all meet; in a longer one each meets the most central text b, and
+    long is true.  The rows are at most short_list / 2 times the postings.
+    """
+    top = F.max(F.struct("centrality", "set_id"))["set_id"]
+    lists = posts.groupBy("key").agg(F.count("*").alias("n"), top.alias("hub")).where("n > 1")
+    listed = posts.join(lists, "key")
+    through_hub = listed.where(f"n > {short_list}").select(F.col("set_id").alias("a"), F.col("hub").alias("b"), F.lit(True).alias("long"))
+    short = listed.where(f"n <= {short_list}")
+    met = short.select("key", F.col("set_id").alias("a")).join(short.select("key", F.col("set_id").alias("b")), "key")
+    met = met.where("a < b").select("a", "b", F.lit(False).alias("long"))
+    return through_hub.where("a <> b").unionByName(met).groupBy("a", "b").agg(F.max("long").alias("long"))
+
+
+def pair_values(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """pairs with `name` of a and of b as x and y."""
+    one = values.select(F.col("set_id").alias("a"), F.col(name).alias("x"))
+    two = values.select(F.col("set_id").alias("b"), F.col(name).alias("y"))
+    return pairs.join(one, "a").join(two, "b")
+
+
+def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """pairs with the common and union sizes of their full sets of shingles."""
+    common = F.size(F.array_intersect("x", "y"))
+    sized = pair_values(pairs, sets, "shingles").select(*pairs.columns, common.alias("common"), (F.size("x") + F.size("y")).alias("sizes"))
+    return sized.select(*pairs.columns, "common", (F.col("sizes") - F.col("common")).alias("union"))
+
+
+def similar_links(pairs: DataFrame, sets: DataFrame, similarity: float, store) -> DataFrame:
+    """(a, b) of all pairs of at least that similarity.
+
+    A text that fails against the most central one of a long list also meets
+    that one's nearest neighbour, which may be the original that both stem from.
+    store(df, name) writes a table and reads it again.
+    """
+    linked = F.col("common") >= similarity * F.col("union")
+    checked = store(similarities(pairs, sets), "checked")
+    near = checked.where(linked & F.col("long")).groupBy("b").agg(F.max(F.struct(F.col("common") / F.col("union"), "a"))["a"].alias("next"))
+    again = checked.where(~linked & F.col("long")).join(near, "b").select("a", F.col("next").alias("b")).where("a <> b").distinct()
+    return checked.where(linked).select("a", "b").unionByName(similarities(again, sets).where(linked).select("a", "b"))

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seastate.llm.candidates import candidate_pairs, pair_values, similar_links
 from seastate.llm.components import connected_components
 from seastate.session import work_dir, write_and_read
 
@@ -29,7 +30,6 @@ WORDS = 5
 SIMILARITY = 0.75
 SIGNATURE = 64
 MATCHES = 28  # a pair at the similarity limit agrees in fewer once in 10^8 times
-SHORT_LIST = 12
 
 _RANDOM = np.random.default_rng(7)
 _PLACE = _RANDOM.integers(1, 1 << 63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -120,37 +120,10 @@ def prefix_postings(texts: DataFrame) -> DataFrame:
     return posts.where(f"place + {SIGNATURE} - n_shared <= {SIGNATURE - MATCHES + 1}").select("key", "set_id", "centrality")
 
 
-def candidate_pairs(posts: DataFrame) -> DataFrame:
-    """Distinct (a, b, long): texts that meet in a posting list, b being the
-    list's most central text where long is true."""
-    top = F.max(F.struct("centrality", "set_id"))["set_id"]
-    lists = posts.groupBy("key").agg(F.count("*").alias("n"), top.alias("hub")).where("n > 1")
-    listed = posts.join(lists, "key")
-    through_hub = listed.where(f"n > {SHORT_LIST}").select(F.col("set_id").alias("a"), F.col("hub").alias("b"), F.lit(True).alias("long"))
-    short = listed.where(f"n <= {SHORT_LIST}")
-    met = short.select("key", F.col("set_id").alias("a")).join(short.select("key", F.col("set_id").alias("b")), "key")
-    met = met.where("a < b").select("a", "b", F.lit(False).alias("long"))
-    return through_hub.where("a <> b").unionByName(met).groupBy("a", "b").agg(F.max("long").alias("long"))
-
-
-def _pair_values(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """pairs with `name` of a and of b as x and y."""
-    one = values.select(F.col("set_id").alias("a"), F.col(name).alias("x"))
-    two = values.select(F.col("set_id").alias("b"), F.col(name).alias("y"))
-    return pairs.join(one, "a").join(two, "b")
-
-
 def agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose signatures agree in MATCHES coordinates or more."""
     same = F.aggregate(F.zip_with("x", "y", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, s: n + s)
-    return _pair_values(pairs, texts, "signature").where(same >= MATCHES).drop("x", "y")
-
-
-def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """pairs with common (intersection) and union sizes of the full sets."""
-    common = F.size(F.array_intersect("x", "y"))
-    sized = _pair_values(pairs, sets, "shingles").select(*pairs.columns, common.alias("common"), (F.size("x") + F.size("y")).alias("sizes"))
-    return sized.select(*pairs.columns, "common", (F.col("sizes") - F.col("common")).alias("union"))
+    return pair_values(pairs, texts, "signature").where(same >= MATCHES).drop("x", "y")
 
 
 def document_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -171,13 +144,7 @@ def document_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     wanted = rows.select("id", "set_id").join(wanted, "set_id").groupBy("set_id").agg(F.min("id").alias("id"))
     given = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     sets = store(full_sets(given, wanted), "sets")
-    linked = F.col("common") >= similarity * F.col("union")
-    checked = store(similarities(pairs, sets), "checked")
-    # Where the central text fails, its nearest neighbour may be the original.
-    near = checked.where(linked & F.col("long")).groupBy("b").agg(F.max(F.struct(F.col("common") / F.col("union"), "a"))["a"].alias("next"))
-    again = checked.where(~linked & F.col("long")).join(near, "b").select("a", F.col("next").alias("b")).where("a <> b").distinct()
-    again = similarities(again, sets)
-    links = checked.where(linked).select("a", "b").unionByName(again.where(linked).select("a", "b"))
+    links = similar_links(pairs, sets, similarity, store)
     roots = connected_components(links).withColumnRenamed("node", "set_id")
     ids = rows.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("least"))
     groups = ids.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
