@@ -77,18 +77,19 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id, n_shingles, set_id (equal for equal sets, null for empty ones) and
-    signature of every row."""
+    """id, copy (hash of the text), n_shingles, set_id (equal for equal sets,
+    null for empty ones) and signature of every row."""
 
     def sketch(batches):
         shingles = Shingler()
         for b in batches:
             sets = [shingles(t) for t in b.column(1).to_pylist()]
             own = [pa.array([len(s) for s in sets], pa.int64()), pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()), pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([b.column(0), *own], ["id", "n_shingles", "set_id", "signature"])
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(2), *own], ["id", "copy", "n_shingles", "set_id", "signature"])
 
-    given = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    return given.mapInArrow(sketch, f"id {given.schema['id'].dataType.simpleString()}, n_shingles long, set_id binary, signature array<int>")
+    given = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), F.xxhash64(docs[text_col]).alias("copy"))
+    kind = given.schema["id"].dataType.simpleString()
+    return given.mapInArrow(sketch, f"id {kind}, copy long, n_shingles long, set_id binary, signature array<int>")
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def document_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of docs: id_col, n_shingles, set_id, component_id (smallest id
+    """Per row of docs: id_col, copy, n_shingles, component_id (smallest id
     that links of at least `similarity` lead to, its own included) and kept
     (whether that is its own id).
 
@@ -151,9 +152,19 @@ def document_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     least = groups.groupBy("root").agg(F.min("least").alias("component_id"))
     groups = groups.join(least, "root").select("set_id", "component_id")
     out = rows.drop("signature").join(groups, "set_id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    return out.select(F.col("id").alias(id_col), "n_shingles", "set_id", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return out.select(F.col("id").alias(id_col), "copy", "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """docs without near-duplicates: of every group the document with the
+    smallest id stays, with all its columns.  Rows with the same id and text
+    are one document and stay or go together.
+    """
+    gone = document_groups(docs, similarity, id_col, text_col).where("not kept").select(F.col(id_col).alias("_gone"), "copy").distinct()
+    same = docs[id_col].eqNullSafe(gone["_gone"]) & (F.xxhash64(docs[text_col]) == gone["copy"])
+    return docs.join(gone, same, "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one of each to keep."""
-    return document_groups(spark.read.parquet(f"{root}/documents.parquet")).drop("set_id")
+    return document_groups(spark.read.parquet(f"{root}/documents.parquet")).drop("copy")
