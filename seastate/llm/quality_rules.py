@@ -26,8 +26,8 @@ OTHER = ""  # the profile shared by all other languages; character classes only
 MIN_WORDS = 10
 REPEAT_PERCENT = 20
 MIN_JUDGED_WORDS = 50  # shorter texts have too few words for a distance
-MOST_CHARACTER_DISTANCE = 0.25
-MOST_WORD_DISTANCE = 0.45
+MOST_DISTANCE = 0.39  # of both histograms together
+SHORT_TEXT = 0.5  # a text of n words may be farther by this over the root of n, its sampling error
 SYMBOLS = "#*$%&|<>"
 
 _CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\n\v\f\r", ".,;:'\"()-?")
@@ -144,16 +144,20 @@ def language_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "
     return {lang: (t[:N_CLASSES], t[N_CLASSES:]) for lang, t in out.items()}
 
 
+def distances(m: Measures, profile) -> tuple[float, float]:
+    """Distances of a text's character classes and common words from its
+    language.  Without common words to look at, the first stands for both."""
+    if profile is None:
+        return 0.0, 0.0
+    characters = js_distance(m.characters, profile[0])
+    return characters, js_distance(m.common, profile[1]) if len(profile[1]) > 1 else characters
+
+
 def passes(m: Measures, profile) -> bool:
     """Whether a text is kept: within the limits and near its language."""
     if m.failed():
         return False
-    if m.n_words < MIN_JUDGED_WORDS or profile is None:
-        return True
-    characters, common = profile
-    return js_distance(m.characters, characters) <= MOST_CHARACTER_DISTANCE and (
-        len(common) == 1 or js_distance(m.common, common) <= MOST_WORD_DISTANCE
-    )
+    return m.n_words < MIN_JUDGED_WORDS or sum(distances(m, profile)) <= MOST_DISTANCE + SHORT_TEXT / m.n_words**0.5
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -173,8 +177,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for text, lang in zip(b.column("text").to_pylist(), b.column("lang").to_pylist()):
                 lang = lang if lang in COMMON_WORDS else OTHER
                 m, profile = measure(text, lang), profiles.get(lang)
-                distances = [js_distance(x, y) for x, y in zip((m.characters, m.common), profile)] if profile else [0.0, 0.0]
-                rows.append([*(getattr(m, f) for f in fields), m.failed(), *distances, passes(m, profile)])
+                rows.append([*(getattr(m, f) for f in fields), m.failed(), *distances(m, profile), passes(m, profile)])
             columns = list(zip(*rows)) if rows else [()] * 9
             kinds = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
             yield pa.RecordBatch.from_arrays([b.column("id"), *map(pa.array, columns, kinds)], ["id", *fields, "base_failed", "character_distance", "word_distance", "kept"])
