@@ -25,16 +25,16 @@ STRIDE = 12
 SIMILARITY = 0.75
 BANDS, ROWS = 10, 2  # finds a pair at the similarity limit with probability 0.9997
 MIN_CHARS = 16  # shorter lines repeat by chance and stay
-BROADCAST_LINES = 500_000  # at 16 bytes each; more line keys are joined by a shuffle
+BROADCAST_LINES = 500_000  # at 8 bytes each; more line keys are joined by a shuffle
 
 # Evenly spread, so that values of one line come from different shingles.
 _MASKS = [int((k + random.Random(k).random()) * (1 << 32) / (BANDS * ROWS)) - (1 << 31) for k in range(BANDS * ROWS)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """key, line_no (from 0), line and set_id (digest) of all long lines."""
+    """id, copy, line_no (from 0), line and set_id (its hash) of all long lines."""
     lines = docs.select("id", "copy", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    return lines.where(F.length("line") >= MIN_CHARS).withColumn("set_id", F.unhex(F.md5("line")))
+    return lines.where(F.length("line") >= MIN_CHARS).withColumn("set_id", F.xxhash64("line"))
 
 
 def shingles(line: Column) -> Column:
@@ -42,30 +42,35 @@ def shingles(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(rf"(?=(\S.{{0,{SHINGLE - 1}}}))\S{{1,{STRIDE}}}\s*"), F.lit(1))
 
 
-def _bands(lines: DataFrame) -> DataFrame:
-    """key and set_id of every band of every different line."""
+def _signatures(lines: DataFrame) -> DataFrame:
+    """set_id and MinHash values of every different line."""
     hashed = lines.select("set_id", F.explode(shingles(F.col("line"))).alias("s")).select("set_id", F.hash("s").alias("h"))
-    values = [F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(_MASKS)]
-    signed = hashed.groupBy("set_id").agg(*values)
+    return hashed.groupBy("set_id").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(_MASKS)))
+
+
+def _shared_bands(signed: DataFrame) -> DataFrame:
+    """key, set_id and centrality of the bands that several lines agree in."""
     bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
-    return signed.select("set_id", F.explode(F.array(*bands)).alias("key"))
+    posts = signed.select("set_id", F.explode(F.array(*bands)).alias("key"))
+    shared = posts.groupBy("key").agg(F.count("*").alias("centrality")).where("centrality > 1")
+    return posts.join(shared, "key")
 
 
 def duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document with lines to remove: id, copy (digest of its text) and
+    """Per document with lines to remove: id, copy (hash of its text) and
     removed, the numbers of those lines from 0 in order.
 
-    Lines under MIN_CHARS characters stay.  A null or empty text has no lines.
+    Lines under MIN_CHARS characters stay.  Lines with one 64-bit hash count as
+    equal: among 10^10 different lines about three pairs do so by chance.  A null or empty text has no lines.
     Rows with the same id and text are one document, delivered again.
     """
     spark = docs.sparkSession
     store = lambda df, name: write_and_read(df, work_dir(spark, name))
-    given = docs.select(docs[id_col].alias("id"), text_digest(docs[text_col]).alias("copy"), docs[text_col].alias("text"))
+    given = docs.select(docs[id_col].alias("id"), text_hash(docs[text_col]).alias("copy"), docs[text_col].alias("text"))
     lines = _lines(given)
     places = store(lines.select("id", "copy", "line_no", "set_id"), "lines")
-    bands = store(_bands(lines), "bands")
-    shared = bands.groupBy("key").agg(F.count("*").alias("centrality")).where("centrality > 1")
-    pairs = store(candidate_pairs(bands.join(shared, "key")), "pairs")
+    bands = store(_shared_bands(store(_signatures(lines), "signatures")), "bands")
+    pairs = store(candidate_pairs(bands), "pairs")
     wanted = store(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "wanted")
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
@@ -79,8 +84,8 @@ def duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     return removed.groupBy("id", "copy").agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
 
 
-def text_digest(text: Column) -> Column:
-    return F.unhex(F.md5(text))
+def text_hash(text: Column) -> Column:
+    return F.xxhash64(text)
 
 
 def remove_duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -90,7 +95,7 @@ def remove_duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, id_c
     are removed; all others stay, with null and empty texts as they are.
     """
     removed = duplicate_lines(docs, similarity, id_col, text_col).toDF("_line_id", "_line_copy", "_line_removed")
-    same = docs[id_col].eqNullSafe(removed["_line_id"]) & (text_digest(docs[text_col]) == removed["_line_copy"])
+    same = docs[id_col].eqNullSafe(removed["_line_id"]) & (text_hash(docs[text_col]) == removed["_line_copy"])
     joined = docs.join(removed, same, "left")
     kept = F.filter(F.split(docs[text_col], "\n", -1), lambda line, k: ~F.array_contains("_line_removed", k))
     text = F.when(F.col("_line_removed").isNull(), docs[text_col]).otherwise(F.array_join(kept, "\n"))
