@@ -25,7 +25,7 @@ STRIDE = 12
 SIMILARITY = 0.75
 BANDS, ROWS = 10, 2  # finds a pair at the similarity limit with probability 0.9997
 MIN_CHARS = 16  # shorter lines repeat by chance and stay
-BROADCAST_LINES = 500_000  # at 8 bytes each; more line keys are joined by a shuffle
+BROADCAST_LINES = 2_000_000  # at 8 bytes each; more line keys are joined by a shuffle
 
 # Evenly spread, so that values of one line come from different shingles.
 _MASKS = [int((k + random.Random(k).random()) * (1 << 32) / (BANDS * ROWS)) - (1 << 31) for k in range(BANDS * ROWS)]
@@ -74,8 +74,9 @@ def duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     wanted = store(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "wanted")
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
-    sets = lines.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
-    sets = store(sets.select("set_id", F.array_distinct(shingles(F.col("line"))).alias("shingles")), "sets")
+    sets = lines.join(wanted, "set_id", "left_semi").select("set_id", "line")
+    hashed = F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)))
+    sets = store(sets.dropDuplicates(["set_id"]).select("set_id", hashed.alias("shingles")), "sets")
     roots = connected_components(similar_links(pairs, sets, similarity, store)).withColumnRenamed("node", "set_id")
     grouped = places.join(roots, "set_id", "left").withColumn("group", F.coalesce("root", "set_id"))
     place = F.struct("id", "copy", "line_no")
