@@ -161,10 +161,7 @@ def tokenized_pieces(docs: DataFrame, spec: str, size: int, end_id: int, keep_id
     rank among that task's pieces of the same length."""
 
     def cut(batches):
-        def packed(encoding):
-            return pa.array(encoding.ids, pa.uint32()).buffers()[1].to_pybytes()[: 4 * len(encoding.ids)] if encoding.ids else b""
-
-        cache, task, seen = PieceCache(spec, packed), TaskContext.get().partitionId(), Counter()
+        cache, task, seen = PieceCache(spec, lambda ids: ids.astype("<u4").tobytes()), TaskContext.get().partitionId(), Counter()
         end = end_id.to_bytes(4, "little")
         for b in batches:
             rows = []

@@ -9,6 +9,8 @@ and travels with the function, so executors need no copy of the file.
 import os
 import re
 
+import numpy as np
+
 _CACHE_PIECES = 400_000  # pieces a task remembers before it starts afresh
 
 # The control characters 1C to 1F are white space to Python, not to tokenizers.
@@ -73,16 +75,31 @@ def segments(text: str, most: int) -> list[str]:
 
 
 class PieceCache:
-    """What made(encoding) gives for each piece, remembered in `known`."""
+    """What made(token ids) gives for each piece, remembered in `known`."""
 
     def __init__(self, spec: str, made):
         self.tokenizer, self.made, self.known = load(spec), made, {}
 
+    def _learn_words(self, words: list[str]) -> bool:
+        """Encodes pieces of a space and letters as one running text, in which
+        each is a word of its own; False if the tokenizer sees it otherwise."""
+        encoding = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        ids, word = np.array(encoding.ids, np.uint32), np.array(encoding.word_ids, np.float64)
+        starts = np.flatnonzero(np.diff(word, prepend=-1.0))
+        if len(starts) != len(words):
+            return False
+        self.known.update(zip(words, map(self.made, np.split(ids, starts[1:]))))
+        return True
+
     def of(self, texts: list[list[str]]):
         """For each list of pieces, an iterator over what they give.  Pieces
-        not yet known are encoded first, in one batch."""
+        not yet known are encoded first."""
         if len(self.known) > _CACHE_PIECES:
             self.known.clear()
         new = list(set().union(*texts).difference(self.known))
-        self.known.update(zip(new, map(self.made, self.tokenizer.encode_batch(new, add_special_tokens=False))))
+        words = [p for p in new if p[0] == " " and p[1:].isalpha()]
+        if words and self._learn_words(words):
+            new = [p for p in new if p not in self.known]
+        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
+        self.known.update(zip(new, (self.made(np.array(e.ids, np.uint32)) for e in found)))
         return (map(self.known.__getitem__, pieces) for pieces in texts)
