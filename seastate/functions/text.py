@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 # A finite decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.  Text such as nan, inf, 1.#INF, 1d
 # or ovf is not a number, whatever Java's parser would accept.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 # Bytes that were not valid text are replaced by U+FFFD when a card is read.
 REPLACEMENT_CHAR = "\ufffd"
 WHITESPACE_EDGES = r"^\s+|\s+$"

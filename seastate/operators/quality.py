@@ -74,17 +74,21 @@ def first_damaged(lines: DataFrame, kind: str) -> DataFrame:
     ).select(*FILE_KEY, F.lit(kind).alias("kind"), "first_damaged")
 
 
-def corrupt_files(lines_by_kind: dict, spc_records: DataFrame) -> DataFrame:
+def corrupt_files(lines_by_kind: dict, spc_records: DataFrame | None) -> DataFrame:
     """Files with a damaged line (or, for SPC, an unreadable ensemble count).
 
     SPC files keep their records before the first fault; FLT, LOC, GPS and
     SST files are lost whole; SYS files are still read for firmware.
     Only faulty lines and faulty files are aggregated, so the cost is one
-    filtered scan per table.
+    filtered scan per table.  Without SPC among the kinds, spc_records is None.
     """
     damaged = reduce(
         DataFrame.unionByName, [first_damaged(df, k) for k, df in lines_by_kind.items()]
     )
+    if spc_records is None:
+        kept = F.when(F.col("kind").isin(*LOST_WHOLE), F.lit(0)).cast("int")
+        first = F.col("first_damaged").cast("int").alias("first_bad_line")
+        return damaged.select(*FILE_KEY, "kind", first, F.lit("damaged").alias("reason"), kept.alias("kept_records"))
     bad_count = (
         spc_records.filter(F.col("ens_count").isNull())
         .groupBy(*FILE_KEY)

@@ -110,15 +110,20 @@ class Fleet:
 
     @cached_property
     def corrupt(self) -> DataFrame:
-        return quality.corrupt_files({k: self.lines(k) for k in LINE_TABLES}, self.spc_records)
+        return self.corrupt_of(LINE_TABLES)
 
-    @cached_property
-    def lost(self) -> DataFrame:
-        return quality.lost_files(self.corrupt)
+    def corrupt_of(self, kinds) -> DataFrame:
+        """Damaged files of these kinds; reads no other kind's lines."""
+        lines = {k: self.lines(k) for k in kinds}
+        return quality.corrupt_files(lines, self.spc_records if "SPC" in kinds else None)
+
+    def lost(self, kinds) -> DataFrame:
+        """Files of these kinds that are lost whole."""
+        return quality.lost_files(self.corrupt_of(kinds))
 
     def usable(self, kind: str) -> DataFrame:
         """Assigned files of a kind that are not lost to damage."""
-        return self.assigned(kind).join(self.lost, FILE_KEY, "left_anti")
+        return self.assigned(kind).join(self.lost([kind]), FILE_KEY, "left_anti")
 
     def field_counts(self, profile: str = "auto") -> DataFrame:
         return quality.validate_field_counts(
@@ -265,11 +270,12 @@ class Fleet:
         with_sys = self.catalog.filter(F.col("kind") == "SYS").select("device_id").distinct()
         return devices.join(with_sys, "device_id", "left_anti")
 
-    def file_findings(self, sst_clock: bool = True) -> DataFrame:
-        """File-level findings: damaged files, orphans, devices without
-        firmware and (with sst_clock) skipped temperature files, one row each."""
+    def file_findings(self, sst_clock: bool = True, kinds=tuple(LINE_TABLES)) -> DataFrame:
+        """File-level findings: damaged files of the given kinds, orphans,
+        devices without firmware and (with sst_clock) skipped temperature
+        files, one row each."""
         parts = [
-            self.corrupt.select(*FILE_KEY, F.lit("corrupt_file").alias("rule"), F.col("reason").alias("detail")),
+            self.corrupt_of(kinds).select(*FILE_KEY, F.lit("corrupt_file").alias("rule"), F.col("reason").alias("detail")),
             self.orphans.select(*FILE_KEY, F.lit("orphan_file").alias("rule"), F.col("reason").alias("detail")),
             self.devices_without_firmware().select(
                 "device_id", F.lit(None).cast("string").alias("file_name"),

@@ -304,14 +304,15 @@ def bulk_parameters(spark: SparkSession, root: str, out: str | None = None) -> D
 
     Writes the bulk table as Parquet (partitioned by device and version
     group), one bulk text file per device and version group, and the file
-    findings (damaged, unassigned and no-firmware files); returns the bulk
+    findings (damaged spectral and system logs, unassigned files, buoys without
+    firmware); returns the bulk
     table read back from storage.
     """
     fl = Fleet(spark, root)
     out = _out(spark, out, "bulk_parameters")
     bulk = write_and_read(fl.bulk, f"{out}/bulk", ["device_id", "version_group"])
     P.write_bulk_csv(bulk, f"{out}/bulk_text")
-    fl.file_findings(sst_clock=False).write.parquet(f"{out}/findings")
+    fl.file_findings(sst_clock=False, kinds=("SPC", "SYS")).write.parquet(f"{out}/findings")
     return bulk
 
 

@@ -96,7 +96,7 @@ def merged_logs_frame(fleet: Fleet, kinds=("FLT", "LOC", "GPS", "SYS")) -> DataF
     files by their assigned group, files lost to damage left out."""
     sys_files = fleet.segments.select(*FILE_KEY, F.lit("SYS").alias("kind"), "version_group")
     data_files = fleet.assignments.select(*FILE_KEY, "kind", "version_group")
-    files = sys_files.unionByName(data_files).join(fleet.lost, FILE_KEY, "left_anti")
+    files = sys_files.unionByName(data_files).join(fleet.lost(kinds), FILE_KEY, "left_anti")
     return logs.concat_logs({k: fleet.distinct(k) for k in kinds}, files)
 
 

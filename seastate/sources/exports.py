@@ -25,13 +25,13 @@ def read_spectral_exports(spark: SparkSession, path: str) -> DataFrame:
     lines = read_ordered_text(spark, path, EXPORT_GROUPS, first_seq=-1)
     head = lines.filter(F.col("seq") == -1).select(
         *EXPORT_GROUPS,
-        F.transform(F.slice(F.split("line", ","), CALENDAR_FIELDS + 2, 1 << 20), lambda s: F.trim(s).try_cast("double")).alias("freq"),
+        F.transform(F.slice(F.split("line", ","), CALENDAR_FIELDS + 2, F.size(F.split("line", ","))), lambda s: F.trim(s).try_cast("double")).alias("freq"),
     )
     data = lines.filter(F.col("seq") >= 0).select(*EXPORT_GROUPS, "seq", F.split("line", " , ").alias("f"))
     cal = [F.get("f", i).cast("int") for i in range(CALENDAR_FIELDS)]
     days = F.datediff(F.make_date(cal[0], cal[1], cal[2]), F.lit("1970-01-01").cast("date"))
     epoch = days.cast("double") * 86400 + cal[3] * 3600 + cal[4] * 60 + cal[5] + cal[6] / 1000.0
-    values = F.transform(F.slice("f", CALENDAR_FIELDS + 2, 1 << 20), _number_or_zero)
+    values = F.transform(F.slice("f", CALENDAR_FIELDS + 2, F.size("f")), _number_or_zero)
     d = data.select(
         *EXPORT_GROUPS,
         F.col("seq").alias("record"),

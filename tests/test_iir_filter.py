@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from seastate.operators.filters import filter_sequential, iir_filter
+from seastate.operators.filters import IIR_SECTIONS, filter_sequential, iir_filter
 
 SCHEMA = ("device_id bigint, file_name string, line_no int, version_group int, iir_type int, "
           "x_m double, y_m double, z_m double")
@@ -72,3 +72,17 @@ def test_phase_correct_on_tables_matches_recurrence(spark, data_root):
         g = np.array([got[(r["device_id"], r["file_name"], r["line_no"])] for r in rows])
         assert np.allclose(g, v, rtol=1e-6, atol=1e-9)
     assert checked > 0
+
+
+def test_type_1_stays_exact_on_long_series():
+    """Against the stated sections in extended precision."""
+    x = np.random.default_rng(3).normal(size=150_000) * 0.3
+    (b0, b1, b2, a1, a2), (c0, c1, c2, d1, d2) = np.array(IIR_SECTIONS[1], np.longdouble)
+    x1 = x2 = u1 = u2 = y1 = y2 = np.longdouble(0)
+    want = np.empty(len(x), np.longdouble)
+    for n, v in enumerate(x.astype(np.longdouble)):
+        u = b0 * v + b1 * x1 + b2 * x2 - a1 * u1 - a2 * u2
+        want[n] = c0 * u + c1 * u1 + c2 * u2 - d1 * y1 - d2 * y2
+        x2, x1, u2, u1, y2, y1 = x1, v, u1, u, y1, want[n]
+    got = filter_sequential(x, 1)
+    assert np.all(np.abs(got - want) <= np.maximum(1e-9, 1e-6 * np.abs(want)))

@@ -1,10 +1,14 @@
 """Streaming and incremental jobs reach the batch jobs' results."""
 
+import tempfile
+
+import pytest
 from pyspark.sql import functions as F
 
 from seastate.functions.time import epoch_hour
 from seastate.plans import jobs
 from seastate.plans.fleet import Fleet
+from seastate.sinks import tables as keyed
 from seastate.streaming import jobs as streams
 from tests.compare import rows_of_spark
 
@@ -86,3 +90,33 @@ def test_stream_bulk_revises_files_across_batches(spark, data_root):
     want = rows_of_spark(Fleet(spark, src).bulk.select(*BULK))
     got = rows_of_spark(streams.stream_bulk_parameters(spark, root).select(*BULK))
     assert got == want
+
+
+@pytest.mark.parametrize("stop_in", [1, 2, 3])
+def test_ingest_survives_a_stop_at_each_write(spark, data_root, monkeypatch, stop_in):
+    """The job stops within one of its three keyed writes (each writes rows,
+    then the record) and is started again."""
+    root, out = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ingest"
+    write, calls = keyed.append_batch, []
+
+    def stopping(rows, touched, path, batch_id):
+        calls.append(path)
+        if len(calls) == stop_in:  # rows are written, the record is not
+            write(rows, touched.limit(0), path, batch_id)
+            raise RuntimeError("stopped for the test")
+        write(rows, touched, path, batch_id)
+
+    monkeypatch.setattr(keyed, "append_batch", stopping)
+    with pytest.raises(Exception, match="stopped for the test"):
+        streams.ingest_cards_incremental(spark, root, out=out)
+    monkeypatch.setattr(keyed, "append_batch", write)
+    got = rows_of_spark(streams.ingest_cards_incremental(spark, root, out=out).select(*BULK))
+    assert got == rows_of_spark(Fleet(spark, root).bulk.select(*BULK))
+    schema = "device_id bigint, file_name string, rule string, detail string"
+    found = keyed.read_current(spark, f"{out}/findings", ["device_id"], schema)
+    assert rows_of_spark(found.select("device_id", "file_name", "rule", "detail")) == rows_of_spark(Fleet(spark, root).file_findings())
+
+
+def test_location_reads_no_other_lines(spark, data_root):
+    read = {f.rsplit("/", 1)[-1] for f in Fleet(spark, f"{data_root}/sf0.001").location_product().inputFiles()}
+    assert {f for f in read if "_lines" in f} == {"loc_lines.parquet", "sys_lines.parquet"}
