@@ -18,6 +18,7 @@ from seastate.plans import products as P
 from seastate.plans import reports as R
 from seastate.plans.fleet import Fleet
 from seastate.session import with_group_types, work_dir, write_and_read
+from seastate.sinks.text import LONG_LINES_PER_PART
 from seastate.sources.cards import LINE_TABLES
 
 # ---- files and firmware ----------------------------------------------------
@@ -390,7 +391,7 @@ def merge_spectral_sst_logs(spark: SparkSession, root: str, out: str | None = No
     fl = Fleet(spark, root)
     o = _out(spark, out, "merge_spectral_sst_logs")
     stored = write_and_read(P.spectral_sst_logs(fl), f"{o}/table", ["kind"])
-    P.write_merged_logs(stored, f"{o}/text", stored=True)
+    P.write_merged_logs(stored, f"{o}/text", stored=True, lines_per_part=LONG_LINES_PER_PART)
     return stored.select("device_id", "version_group", "kind", "seq", "file_name", "line")
 
 
@@ -449,18 +450,23 @@ def reprocess_device(spark: SparkSession, root: str, device_id: int = 1000000000
     return P.count_by_version(spark, o, device_id=device_id)
 
 
-def process_cards(spark: SparkSession, root: str, out: str | None = None, decode: bool = True,
+SERIES_KINDS = {"displacement": "FLT", "sst": "SST", "location": "LOC", "gps": "GPS"}
+DECODED = ("FLT", "SPC", "LOC", "SST")  # GPS fixes are debug output
+
+
+def process_cards(spark: SparkSession, root: str, out: str | None = None, decode=True,
                   spectra_names="all", lf_filter: bool = False, bulk: bool = True,
                   kinds=("FLT", "SPC", "SYS", "LOC", "GPS", "SST"), output: str = "text") -> DataFrame:
     """Every product of every card: series, spectra, bulk table, merged logs
     and findings, under out.  Returns one row per written product, device
     and version group with its row count.
 
-    decode=False writes merged logs of all kinds instead of decoded series
-    (SPC and SST as the spectral and temperature logs); spectra_names picks
-    spectral products; lf_filter applies the low-frequency noise filter;
-    bulk switches the bulk table; output is text, gzip (text files
-    compressed) or typed (text plus single-precision Parquet exports).
+    decode names the kinds to decode, of FLT, SPC, LOC, GPS and SST; the others
+    become merged logs (SPC and SST as the spectral and temperature logs).
+    True decodes all but GPS, False none.  spectra_names picks spectral
+    products; lf_filter applies the low-frequency noise filter, to the bulk
+    parameters too; bulk switches the bulk table; output is text, gzip (text
+    files compressed) or typed (text plus single-precision Parquet exports).
     """
     if output not in ("text", "gzip", "typed"):
         raise ValueError("output must be text, gzip or typed")
@@ -470,9 +476,12 @@ def process_cards(spark: SparkSession, root: str, out: str | None = None, decode
     counts = []
     fl.file_findings().write.parquet(f"{o}/findings")
     fl.validate_cards().write.parquet(f"{o}/validation")
-    log_kinds = tuple(k for k in ("SYS", "GPS") if k in kinds)
-    if decode:
-        series = [p for p, k in (("displacement", "FLT"), ("sst", "SST"), ("location", "LOC")) if k in kinds]
+    if isinstance(decode, bool):
+        decode = DECODED if decode else ()
+    decoded = [k for k in kinds if k in decode]
+    merged = [k for k in kinds if k not in decode]
+    series = [p for p, k in SERIES_KINDS.items() if k in decoded]
+    if series:
         P.write_by_version(P.series_frames(fl, series), f"{o}/series")
         stored = {p: with_group_types(spark.read.parquet(f"{o}/series/{p}")) for p in series}
         P.write_series_csv(fl, f"{o}/series_text", frames=stored, compression=gz)
@@ -481,21 +490,23 @@ def process_cards(spark: SparkSession, root: str, out: str | None = None, decode
                 _, cols = P.formats.SERIES_FORMATS[p]
                 P.typed_series(stored[p], cols).write.partitionBy("device_id", "version_group").parquet(f"{o}/typed/{p}")
         counts.append(P.count_by_version(spark, f"{o}/series", series))
-        if "SPC" in kinds:
-            spec = write_and_read(fl.spectra_product(lf_filter, SP.canonical_products(spectra_names)),
-                                  f"{o}/spectra", ["device_id", "version_group"])
-            P.write_spectra_csv(spec, f"{o}/spectra_text", compression=gz)
-            if output == "typed":
-                P.typed_spectra(spec).write.partitionBy("device_id", "version_group").parquet(f"{o}/typed/spectra")
-            counts.append(P.count_by_version(spark, o, ["spectra"]))
-            if bulk:
-                P.write_by_version({"bulk": fl.bulk}, o)
-                P.write_bulk_csv(with_group_types(spark.read.parquet(f"{o}/bulk")), f"{o}/bulk_text")
-                counts.append(P.count_by_version(spark, o, ["bulk"]))
-    else:
-        log_kinds = tuple(k for k in ("FLT", "LOC", "GPS", "SYS") if k in kinds)
-        P.spectral_sst_logs(fl).filter(F.col("kind").isin(*kinds)).write.parquet(f"{o}/spc_sst_logs")
-        P.write_merged_logs(spark.read.parquet(f"{o}/spc_sst_logs"), f"{o}/spc_sst_logs_text", stored=True)
+    if "SPC" in decoded:
+        spec = write_and_read(fl.spectra_product(lf_filter, SP.canonical_products(spectra_names)),
+                              f"{o}/spectra", ["device_id", "version_group"])
+        P.write_spectra_csv(spec, f"{o}/spectra_text", compression=gz)
+        if output == "typed":
+            P.typed_spectra(spec).write.partitionBy("device_id", "version_group").parquet(f"{o}/typed/spectra")
+        counts.append(P.count_by_version(spark, o, ["spectra"]))
+        if bulk:
+            spectra = SP.low_frequency_filter(fl.spectra) if lf_filter else fl.spectra
+            P.write_by_version({"bulk": B.bulk_parameters(spectra)}, o)
+            P.write_bulk_csv(with_group_types(spark.read.parquet(f"{o}/bulk")), f"{o}/bulk_text", compression=gz)
+            counts.append(P.count_by_version(spark, o, ["bulk"]))
+    if "SPC" in merged or "SST" in merged:
+        P.spectral_sst_logs(fl).filter(F.col("kind").isin(*merged)).write.parquet(f"{o}/spc_sst_logs")
+        P.write_merged_logs(spark.read.parquet(f"{o}/spc_sst_logs"), f"{o}/spc_sst_logs_text", compression=gz,
+                            stored=True, lines_per_part=LONG_LINES_PER_PART)
+    log_kinds = tuple(k for k in ("FLT", "LOC", "GPS", "SYS") if k in merged)
     if log_kinds:
         P.merged_logs_frame(fl, log_kinds).write.parquet(f"{o}/logs")
         P.write_merged_logs(spark.read.parquet(f"{o}/logs"), f"{o}/logs_text", compression=gz, stored=True)

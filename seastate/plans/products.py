@@ -17,7 +17,7 @@ from seastate.operators import logs
 from seastate.plans.fleet import Fleet
 from seastate.sinks import formats
 from seastate.session import with_group_types
-from seastate.sinks.text import read_ordered_text, write_ordered_text
+from seastate.sinks.text import LINES_PER_PART, LONG_LINES_PER_PART, read_ordered_text, write_ordered_text
 
 SERIES = ("displacement", "sst", "location", "gps")
 GROUP = ["device_id", "version_group"]
@@ -64,9 +64,9 @@ def bulk_text(bulk: DataFrame) -> DataFrame:
     return _with_headers(d, GROUP, formats.BULK_HEADER)
 
 
-def write_bulk_csv(bulk: DataFrame, out: str) -> DataFrame:
+def write_bulk_csv(bulk: DataFrame, out: str, compression=None) -> DataFrame:
     """One bulk text table per device and version group."""
-    write_ordered_text(bulk_text(bulk), out, GROUP)
+    write_ordered_text(bulk_text(bulk), out, GROUP, compression=compression)
     return read_ordered_text(bulk.sparkSession, out, GROUP, first_seq=-1)
 
 
@@ -87,7 +87,8 @@ def spectra_text(product: DataFrame, names: dict | None = None) -> DataFrame:
 def write_spectra_csv(product: DataFrame, out: str, names: dict | None = None, compression=None) -> DataFrame:
     """One wide table per product, device and version group, named by names."""
     groups = ["component", *GROUP, "file"]
-    write_ordered_text(spectra_text(product, names), out, groups, compression=compression)
+    write_ordered_text(spectra_text(product, names), out, groups, compression=compression,
+                       lines_per_part=LONG_LINES_PER_PART)
     return read_ordered_text(product.sparkSession, out, groups, first_seq=-1)
 
 
@@ -100,11 +101,13 @@ def merged_logs_frame(fleet: Fleet, kinds=("FLT", "LOC", "GPS", "SYS")) -> DataF
     return logs.concat_logs({k: fleet.distinct(k) for k in kinds}, files)
 
 
-def write_merged_logs(frame: DataFrame, out: str, compression=None, stored: bool = False) -> DataFrame:
+def write_merged_logs(frame: DataFrame, out: str, compression=None, stored: bool = False,
+                      lines_per_part: int = LINES_PER_PART) -> DataFrame:
     """One merged text file per kind, device and version group; stored says
     frame is already a stored table."""
     groups = ["kind", *GROUP]
-    write_ordered_text(frame.select(*groups, "seq", "line"), out, groups, compression=compression, stage=not stored)
+    write_ordered_text(frame.select(*groups, "seq", "line"), out, groups, compression=compression,
+                       stage=not stored, lines_per_part=lines_per_part)
     back = read_ordered_text(frame.sparkSession, out, groups)
     return back
 

@@ -1,10 +1,11 @@
 """Text layouts of the products.
 
-Numbers are printed with Spark's format_string, which rounds like Java's
-Formatter; on exact decimal ties it can differ from C printf in the last
-digit.  NULL prints as nan.
+Numbers print as C printf does, rounding the binary double itself: 0.125 with
+two decimals is 0.12.  Spark's format_string rounds such ties up, so Arrow
+batches go through Python's formatter instead.  NULL prints as nan.
 """
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,10 +30,24 @@ SPECTRA_HEADER = "# year,month,day,hour,min,sec,milisec,dof" + "".join("," + rep
 
 
 def fmt(fmt_spec: str, x, width: int = 0) -> Column:
-    """x printed with fmt_spec; NULL prints nan (format_string itself would
-    print a truncated 'null')."""
-    c = F.col(x) if isinstance(x, str) else x
-    return F.when(c.isNull(), F.lit("nan".rjust(width))).otherwise(F.format_string(fmt_spec, c))
+    """x printed with fmt_spec; NULL prints nan, padded to width."""
+    nan = "nan".rjust(width)
+
+    def printed(values: pd.Series) -> pd.Series:
+        return pd.Series([fmt_spec % v if v == v else nan for v in values.tolist()], dtype=object)
+
+    return F.pandas_udf(printed, "string")((F.col(x) if isinstance(x, str) else x).cast("double"))
+
+
+def fmt_all(fmt_spec: str, x: str, separator: str) -> Column:
+    """The numbers of array column x printed with fmt_spec and joined."""
+
+    def printed(arrays: pd.Series) -> pd.Series:
+        lines = [separator.join(["nan" if v != v else fmt_spec % v for v in a.tolist()]) for a in arrays]
+        return pd.Series(lines, dtype=object)
+
+    values = F.coalesce(F.col(x), F.array()).cast("array<double>")
+    return F.pandas_udf(printed, "string")(values)
 
 
 def calendar_text(epoch="epoch") -> list[Column]:
@@ -53,6 +68,5 @@ def bulk_line() -> Column:
 
 
 def spectra_line() -> Column:
-    values = F.array_join(F.transform("bin_values", lambda v: fmt("%.3e", v)), " , ")
-    return F.concat_ws(" , ", *calendar_text(), F.col("dof").cast("string"), values)
+    return F.concat_ws(" , ", *calendar_text(), F.col("dof").cast("string"), fmt_all("%.3e", "bin_values", " , "))
 

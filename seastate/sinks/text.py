@@ -2,25 +2,28 @@
 
 A text product (a merged log, a series table) is one logical file per
 group.  It is written as the part files of the group's directory: rows are
-range-partitioned by (group, seq), so each task writes a contiguous slice
-and part names follow slice order.  Concatenating a directory's part files
-in name order gives the whole file; no task ever holds a whole group.
+cut into parts of a fixed number of lines by their position in the group, and
+whole parts are range-partitioned, so part names follow their order.  A group
+of one part is one file.  Concatenating a directory's part files in name order
+gives the whole file; no task ever holds a large group.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seastate.session import with_group_types
 
-# Lines per part file: parts stay small enough to read back whole.
-LINES_PER_PART = 2_000_000
+# Lines per part file, so that a part can be read back as one value: short
+# lines take about 60 MB, lines with all bins of a spectrum up to 200 MB.
+LINES_PER_PART = 1_000_000
+LONG_LINES_PER_PART = 20_000
 
 
 def write_ordered_text(df: DataFrame, path: str, groups, seq: str = "seq", line: str = "line",
-                       compression: str | None = None, stage: bool = True) -> None:
-    """Writes df's lines to <path>/<group dirs>/part-* in seq order.
+                       compression: str | None = None, stage: bool = True,
+                       lines_per_part: int = LINES_PER_PART) -> None:
+    """Writes df's lines to <path>/<group dirs>/part-* in seq order.  seq
+    has no gaps and starts at 0, or at -1 with a header.
 
     Unless df is already a stored table (stage=False), the lines are first
     stored as Parquet under <path>/_lines (a hidden folder that text readers
@@ -33,11 +36,10 @@ def write_ordered_text(df: DataFrame, path: str, groups, seq: str = "seq", line:
         stored = df.sparkSession.read.parquet(staged)
     else:
         stored = df
-    spark = df.sparkSession
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(base, math.ceil(stored.count() / LINES_PER_PART))
-    out = stored.repartitionByRange(parts, *groups, seq).sortWithinPartitions(*groups, seq)
+    part = F.floor((F.col(seq) + 1) / lines_per_part)
+    out = stored.repartitionByRange(*groups, part).sortWithinPartitions(*groups, seq)
     w = out.select(*groups, F.col(line).alias("value")).write.mode("append").partitionBy(*groups)
+    w = w.option("maxRecordsPerFile", lines_per_part)
     if compression:
         w = w.option("compression", compression)
     w.text(path)
@@ -46,8 +48,7 @@ def write_ordered_text(df: DataFrame, path: str, groups, seq: str = "seq", line:
 def read_ordered_text(spark: SparkSession, path: str, groups, first_seq: int = 0) -> DataFrame:
     """Reads lines written by write_ordered_text back with their positions.
 
-    Each part file is read whole (about LINES_PER_PART lines or fewer), exploded into lines,
-    and offset by the line counts of earlier parts of the same group.
+    Each part file is read whole, exploded into lines and offset by the line counts of earlier parts of the same group.
     seq counts from first_seq, so a header written at -1 stays at -1.
     """
     raw = spark.read.text(path, wholetext=True).select(

@@ -1,5 +1,6 @@
 """Writers: ordered text round trips, text layouts and keyed merges."""
 
+import glob
 import tempfile
 
 from pyspark.sql import functions as F
@@ -54,6 +55,27 @@ def test_series_line_layout(spark):
     assert line == "2021,1,7,6,13,20,99,1.23000e-01,-5.00000e-02,nan"
 
 
+def test_numbers_round_as_printf_does(spark):
+    df = spark.createDataFrame([(1610000000.0, 8, [0.15625, None, 1.005, float("nan")], 0.125), (1610000000.0, 8, None, None)],
+                               "epoch double, dof int, bin_values array<double>, temp_c double")
+    spectra, none = [r[0] for r in df.select(formats.spectra_line()).collect()]
+    assert spectra.endswith(" , 8 , 1.562e-01 , nan , 1.005e+00 , nan") and none.endswith(" , 8 , ")
+    assert [r[0][-5:] for r in df.select(formats.series_line("sst")).collect()] == [" 0.12", "0,nan"]
+
+
+def test_parts_hold_whole_groups_or_fixed_numbers_of_lines(spark):
+    df = spark.range(-1, 250).select(F.lit(1).cast("long").alias("device_id"), F.lit(0).alias("version_group"), F.col("id").alias("seq"), F.col("id").cast("string").alias("line"))
+    small = df.where("seq < 40").withColumn("device_id", F.lit(2).cast("long"))
+    path = fresh()
+    write_ordered_text(df.unionByName(small).repartition(5), path, ["device_id", "version_group"], lines_per_part=100)
+    files = {d: sorted(glob.glob(f"{path}/device_id={d}/version_group=0/part-*")) for d in (1, 2)}
+    lines = {d: [open(f).read().split() for f in files[d]] for d in files}
+    assert [len(x) for x in lines[1]] == [100, 100, 51] and [len(x) for x in lines[2]] == [41]
+    assert sum(lines[1], []) == [str(k) for k in range(-1, 250)]
+    back = read_ordered_text(spark, path, ["device_id", "version_group"], first_seq=-1)
+    assert back.where("line <> cast(seq as string)").isEmpty() and back.count() == 292
+
+
 def test_merge_keyed_updates_inserts_deletes(spark):
     path = fresh()
     schema = "k long, v double"
