@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from seastate.session import with_group_types
 
-# Lines per part file, so that a part can be read back as one value: short
-# lines take about 60 MB, lines with all bins of a spectrum up to 200 MB.
-LINES_PER_PART = 1_000_000
+# Lines per part file, so that many tasks share a large group and a part can be
+# read back as one value, of 200 MB at most with all bins of a spectrum a line.
+LINES_PER_PART = 250_000
 LONG_LINES_PER_PART = 20_000
 
 
