@@ -1,9 +1,10 @@
 """Candidate pairs from posting lists of any length, without all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHORT_LIST = 12
+SECOND_LIST = 100
 
 
 def candidate_pairs(posts: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
@@ -30,22 +31,40 @@ def pair_values(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     return pairs.join(one, "a").join(two, "b")
 
 
-def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """pairs with the common and union sizes of their full sets of shingles."""
+def similarities(pairs: DataFrame, sets: DataFrame, *more) -> DataFrame:
+    """pairs with the common and union sizes of their full sets of shingles,
+    and with more columns of x and y, the sets of a and b."""
     common = F.size(F.array_intersect("x", "y"))
-    sized = pair_values(pairs, sets, "shingles").select(*pairs.columns, common.alias("common"), (F.size("x") + F.size("y")).alias("sizes"))
-    return sized.select(*pairs.columns, "common", (F.col("sizes") - F.col("common")).alias("union"))
+    sized = pair_values(pairs, sets, "shingles").select(*pairs.columns, common.alias("common"), (F.size("x") + F.size("y")).alias("sizes"), *more)
+    return sized.withColumn("union", F.col("sizes") - F.col("common")).drop("sizes")
 
 
-def similar_links(pairs: DataFrame, sets: DataFrame, similarity: float, store) -> DataFrame:
-    """(a, b) of all pairs of at least that similarity.
+def second_looks(checked: DataFrame, linked: Column, short_list: int = SECOND_LIST) -> DataFrame:
+    """(a, b): texts that failed against a long list's most central text, with
+    others of that list that differ from it in the same shingles.
 
-    A text that fails against the most central one of a long list also meets
-    that one's nearest neighbour, which may be the original that both stem from.
-    store(df, name) writes a table and reads it again.
+    Where two texts are alike and one of them is not like the central text, they
+    differ from it in the same places.  Where up to short_list texts differ in a
+    shingle, all meet the failed ones; of more, the one closest to the central
+    text does.
     """
+    closeness = F.col("common") / F.col("union")
+    differing = checked.where("long").select("a", closeness.alias("near"), (~linked).alias("failed"), F.explode("apart").alias("place"), F.col("b").alias("centre"))
+    key = ["centre", "place"]
+    lists = differing.groupBy(*key).agg(F.count("*").alias("n"), F.max(F.struct("near", "a"))["a"].alias("closest"), F.max("failed").alias("any"))
+    lists = lists.where("n > 1 and any").drop("any")
+    failed = differing.where("failed").select("a", *key).join(lists, key)
+    few = differing.join(lists.where(f"n <= {short_list}").select(*key), key).select(F.col("a").alias("b"), *key)
+    met = failed.where(f"n <= {short_list}").select("a", *key).join(few, key).select("a", "b")
+    through = failed.where(f"n > {short_list}").select("a", F.col("closest").alias("b"))
+    return met.unionByName(through).where("a <> b").distinct()
+
+
+def similar_links(pairs: DataFrame, sets: DataFrame, similarity: float, store) -> DataFrame:
+    """(a, b) of pairs of at least that similarity, with second looks at long
+    lists.  store(df, name) writes a table and reads it again."""
     linked = F.col("common") >= similarity * F.col("union")
-    checked = store(similarities(pairs, sets), "checked")
-    near = checked.where(linked & F.col("long")).groupBy("b").agg(F.max(F.struct(F.col("common") / F.col("union"), "a"))["a"].alias("next"))
-    again = checked.where(~linked & F.col("long")).join(near, "b").select("a", F.col("next").alias("b")).where("a <> b").distinct()
-    return checked.where(linked).select("a", "b").unionByName(similarities(again, sets).where(linked).select("a", "b"))
+    apart = F.when(F.col("long"), F.concat(F.array_except("y", "x"), F.array_except("x", "y"))).alias("apart")
+    checked = store(similarities(pairs, sets, apart), "checked")
+    again = similarities(store(second_looks(checked, linked), "again"), sets)
+    return checked.where(linked).select("a", "b").unionByName(again.where(linked).select("a", "b"))

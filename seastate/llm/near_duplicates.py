@@ -7,10 +7,9 @@
    MATCHES coordinates share one of the SIGNATURE - MATCHES + 1 rarest of
    either, so frequent values behind that prefix are skipped.
 3. In a short posting list all texts meet.  In a long one each meets the
-   list's most central text, and where that fails, that text's own nearest
-   neighbour: near copies differ from a common original in places of their
-   own, and places that two of them share have shorter lists.  A text whose
-   only links in a long list are to other members can still be missed.
+   list's most central text.  Texts that fail there meet others that differ from it
+   in the same shingles, as texts that are alike do.  Only where more than
+   SECOND_LIST texts share each such difference can a link be missed.
 4. Pairs that agree in MATCHES coordinates are confirmed on the full sets.
    Connected components of the confirmed links are the groups.
 """

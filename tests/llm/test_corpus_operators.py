@@ -155,7 +155,27 @@ def groups_of(sets, similarity):
     return [top(k) for k in range(len(sets))]
 
 
+def near_copies(n):
+    """Copies of one short text with a few words replaced or left out."""
+    r, words, out = random.Random(4), prose(20, 45).split(" "), []
+    for k in range(n):
+        own = list(words)
+        for _ in range(r.randint(0, 2)):
+            at = r.randrange(len(own))
+            own[at : at + 1] = [f"other{r.randrange(10**6)}"] if r.random() < 0.5 else []
+        out.append((k, " ".join(own)))
+    return out
+
+
 def test_near_duplicates_equal_all_pairs(docs):
+    assert_groups(docs)
+
+
+def test_links_within_a_large_family_of_near_copies(spark):
+    assert_groups(spark.createDataFrame(near_copies(250), "doc_id long, text string"))
+
+
+def assert_groups(docs):
     rows = plain(docs)
     sets = []
     for _, t in rows:
