@@ -87,3 +87,13 @@ def test_merge_keyed_updates_inserts_deletes(spark):
     _, again = merge_keyed(spark, path, current, ["k"])
     assert again["updated"] == again["inserted"] == again["deleted"] == 0
     assert sorted(tuple(r) for r in read_version(spark, path).collect()) == [(1, 1.0), (2, 20.0), (4, 4.0)]
+
+
+def test_version_whose_write_stopped_does_not_count(spark):
+    path = fresh()
+    write_version(spark.createDataFrame([(1, 1.0)], "k int, v double"), path)
+    unmarked = spark.createDataFrame([(1, 9.0)], "k int, v double").write
+    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/version=1")
+    assert [tuple(r) for r in read_version(spark, path).collect()] == [(1, 1.0)]
+    assert write_version(spark.createDataFrame([(1, 2.0)], "k int, v double"), path) == 2
+    assert [tuple(r) for r in read_version(spark, path).collect()] == [(1, 2.0)]
