@@ -2,15 +2,10 @@
 
 1. A document is its set of 5-word shingles.  Documents with equal sets are
    one text from here on, however many copies there are.
-2. Each text is posted under every (coordinate, value) of its signature.
-   Values of one text alone cannot meet anything.  Two texts that agree in
-   MATCHES coordinates share one of the SIGNATURE - MATCHES + 1 rarest of
-   either, so frequent values behind that prefix are skipped.
-3. In a short posting list all texts meet.  In a long one each meets the
-   list's most central text.  Texts that fail there meet others that differ from it
-   in the same shingles, as texts that are alike do.  Only where more than
-   SECOND_LIST texts share each such difference can a link be missed.
-4. Pairs that agree in MATCHES coordinates are confirmed on the full sets.
+2. Texts that agree in all ROWS coordinates of one of BANDS keys of their
+   signatures are candidates; of long lists of such texts only as many pairs
+   are compared as it takes to know their groups.
+3. Pairs that agree in MATCHES coordinates are confirmed on the full sets.
    Connected components of the confirmed links are the groups.
 """
 
@@ -19,16 +14,16 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastate.llm.candidates import candidate_pairs, pair_values, similar_links
-from seastate.llm.components import connected_components
+from seastate.llm.similar_groups import similar_groups
 from seastate.session import work_dir, write_and_read
 
 WORDS = 5
 SIMILARITY = 0.75
 SIGNATURE = 64
+BANDS, ROWS = 64, 4  # miss a pair at the similarity limit about once in 10^6 times
 MATCHES = 28  # a pair at the similarity limit agrees in fewer once in 10^8 times
 
 _RANDOM = np.random.default_rng(7)
@@ -104,29 +99,6 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(wanted, "id").select("set_id", "text").mapInArrow(read, "set_id binary, shingles array<long>")
 
 
-def prefix_postings(texts: DataFrame) -> DataFrame:
-    """key, set_id and centrality of the postings that can lead to a match."""
-    posts = texts.select("set_id", F.posexplode("signature").alias("k", "v"))
-    posts = posts.select("set_id", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("v")).alias("key"))
-    shared = posts.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
-    own = Window.partitionBy("set_id")
-    posts = posts.join(shared, "key").select(
-        "key",
-        "set_id",
-        F.row_number().over(own.orderBy("texts", "key")).alias("place"),
-        F.count("*").over(own).alias("n_shared"),
-        F.sum("texts").over(own).alias("centrality"),
-    )
-    # Values of this text alone come first in its order.
-    return posts.where(f"place + {SIGNATURE} - n_shared <= {SIGNATURE - MATCHES + 1}").select("key", "set_id", "centrality")
-
-
-def agreeing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose signatures agree in MATCHES coordinates or more."""
-    same = F.aggregate(F.zip_with("x", "y", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, s: n + s)
-    return pair_values(pairs, texts, "signature").where(same >= MATCHES).drop("x", "y")
-
-
 def document_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of docs: id_col, copy, n_shingles, component_id (smallest id
     that links of at least `similarity` lead to, its own included) and kept
@@ -140,13 +112,12 @@ def document_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     store = lambda df, name: write_and_read(df, work_dir(spark, name))
     rows = store(sketches(docs, id_col, text_col), "sketches")
     texts = store(rows.where("set_id is not null").dropDuplicates(["set_id"]), "texts")
-    pairs = store(agreeing(candidate_pairs(store(prefix_postings(texts), "postings")), texts), "pairs")
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    wanted = rows.select("id", "set_id").join(wanted, "set_id").groupBy("set_id").agg(F.min("id").alias("id"))
     given = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    sets = store(full_sets(given, wanted), "sets")
-    links = similar_links(pairs, sets, similarity, store)
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
+
+    def sets_of(wanted):
+        return full_sets(given, rows.select("id", "set_id").join(wanted, "set_id").groupBy("set_id").agg(F.min("id").alias("id")))
+
+    roots = similar_groups(texts, sets_of, similarity, SIGNATURE, BANDS, ROWS, MATCHES, store).withColumnRenamed("node", "set_id")
     ids = rows.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("least"))
     groups = ids.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = groups.groupBy("root").agg(F.min("least").alias("component_id"))

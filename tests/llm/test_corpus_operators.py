@@ -175,6 +175,12 @@ def test_links_within_a_large_family_of_near_copies(spark):
     assert_groups(spark.createDataFrame(near_copies(250), "doc_id long, text string"))
 
 
+def test_links_between_documents_made_of_shared_clauses(spark):
+    r, clauses = random.Random(6), [[prose(100 + 3 * at + k, 60, 10**6) for k in range(3)] for at in range(8)]
+    texts = [" ".join(r.choice(c) for c in clauses) for _ in range(400)]
+    assert_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 def assert_groups(docs):
     rows = plain(docs)
     sets = []
