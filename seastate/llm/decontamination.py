@@ -224,24 +224,36 @@ def remove_benchmark_text(docs: DataFrame, items: DataFrame, span: int = SPAN_WO
 
     Documents whose hit words exceed most_coverage of all their words are
     left out; all others keep every column, and documents without a hit keep
-    their text as it is, null included.
+    their text as it is, null included.  The spans of all items are gathered on
+    the unchanged text first, so the result does not depend on their order.
     """
 
     def step(df, automaton):
-        def clean(batches):
+        def track(batches):
             for b in batches:
-                texts, kept = [], []
-                for text in b.column(text_col).to_pylist():
-                    words = words_of(text or "")
-                    spans, _ = automaton.hits(words)
-                    kept.append(sum(y - x for x, y in spans) <= most_coverage * len(words))
-                    texts.append(without_spans(text, spans) if spans and kept[-1] else text)
-                k = b.schema.get_field_index(text_col)
-                yield b.set_column(k, b.schema.field(k), pa.array(texts, b.schema.field(k).type)).filter(pa.array(kept, pa.bool_()))
-
-        return df.mapInArrow(clean, df.schema)
-
-    return _each_block(docs, items, span, step, item_id_col, item_text_col)
+                k = b.schema.get_field_index("_spans")
+                spans = []
+                for text, old in zip(b.column(text_col).to_pylist(), b.column(k).to_pylist()):
+                    new, _ = automaton.hits(words_of(text or ""))
+                    spans.append(_merged([*([s["first"], s["end"]] for s in old), *new]))
+                yield b.set_column(k, b.schema.field(k), pa.array([[{"first": x, "end": y} for x, y in s] for s in spans], b.schema.field(k).type))
+
+        return df.mapInArrow(track, df.schema)
+
+    def clean(batches):
+        for b in batches:
+            texts, kept = [], []
+            for text, found in zip(b.column(text_col).to_pylist(), b.column("_spans").to_pylist()):
+                spans = [[s["first"], s["end"]] for s in found]
+                kept.append(not spans or sum(y - x for x, y in spans) <= most_coverage * len(words_of(text)))
+                texts.append(without_spans(text, spans) if spans and kept[-1] else text)
+            k = b.schema.get_field_index(text_col)
+            cut = b.set_column(k, b.schema.field(k), pa.array(texts, b.schema.field(k).type))
+            yield cut.filter(pa.array(kept, pa.bool_())).select(columns)
+
+    columns, schema = docs.columns, docs.schema
+    given = docs.withColumn("_spans", F.array().cast("array<struct<first: int, end: int>>"))
+    return _each_block(given, items, span, step, item_id_col, item_text_col).mapInArrow(clean, schema)
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

@@ -139,6 +139,20 @@ def test_benchmark_windows_equal_a_plain_search(spark, docs, texts):
     assert decontamination.find_overlaps(docs, bench.limit(0)).where("size(spans) > 0").isEmpty()
 
 
+def test_benchmark_text_goes_alike_in_one_block_or_many(spark, monkeypatch):
+    w = prose(60, 100, 10**6).split(" ")
+    texts = [" ".join(w), " ".join(w[:25]) + " " + prose(61, 60, 10**6)]
+    items = [("1", " ".join(w[:40])), ("2", " ".join(w[50:80])), ("3", " ".join(w[5:18])), ("4", " ".join(w[12:25]))]
+    docs, clean = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), {}
+    for size in (100_000, 10):
+        monkeypatch.setattr(decontamination, "BLOCK_WORDS", size)
+        for part in (items[:2], items[2:]):
+            bench = spark.createDataFrame(part, "item_id string, text string")
+            clean[size, part[0][0]] = {r.doc_id: r.text for r in decontamination.remove_benchmark_text(docs, bench).collect()}
+    assert clean[10, "1"] == clean[100_000, "1"] and 0 not in clean[10, "1"]
+    assert clean[10, "3"] == clean[100_000, "3"] and w[20] not in clean[10, "3"][1]
+
+
 def groups_of(sets, similarity):
     root = list(range(len(sets)))
 
