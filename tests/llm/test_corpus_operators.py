@@ -271,6 +271,14 @@ def test_exact_personal_data_equals_plain_patterns(spark):
         assert [(s.start, [*personal_data.EXACT].index(s.kind), s.end) for s in r.base] == found
 
 
+def test_addresses_with_a_written_out_at_are_found(spark):
+    # Names and hosts are made up for the test.
+    forms = ["name{}(at)host.org", "name{}[at]host.org", "name{} (at) host.org"]
+    rows = [(k, f"write to {forms[k % 3].format(k)} soon") for k in range(90)] + [(k, f"about {k * 7919 + 1000000} boxes") for k in range(90, 240)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.spans} == {*range(90)}
+
+
 def test_passages_are_found_where_they_are(spark):
     common, fuzzy = prose(7, 60, 10**6), prose(8, 150, 10**6)
     rows = [(1, f"{prose(10, 100)} {common} {prose(11, 50)}"), (2, f"{prose(12, 10)} {common}"), (3, prose(13, 300)), (4, f"{prose(14, 20)} {fuzzy}"), (5, edited(fuzzy, 40)), (6, None)]
