@@ -1,11 +1,11 @@
 """Near-duplicate lines across a corpus, of which one stays.
 
-Lines are compared by character shingles: the SHINGLE characters from the
-start of every word (and from every STRIDE characters inside long ones).
+Lines are compared by character shingles: the SHINGLE characters from every
+place, so that one changed letter alters few of them.
 
-1. Every line gives BANDS x ROWS MinHash values.  Equal lines fall together in
+1. Every line gives SIGNATURE MinHash values.  Equal lines fall together in
    the same aggregation, combined before the shuffle.
-2. Lines that agree in all ROWS values of a band are candidates.
+2. Lines that agree in all ROWS values of one of BANDS keys are candidates.
 3. Their full shingle sets are compared exactly.
 4. Connected components of the confirmed links and equal lines keep their
    first line, by document and line number; all others go.
@@ -16,19 +16,19 @@ import random
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastate.llm.candidates import candidate_pairs, similar_links
-from seastate.llm.components import connected_components
+from seastate.llm.similar_groups import similar_groups
 from seastate.session import work_dir, write_and_read
 
-SHINGLE = 16
-STRIDE = 12
+SHINGLE = 5
 SIMILARITY = 0.75
-BANDS, ROWS = 10, 2  # finds a pair at the similarity limit with probability 0.9997
+SIGNATURE = 48
+BANDS, ROWS = 96, 5  # find a pair at the similarity limit with probability 0.9999
+MATCHES = 21  # a pair at the similarity limit agrees in fewer once in 10^5 times
 MIN_CHARS = 16  # shorter lines repeat by chance and stay
 BROADCAST_LINES = 2_000_000  # at 8 bytes each; more line keys are joined by a shuffle
 
 # Evenly spread, so that values of one line come from different shingles.
-_MASKS = [int((k + random.Random(k).random()) * (1 << 32) / (BANDS * ROWS)) - (1 << 31) for k in range(BANDS * ROWS)]
+_MASKS = [int((k + random.Random(k).random()) * (1 << 32) / SIGNATURE) - (1 << 31) for k in range(SIGNATURE)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -37,23 +37,32 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.length("line") >= MIN_CHARS).withColumn("set_id", F.xxhash64("line"))
 
 
-def shingles(line: Column) -> Column:
-    """The character shingles of a line, in order."""
-    return F.regexp_extract_all(line, F.lit(rf"(?=(\S.{{0,{SHINGLE - 1}}}))\S{{1,{STRIDE}}}\s*"), F.lit(1))
+def _units(line: Column) -> Column:
+    """A line at two bytes per character, which finds any place at once."""
+    return F.encode(line, "UTF-16BE")
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """set_id and MinHash values of every different line."""
-    hashed = lines.select("set_id", F.explode(shingles(F.col("line"))).alias("s")).select("set_id", F.hash("s").alias("h"))
-    return hashed.groupBy("set_id").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(_MASKS)))
+def _places(units: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.length(units) / 2 - SHINGLE, F.lit(0)).cast("int"))
+
+
+def _shingle(units: Column, place: Column) -> Column:
+    """Hash of the SHINGLE characters from a place on."""
+    return F.hash(F.substring(units, place * 2 + 1, F.lit(2 * SHINGLE)))
+
+
+def shingles(line: Column) -> Column:
+    """The different shingles of a line, as hashes."""
+    once = F.transform(F.array(_units(line)), lambda units: F.transform(_places(units), lambda k: _shingle(units, k)))
+    return F.array_distinct(F.element_at(once, 1))
 
 
-def _shared_bands(signed: DataFrame) -> DataFrame:
-    """key, set_id and centrality of the bands that several lines agree in."""
-    bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
-    posts = signed.select("set_id", F.explode(F.array(*bands)).alias("key"))
-    shared = posts.groupBy("key").agg(F.count("*").alias("centrality")).where("centrality > 1")
-    return posts.join(shared, "key")
+def _signatures(lines: DataFrame) -> DataFrame:
+    """set_id and signature (MinHash values) of every different line."""
+    placed = lines.select("set_id", _units(F.col("line")).alias("units")).select("set_id", "units", F.explode(_places(F.col("units"))).alias("k"))
+    hashed = placed.select("set_id", _shingle(F.col("units"), F.col("k")).alias("h"))
+    least = hashed.groupBy("set_id").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(_MASKS)))
+    return least.select("set_id", F.array(*(f"m{k}" for k in range(SIGNATURE))).alias("signature"))
 
 
 def duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -69,15 +78,15 @@ def duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     given = docs.select(docs[id_col].alias("id"), text_hash(docs[text_col]).alias("copy"), docs[text_col].alias("text"))
     lines = _lines(given)
     places = store(lines.select("id", "copy", "line_no", "set_id"), "lines")
-    bands = store(_shared_bands(store(_signatures(lines), "signatures")), "bands")
-    pairs = store(candidate_pairs(bands), "pairs")
-    wanted = store(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "wanted")
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    sets = lines.join(wanted, "set_id", "left_semi").select("set_id", "line")
-    hashed = F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)))
-    sets = store(sets.dropDuplicates(["set_id"]).select("set_id", hashed.alias("shingles")), "sets")
-    roots = connected_components(similar_links(pairs, sets, similarity, store)).withColumnRenamed("node", "set_id")
+    signed = store(_signatures(lines), "signatures")
+
+    def sets_of(wanted):
+        if wanted.count() <= BROADCAST_LINES:
+            wanted = F.broadcast(wanted)
+        found = lines.join(wanted, "set_id", "left_semi").select("set_id", "line").dropDuplicates(["set_id"])
+        return found.select("set_id", shingles(F.col("line")).alias("shingles"))
+
+    roots = similar_groups(signed, sets_of, similarity, SIGNATURE, BANDS, ROWS, MATCHES, store).withColumnRenamed("node", "set_id")
     grouped = places.join(roots, "set_id", "left").withColumn("group", F.coalesce("root", "set_id"))
     place = F.struct("id", "copy", "line_no")
     first = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")

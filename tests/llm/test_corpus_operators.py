@@ -217,6 +217,13 @@ def test_lines_keep_one_of_each_group(spark):
     assert left == {1: rows[0][1], 2: "short", 3: None, 4: "", 6: rows[5][1]}
 
 
+def test_lines_with_one_changed_letter_are_repeats(spark):
+    lines = [prose(40 + n, n, 10**4) for n in range(8, 21)]
+    changed = [f"{t[: len(t) // 2]}#{t[len(t) // 2 + 1 :]}" for t in lines]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(changed))], "doc_id long, text string")
+    assert {r.id: r.removed for r in line_dedup.duplicate_lines(docs).collect()} == {2: [*range(len(lines))]}
+
+
 def test_components_of_random_graphs(spark):
     r = random.Random(2)
     edges = [(r.randrange(80), r.randrange(80)) for _ in range(60)] + [(k, k + 1) for k in range(100, 130)]
