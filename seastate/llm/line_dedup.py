@@ -24,7 +24,7 @@ SIMILARITY = 0.75
 SIGNATURE = 48
 BANDS, ROWS = 96, 5  # find a pair at the similarity limit with probability 0.9999
 MATCHES = 21  # a pair at the similarity limit agrees in fewer once in 10^5 times
-MIN_CHARS = 16  # shorter lines repeat by chance and stay
+MIN_CHARS = 16  # shorter lines are repeats only where they are equal
 BROADCAST_LINES = 2_000_000  # at 8 bytes each; more line keys are joined by a shuffle
 
 # Evenly spread, so that values of one line come from different shingles.
@@ -32,9 +32,9 @@ _MASKS = [int((k + random.Random(k).random()) * (1 << 32) / SIGNATURE) - (1 << 3
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """id, copy, line_no (from 0), line and set_id (its hash) of all long lines."""
+    """id, copy, line_no (from 0), line and set_id (its hash) of all lines but blank ones."""
     lines = docs.select("id", "copy", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    return lines.where(F.length("line") >= MIN_CHARS).withColumn("set_id", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("set_id", F.xxhash64("line"))
 
 
 def _units(line: Column) -> Column:
@@ -69,7 +69,7 @@ def duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     """Per document with lines to remove: id, copy (hash of its text) and
     removed, the numbers of those lines from 0 in order.
 
-    Lines under MIN_CHARS characters stay.  Lines with one 64-bit hash count as
+    Blank lines stay, and of lines under MIN_CHARS characters only equal ones are repeats.  Lines with one 64-bit hash count as
     equal: among 10^10 different lines about three pairs do so by chance.  A null or empty text has no lines.
     Rows with the same id and text are one document, delivered again.
     """
@@ -78,7 +78,7 @@ def duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     given = docs.select(docs[id_col].alias("id"), text_hash(docs[text_col]).alias("copy"), docs[text_col].alias("text"))
     lines = _lines(given)
     places = store(lines.select("id", "copy", "line_no", "set_id"), "lines")
-    signed = store(_signatures(lines), "signatures")
+    signed = store(_signatures(lines.where(F.length("line") >= MIN_CHARS)), "signatures")
 
     def sets_of(wanted):
         if wanted.count() <= BROADCAST_LINES:

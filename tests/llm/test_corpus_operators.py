@@ -210,11 +210,11 @@ def assert_groups(docs):
 
 def test_lines_keep_one_of_each_group(spark):
     base = "the quick brown fox jumps over the lazy dog near the old river bank today"
-    rows = [(1, f"{base}\nshort\nwords of the first document only"), (2, f"short\n{base}!\n{base}"), (3, None), (4, ""), (5, base), (6, "something else entirely here")]
+    rows = [(1, f"{base}\nshort\nwords of the first document only"), (2, f"short\n{base}!\n{base}\n\nkept"), (3, None), (4, ""), (5, base), (6, "something else entirely here")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {r.id: r.removed for r in line_dedup.duplicate_lines(docs).collect()} == {2: [1, 2], 5: [0]}
+    assert {r.id: r.removed for r in line_dedup.duplicate_lines(docs).collect()} == {2: [0, 1, 2], 5: [0]}
     left = {r.doc_id: r.text for r in line_dedup.remove_duplicate_lines(docs).collect()}
-    assert left == {1: rows[0][1], 2: "short", 3: None, 4: "", 6: rows[5][1]}
+    assert left == {1: rows[0][1], 2: "\nkept", 3: None, 4: "", 6: rows[5][1]}
 
 
 def test_lines_with_one_changed_letter_are_repeats(spark):
