@@ -23,7 +23,7 @@ from seastate.session import work_dir, write_and_read
 WORDS = 5
 SIMILARITY = 0.75
 SIGNATURE = 64
-BANDS, ROWS = 64, 4  # miss a pair at the similarity limit about once in 10^6 times
+BANDS, ROWS = 64, 4  # miss a pair at the similarity limit about once in 10^5 times
 MATCHES = 28  # a pair at the similarity limit agrees in fewer once in 10^8 times
 
 _RANDOM = np.random.default_rng(7)
