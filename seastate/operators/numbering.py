@@ -26,9 +26,19 @@ def numbered(df: DataFrame, groups: list[str], order: list[str], name: str = "po
     cut = cut.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_place", F.monotonically_increasing_id())
     rows = write_and_read(cut.select(*dict.fromkeys([*keep, *groups]), "_place"), work_dir(df.sparkSession, "numbered"))
     rows = rows.withColumn("_part", F.shiftright("_place", _PART_BITS))
-    runs = rows.groupBy(*groups, "_part").agg(F.min("_place").alias("first"), F.count("*").alias("n"))
-    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return continued(rows, groups, "_part", "_place", name).select(*keep, name)
+
+
+def continued(rows: DataFrame, groups: list[str], part: str, place: str, name: str) -> DataFrame:
+    """rows (a stored table) with the long column `name` counting each group's
+    rows from 0 through all its parts, in the order of part.
+
+    Within a part of a group, place rises by one from row to row.  Only one row
+    per part of a group is shuffled to sum up what lies before it.
+    """
+    runs = rows.groupBy(*groups, part).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy(*groups).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    runs = runs.select(*(F.col(g).alias(f"_of_{g}") for g in groups), F.col("_part").alias("_in"), (F.col("before") - F.col("first")).alias("_shift"))
-    same = reduce(lambda a, g: a & F.col(g).eqNullSafe(F.col(f"_of_{g}")), groups, F.col("_part") == F.col("_in"))
-    return rows.join(runs, same).select(*keep, (F.col("_place") + F.col("_shift")).alias(name))
+    runs = runs.select(*(F.col(g).alias(f"_of_{g}") for g in groups), F.col(part).alias("_in"), (F.col("before") - F.col("first")).alias("_shift"))
+    same = reduce(lambda a, g: a & F.col(g).eqNullSafe(F.col(f"_of_{g}")), groups, F.col(part) == F.col("_in"))
+    return rows.join(runs, same).select(*rows.columns, (F.col(place) + F.col("_shift")).alias(name))

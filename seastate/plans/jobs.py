@@ -17,6 +17,7 @@ from seastate.operators import clock as C
 from seastate.plans import products as P
 from seastate.plans import reports as R
 from seastate.plans.fleet import Fleet
+from seastate.plans.resumable import DECODED, process_by_kind
 from seastate.session import with_group_types, work_dir, write_and_read
 from seastate.sinks.text import LONG_LINES_PER_PART
 from seastate.sources.cards import LINE_TABLES
@@ -334,7 +335,7 @@ def displacement_product(spark: SparkSession, root: str, out: str | None = None)
     group, with damaged and unassigned files written as findings."""
     fl = Fleet(spark, root)
     o = _out(spark, out, "displacement_product")
-    fl.file_findings(sst_clock=False).write.parquet(f"{o}/findings")
+    fl.file_findings(sst_clock=False, kinds=("FLT", "SYS")).write.parquet(f"{o}/findings")
     df = _product_job("displacement_product", lambda f: f.displacement_product(), ["displacement"])(
         spark, root, o, fleet=fl)
     return df.select(*LINE_KEY, "version_group", "epoch", "ts", "x_m", "y_m", "z_m")
@@ -440,18 +441,24 @@ def reprocess_device(spark: SparkSession, root: str, device_id: int = 1000000000
     """Rebuilds the written products of one buoy and leaves the others as
     they are.  Writes the fleet's products per device and version group
     (unless out already holds them), then recomputes the chosen buoy alone
-    from filtered scans and overwrites only its partitions."""
+    from filtered scans and replaces only its folders, version groups that it
+    no longer has included."""
     o = out
     if o is None:
         o = work_dir(spark, "reprocess_device")
         P.write_by_version(P.version_products(Fleet(spark, root)), o)
     one = Fleet(spark, root, devices=[device_id])
-    P.write_by_version(P.version_products(one), o, mode="overwrite")
+    P.replace_device(P.version_products(one), o, device_id)
     return P.count_by_version(spark, o, device_id=device_id)
 
 
 SERIES_KINDS = {"displacement": "FLT", "sst": "SST", "location": "LOC", "gps": "GPS"}
-DECODED = ("FLT", "SPC", "LOC", "SST")  # GPS fixes are debug output
+
+
+def _log_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of each stored merged log."""
+    n = with_group_types(spark.read.parquet(path)).groupBy("kind", "device_id", "version_group").agg(F.count(F.lit(1)).alias("n_rows"))
+    return n.select(F.concat(F.lit("log_"), F.col("kind")).alias("product"), "device_id", "version_group", "n_rows")
 
 
 def process_cards(spark: SparkSession, root: str, out: str | None = None, decode=True,
@@ -506,14 +513,12 @@ def process_cards(spark: SparkSession, root: str, out: str | None = None, decode
         P.spectral_sst_logs(fl).filter(F.col("kind").isin(*merged)).write.parquet(f"{o}/spc_sst_logs")
         P.write_merged_logs(spark.read.parquet(f"{o}/spc_sst_logs"), f"{o}/spc_sst_logs_text", compression=gz,
                             stored=True, lines_per_part=LONG_LINES_PER_PART)
+        counts.append(_log_counts(spark, f"{o}/spc_sst_logs"))
     log_kinds = tuple(k for k in ("FLT", "LOC", "GPS", "SYS") if k in merged)
     if log_kinds:
         P.merged_logs_frame(fl, log_kinds).write.parquet(f"{o}/logs")
         P.write_merged_logs(spark.read.parquet(f"{o}/logs"), f"{o}/logs_text", compression=gz, stored=True)
-        lg = with_group_types(spark.read.parquet(f"{o}/logs")).groupBy("kind", "device_id", "version_group").agg(
-            F.count(F.lit(1)).alias("n_rows"))
-        counts.append(lg.select(F.concat(F.lit("log_"), F.col("kind")).alias("product"), "device_id",
-                                "version_group", "n_rows"))
+        counts.append(_log_counts(spark, f"{o}/logs"))
     if not counts:
         return spark.createDataFrame([], "product string, device_id bigint, version_group int, n_rows bigint")
     out_df = counts[0]
@@ -522,6 +527,16 @@ def process_cards(spark: SparkSession, root: str, out: str | None = None, decode
     return out_df
 
 
+def process_cards_by_kind(spark: SparkSession, root: str, out: str | None = None,
+                          kinds=("FLT", "SPC", "SYS", "LOC", "GPS", "SST"), decode=("GPS", "SPC")) -> DataFrame:
+    """Cards turned into products with a choice per log kind: left out, merged
+    or decoded.  Run again on the same out, it goes on where it was stopped.
+    By default spectra and GPS fixes are decoded and all else is merged, as
+    needed to look into a buoy's raw behaviour."""
+    o = _out(spark, out, "process_cards_by_kind")
+    return process_by_kind(spark, root, o, kinds, decode).drop("run")
+
+
 # ---- reports ---------------------------------------------------------------
 
 

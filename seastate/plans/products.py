@@ -16,7 +16,7 @@ from seastate.functions.time import calendar_columns
 from seastate.operators import logs
 from seastate.plans.fleet import Fleet
 from seastate.sinks import formats
-from seastate.session import with_group_types
+from seastate.session import with_group_types, work_dir, write_and_read
 from seastate.sinks.text import LINES_PER_PART, LONG_LINES_PER_PART, read_ordered_text, write_ordered_text
 
 SERIES = ("displacement", "sst", "location", "gps")
@@ -190,11 +190,24 @@ def version_products(fleet: Fleet) -> dict:
     }
 
 
-def write_by_version(frames: dict, out: str, mode: str = "errorifexists") -> None:
+def write_by_version(frames: dict, out: str) -> None:
     """Each product partitioned by device_id and version_group."""
     for product, df in frames.items():
-        (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*GROUP).parquet(f"{out}/{product}"))
+        df.write.partitionBy(*GROUP).parquet(f"{out}/{product}")
+
+
+def replace_device(frames: dict, out: str, device_id: int) -> None:
+    """Makes the products of one device under out hold exactly the rows of
+    frames, which have no other device's.
+
+    The device's folder is written anew as a whole, so a version group that its
+    products no longer have is gone too.  The rows are stored elsewhere first:
+    the old ones stay until all new ones are known.
+    """
+    for product, df in frames.items():
+        new = write_and_read(df.drop("device_id"), work_dir(df.sparkSession, f"new-{product}"))
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("version_group").parquet(f"{out}/{product}/device_id={device_id}"))
 
 
 def count_by_version(spark, out: str, products=BY_VERSION, device_id=None) -> DataFrame:
