@@ -6,11 +6,14 @@ recurrence over a whole version-group series.  It is evaluated as a parallel
 prefix scan of affine state maps:
 
 1. The series is cut into bounded chunks (one file, at most CHUNK_LINES
-   lines, so chunk boundaries are rare).  Each chunk is filtered from zero state in applyInPandas, giving
-   its zero-state end state and its state-transition matrix.
+   lines, so chunk boundaries are rare).  For each chunk, the state after it
+   when entered with zero state, and its state-transition matrix.
 2. Per series, the chunk summaries (a few dozen numbers each) are chained in
    order to get the exact state entering every chunk.
-3. Each chunk is filtered again from its entering state.
+3. Each chunk is filtered, once, from its entering state.
+
+Within a chunk, blocks of samples are filtered by matrix products; only the
+state between blocks is carried on one by one.
 
 No group ever holds more than one chunk of samples, steps 1 and 3 shuffle
 the samples by the same chunk key, and the result equals the sequential
@@ -58,7 +61,9 @@ RUN_SECTIONS = IIR_SECTIONS | {
 }
 DIRECTIONS = ("forward", "backward", "filtfilt")
 CHUNK_LINES = 1 << 20
+BLOCK = 128  # samples worked out together
 STATE = 6  # x[n-1], x[n-2], u[n-1], u[n-2], y[n-1], y[n-2]; u is section 1's output
+OUTPUT = 4  # the state after a sample holds its output here
 
 
 def _step(sections, s, x):
@@ -89,29 +94,60 @@ def _transition(iir_type: int) -> np.ndarray:
     return A
 
 
-def run_chunk(x: np.ndarray, s: np.ndarray, iir_type: int):
-    """Filters the rows of x (n x k) from state s (6 x k).
+class _Blocks:
+    """The recurrence over a block of samples as matrix products.
 
-    The recurrence runs sample by sample in the same order of operations as
-    the plain loop.
-    Returns (y, end state, transition matrix of the chunk).
+    response: outputs of a block from its inputs, entering with zero state;
+    carried: outputs from the entering state; reached: the state after a block
+    from its inputs; step: the same from the entering state.
     """
-    (b0, b1, b2, a1, a2), (c0, c1, c2, d1, d2) = RUN_SECTIONS[int(iir_type)]
-    n, k = x.shape
-    y = np.empty((n, k))
-    end = np.empty((STATE, k))
-    for c in range(k):
-        x1, x2, u1, u2, y1, y2 = (float(v) for v in s[:, c])
-        col = x[:, c].tolist()
-        out = [0.0] * n
-        for i, v in enumerate(col):
-            u = b0 * v + b1 * x1 + b2 * x2 - a1 * u1 - a2 * u2
-            w = c0 * u + c1 * u1 + c2 * u2 - d1 * y1 - d2 * y2
-            out[i] = w
-            x2, x1, u2, u1, y2, y1 = x1, v, u1, u, y1, w
-        y[:, c] = out
-        end[:, c] = (x1, x2, u1, u2, y1, y2)
-    return y, end, np.linalg.matrix_power(_transition(int(iir_type)), n)
+
+    def __init__(self, iir_type: int, size: int = BLOCK):
+        sections, A = RUN_SECTIONS[iir_type], _transition(iir_type)
+        states = [_step(sections, np.zeros(STATE), 1.0)[1]]  # after an impulse
+        free = [A]
+        for _ in range(size - 1):
+            states.append(A @ states[-1])
+            free.append(A @ free[-1])
+        impulse = np.array(states)
+        late = np.subtract.outer(np.arange(size), np.arange(size))
+        self.response = np.where(late >= 0, impulse[late, OUTPUT], 0.0)
+        self.carried = np.array([f[OUTPUT] for f in free])
+        self.reached = impulse[::-1].T.copy()
+        self.step = free[-1]
+
+
+def _entering(x: np.ndarray, s: np.ndarray, m: _Blocks) -> np.ndarray:
+    """States (6 x k each) before every whole block of x and after the last."""
+    states = [s]
+    for new in m.reached @ x:
+        states.append(m.step @ states[-1] + new)
+    return np.array(states)
+
+
+def _split(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """x (n x k) as whole blocks and the samples left."""
+    whole = len(x) // BLOCK * BLOCK
+    return x[:whole].reshape(-1, BLOCK, x.shape[1]), x[whole:]
+
+
+def end_state(x: np.ndarray, s: np.ndarray, iir_type: int) -> np.ndarray:
+    """State (6 x k) after the rows of x (n x k), from state s."""
+    blocks, rest = _split(x)
+    s = _entering(blocks, s, _Blocks(iir_type))[-1]
+    return _entering(rest[None], s, _Blocks(iir_type, len(rest)))[-1] if len(rest) else s
+
+
+def run_chunk(x: np.ndarray, s: np.ndarray, iir_type: int) -> np.ndarray:
+    """Filters the rows of x (n x k) from state s (6 x k)."""
+    blocks, rest = _split(x)
+    m = _Blocks(iir_type)
+    states = _entering(blocks, s, m)
+    y = (m.response @ blocks + m.carried @ states[:-1]).reshape(-1, x.shape[1])
+    if not len(rest):
+        return y
+    n = len(rest)  # the first rows of a block's matrices serve a shorter one
+    return np.concatenate([y, m.response[:n, :n] @ rest + m.carried[:n] @ states[-1]])
 
 
 VALUE_COLUMNS = ["x_m", "y_m", "z_m"]
@@ -126,7 +162,8 @@ def _summarise(reverse: bool):
         pdf = _ordered(pdf, reverse)
         x = pdf[VALUE_COLUMNS].to_numpy(dtype=float)
         iir = int(pdf["iir_type"].iloc[0])
-        _, s, P = run_chunk(x, np.zeros((STATE, x.shape[1])), iir)
+        s = end_state(x, np.zeros((STATE, x.shape[1])), iir)
+        P = np.linalg.matrix_power(_transition(iir), len(x))
         row = pdf.iloc[0]
         return pd.DataFrame(
             {
@@ -172,7 +209,7 @@ def _apply(reverse: bool, columns):
         rows = _ordered(rows, reverse)
         x = rows[VALUE_COLUMNS].to_numpy(dtype=float)
         s = np.asarray(start["start"].iloc[0]).reshape(STATE, x.shape[1])
-        y, _, _ = run_chunk(x, s, int(rows["iir_type"].iloc[0]))
+        y = run_chunk(x, s, int(rows["iir_type"].iloc[0]))
         out = rows.copy()
         out[VALUE_COLUMNS] = y
         return out[columns]

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from seastate.operators.filters import IIR_SECTIONS, filter_sequential, iir_filter
+from seastate.operators.filters import BLOCK, IIR_SECTIONS, STATE, end_state, filter_sequential, iir_filter, run_chunk
 
 SCHEMA = ("device_id bigint, file_name string, line_no int, version_group int, iir_type int, "
           "x_m double, y_m double, z_m double")
@@ -84,5 +84,15 @@ def test_type_1_stays_exact_on_long_series():
         u = b0 * v + b1 * x1 + b2 * x2 - a1 * u1 - a2 * u2
         want[n] = c0 * u + c1 * u1 + c2 * u2 - d1 * y1 - d2 * y2
         x2, x1, u2, u1, y2, y1 = x1, v, u1, u, y1, want[n]
-    got = filter_sequential(x, 1)
-    assert np.all(np.abs(got - want) <= np.maximum(1e-9, 1e-6 * np.abs(want)))
+    in_blocks = run_chunk(x[:, None], np.zeros((STATE, 1)), 1)[:, 0]
+    for got in (filter_sequential(x, 1), in_blocks):
+        assert np.all(np.abs(got - want) <= np.maximum(1e-9, 1e-6 * np.abs(want)))
+
+
+@pytest.mark.parametrize("n", [1, 5, BLOCK - 1, BLOCK, 3 * BLOCK, 3 * BLOCK + 7])
+@pytest.mark.parametrize("iir", [0, 1, 2])
+def test_blocks_continue_from_a_state(n, iir):
+    x = np.random.default_rng(n).normal(size=(900 + n, 3))
+    start = end_state(x[:900], np.zeros((STATE, 3)), iir)
+    whole = np.column_stack([filter_sequential(x[:, k], iir) for k in range(3)])
+    assert np.allclose(run_chunk(x[900:], start, iir), whole[900:], rtol=1e-9, atol=1e-10)
