@@ -1,4 +1,4 @@
-"""Per-record spectral arithmetic on 128-bin array columns.
+"""Per-record spectral arithmetic on array columns of one element per bin.
 
 Every function maps array columns of one record to a value or an array of
 the same record, so none of them shuffles.  Missing bins are NULL; the bulk
@@ -6,27 +6,59 @@ formulas count them as 0.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from seastate.functions.text import col, finite
 
-# Spectral layout of the buoy firmware: 128 bins, 0.009765625 Hz apart,
-# raw values in units of 1e-6 m^2 per bin; bins 0-2 hold low-frequency noise.
-NF = 128
-DF = 0.009765625
-RAW_SCALE = 1e6 * DF
-MASKED_BINS = 3
-FREQS = [j * DF for j in range(NF)]
+MASKED_BINS = 3  # bins 0-2 hold low-frequency noise
 
-def bins() -> Column:
-    """The bin indexes 0 .. NF-1."""
-    return F.sequence(F.lit(0), F.lit(NF - 1))
+
+@dataclass(frozen=True)
+class Layout:
+    """How a spectral record is written: number of bins, their width in Hz, and
+    where each component stands in a bin's block of values, by block length.
+    blocks names the block length of firmware compatibility numbers that do not
+    use the usual one.  Raw values are in units of 1e-6 m^2 per bin.
+    """
+
+    nf: int
+    df: float
+    offsets: dict
+    usual: int
+    blocks: dict
+
+    @property
+    def freqs(self) -> list[float]:
+        return [j * self.df for j in range(self.nf)]
+
+    @property
+    def raw_scale(self) -> float:
+        return 1e6 * self.df
+
+    def bins(self) -> Column:
+        """The bin indexes 0 .. nf-1."""
+        return F.sequence(F.lit(0), F.lit(self.nf - 1))
+
+    def freq_axis(self) -> Column:
+        return F.array(*[F.lit(f) for f in self.freqs])
 
 
-def freq_axis() -> Column:
-    return F.array(*[F.lit(f) for f in FREQS])
+BUOY = Layout(
+    nf=128,
+    df=0.009765625,
+    offsets={
+        12: {"sxx": 0, "syy": 1, "szz": 2, "cxy": 3, "cxz": 4, "cyz": 5, "qxy": 9, "qxz": 10, "qyz": 11},
+        16: {
+            "sxx": 0, "syy": 1, "szz": 2, "snn": 3, "cxy": 4, "cxz": 5, "cyz": 6, "czn": 7,
+            "qxy": 12, "qxz": 13, "qyz": 14, "qzn": 15,
+        },
+    },
+    usual=12,
+    blocks={1: 16},
+)
 
 
 def let(value: Column, body) -> Column:
@@ -62,7 +94,7 @@ def trapezoid(szz, weight=None, freq=None) -> Column:
     """M(w) = sum over j = 3 .. nf-2 of (S[j] w[j] + S[j+1] w[j+1]) / 2 (f[j+1] - f[j]).
 
     weight is an array column or None for w = 1; freq an array column or
-    None for the standard axis j * DF.
+    None for the buoy's own axis.
     """
     inputs = F.struct(
         col(szz).alias("s"),
@@ -80,7 +112,7 @@ def trapezoid(szz, weight=None, freq=None) -> Column:
 
         def step(j):
             if freq is None:
-                return F.lit(DF)
+                return F.lit(BUOY.df)
             return F.get(v["f"], j + 1) - F.get(v["f"], j)
 
         idx = F.sequence(F.lit(MASKED_BINS), F.size(s) - 2)
@@ -90,7 +122,7 @@ def trapezoid(szz, weight=None, freq=None) -> Column:
 
 
 def freq_weight(freq=None) -> Column:
-    return freq_axis() if freq is None else col(freq)
+    return BUOY.freq_axis() if freq is None else col(freq)
 
 
 def bin_mean(arr) -> Column:
@@ -119,37 +151,38 @@ def spread(a: Column, b: Column) -> Column:
     return finite_once(F.degrees(F.sqrt(2 - 2 * F.hypot(a, b))))
 
 
-def per_bin(fn, *arrays) -> Column:
-    """Array whose element j is fn(array1[j], array2[j], ...), non-finite as NULL."""
+def per_bin(fn, *arrays, bins: Column) -> Column:
+    """Array over bins whose element j is fn(array1[j], array2[j], ...), non-finite as NULL."""
     inputs = F.struct(*[col(a).alias(f"c{i}") for i, a in enumerate(arrays)])
     return let(
         inputs,
-        lambda v: F.transform(bins(), lambda j: finite_once(fn(*[F.get(v[f"c{i}"], j) for i in range(len(arrays))]))),
+        lambda v: F.transform(bins, lambda j: finite_once(fn(*[F.get(v[f"c{i}"], j) for i in range(len(arrays))]))),
     )
 
 
-def directional(sxx, syy, szz, cxy, qxz, qyz) -> dict:
+def directional(sxx, syy, szz, cxy, qxz, qyz, layout: Layout = BUOY) -> dict:
     """Per-bin Fourier coefficients a1, b1, a2, b2 of the directional spectrum."""
 
     def a1(x, y, z, q):
         return F.try_divide(q, F.sqrt(z * (x + y)))
 
+    bins = layout.bins()
     return {
-        "a1": per_bin(lambda x, y, z, q: a1(x, y, z, q), sxx, syy, szz, qxz),
-        "b1": per_bin(lambda x, y, z, q: a1(x, y, z, q), sxx, syy, szz, qyz),
-        "a2": per_bin(lambda x, y: F.try_divide(x - y, x + y), sxx, syy),
-        "b2": per_bin(lambda x, y, c: F.try_divide(2 * c, x + y), sxx, syy, cxy),
+        "a1": per_bin(a1, sxx, syy, szz, qxz, bins=bins),
+        "b1": per_bin(a1, sxx, syy, szz, qyz, bins=bins),
+        "a2": per_bin(lambda x, y: F.try_divide(x - y, x + y), sxx, syy, bins=bins),
+        "b2": per_bin(lambda x, y, c: F.try_divide(2 * c, x + y), sxx, syy, cxy, bins=bins),
     }
 
 
-def coherences(sxx, syy, szz, cxz, cyz, qxz, qyz, a1, b1) -> dict:
+def coherences(sxx, syy, szz, cxz, cyz, qxz, qyz, a1, b1, layout: Layout = BUOY) -> dict:
     """Horizontal-to-vertical coherences gxz, gyz and their direction-weighted blend g."""
 
     def g_xz(c, q, s, z):
         return F.try_divide(c * c + q * q, s * z)
 
-    gxz = per_bin(g_xz, cxz, qxz, sxx, szz)
-    gyz = per_bin(g_xz, cyz, qyz, syy, szz)
+    gxz = per_bin(g_xz, cxz, qxz, sxx, szz, bins=layout.bins())
+    gyz = per_bin(g_xz, cyz, qyz, syy, szz, bins=layout.bins())
 
     def blend(gx, gy, a, b):
         phi = F.lit(1.5 * math.pi) - F.atan2(b, a)
@@ -159,7 +192,7 @@ def coherences(sxx, syy, szz, cxz, cyz, qxz, qyz, a1, b1) -> dict:
     g = let(
         inputs,
         lambda v: F.transform(
-            bins(), lambda j: blend(F.get(v["gx"], j), F.get(v["gy"], j), F.get(v["a"], j), F.get(v["b"], j))
+            layout.bins(), lambda j: blend(F.get(v["gx"], j), F.get(v["gy"], j), F.get(v["a"], j), F.get(v["b"], j))
         ),
     )
     return {"gxz": gxz, "gyz": gyz, "g": g}

@@ -52,7 +52,7 @@ def mean_moments(spectra: DataFrame) -> DataFrame:
 def spectral_peak(spectra: DataFrame, freq=None) -> DataFrame:
     """Adds peak_bin, fp, szz_p, a1_p and b1_p (NULL values at the peak as 0)."""
     p = spectra.select("*", S.peak_bin("szz").alias("peak_bin"))
-    fp = F.col("peak_bin") * F.lit(S.DF) if freq is None else F.get(F.col(freq), F.col("peak_bin"))
+    fp = F.col("peak_bin") * F.lit(S.BUOY.df) if freq is None else F.get(F.col(freq), F.col("peak_bin"))
     return p.select(
         "*",
         fp.cast("double").alias("fp"),
@@ -87,6 +87,20 @@ def bulk_parameters(spectra: DataFrame, keys=None, freq=None) -> DataFrame:
     return with_bulk_inputs(spectra, freq).select(*keys, *bulk_columns())
 
 
+def noise_filtered_bulk(spectra: DataFrame, layout: S.Layout = S.BUOY) -> DataFrame:
+    """Bulk parameters of spectra after the low-frequency filter, beside the
+    wave height and peak period before it."""
+    from seastate.operators.spectra import low_frequency_filter
+
+    plain = spectral_peak(spectral_moments(spectra, "freq"), "freq")
+    before = {"hm0": "hm0_unfiltered", "tp": "tp_unfiltered"}
+    own = [c.alias(before[n]) for n, c in zip(BULK_COLUMNS, bulk_columns()) if n in before]
+    both = low_frequency_filter(plain.select(*spectra.columns, *own), layout)
+    keys = [*LINE_KEY, "version_group", "epoch", *before.values()]
+    out = bulk_parameters(both, keys, freq="freq")
+    return out.select(*keys[:-2], *BULK_COLUMNS, *before.values())
+
+
 def bulk_from_exports(exports: DataFrame) -> DataFrame:
     """Bulk parameters of exported records (one row per device, version
     group and record), with frequencies from the export header."""

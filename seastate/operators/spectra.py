@@ -25,14 +25,7 @@ from seastate.functions.time import epoch_to_ts
 RECORD_TAGS = ("SPEC_AVG", "SPECA")  # SPECA also covers SPECA_CC
 CLOSING_TAG = "SPECA_CC"
 DEBUG_PROBE_LINES = 11
-# Component offsets within a bin block, by block stride.
-OFFSETS = {
-    12: {"sxx": 0, "syy": 1, "szz": 2, "cxy": 3, "cxz": 4, "cyz": 5, "qxy": 9, "qxz": 10, "qyz": 11},
-    16: {
-        "sxx": 0, "syy": 1, "szz": 2, "snn": 3, "cxy": 4, "cxz": 5, "cyz": 6, "czn": 7,
-        "qxy": 12, "qxz": 13, "qyz": 14, "qzn": 15,
-    },
-}
+RECORD_FIELDS = 5  # tag, millis, start, end and ensemble count come before the bins
 BASE = ["sxx", "syy", "szz", "cxy", "cxz", "cyz", "qxy", "qxz", "qyz"]
 EXTRA = ["snn", "czn", "qzn"]
 COMPONENTS = BASE + EXTRA
@@ -139,32 +132,30 @@ def spc_file_pass(spc_distinct: DataFrame) -> DataFrame:
     return keep_final_averages(b)
 
 
-def decode_spectra(records: DataFrame) -> DataFrame:
+def decode_spectra(records: DataFrame, layout: S.Layout = S.BUOY) -> DataFrame:
     """De-interleaves record lines into raw component arrays.
 
-    records carries fields, compat and the record columns.  The stride is
-    16 for compat-1 firmware and 12 otherwise.  Each field is parsed once;
-    components are then gathered by index, NULL beyond the line.
+    records carries fields, compat and the record columns.  The length of a
+    bin's block follows from compat.  Each field is parsed once; components are
+    then gathered by index, NULL beyond the line or where a block lacks them.
     """
     values = F.transform("fields", lambda x: to_number(x))
-    stride = F.when(F.col("compat") == 1, F.lit(16)).otherwise(F.lit(12))
+    stride = F.lit(layout.usual)
+    for compat, block in layout.blocks.items():
+        stride = F.when(F.col("compat") == compat, F.lit(block)).otherwise(stride)
     r = records.select("*", values.alias("_vals"), stride.alias("stride"))
 
     def gather(name):
-        o12 = OFFSETS[12].get(name)
-        o16 = OFFSETS[16][name]
+        places = {block: o[name] for block, o in layout.offsets.items() if name in o}
 
         def pick(j):
-            idx16 = 5 + 16 * j + o16
-            if o12 is None:
-                return F.when(F.col("stride") == 16, F.get("_vals", idx16))
-            idx12 = 5 + 12 * j + o12
-            return F.when(F.col("stride") == 16, F.get("_vals", idx16)).otherwise(F.get("_vals", idx12))
+            out = F.lit(None).cast("double")
+            for block, offset in places.items():
+                out = F.when(F.col("stride") == block, F.get("_vals", RECORD_FIELDS + block * j + offset)).otherwise(out)
+            return out
 
-        arr = F.transform(S.bins(), pick)
-        if o12 is None:
-            arr = F.when(F.col("stride") == 16, arr)
-        return arr.alias(name)
+        arr = F.transform(layout.bins(), pick)
+        return F.when(F.col("stride").isin(*places), arr).alias(name)
 
     return r.select(
         *[c for c in records.columns if c not in ("fields", "line")],
@@ -175,9 +166,9 @@ def decode_spectra(records: DataFrame) -> DataFrame:
     )
 
 
-def scan_spectra(records: DataFrame) -> DataFrame:
+def scan_spectra(records: DataFrame, layout: S.Layout = S.BUOY) -> DataFrame:
     """Raw spectra of assigned files whose start epoch is numeric."""
-    d = decode_spectra(records).filter(F.col("t0").isNotNull())
+    d = decode_spectra(records, layout).filter(F.col("t0").isNotNull())
     return d.select(
         *LINE_KEY,
         "version_group",
@@ -190,12 +181,12 @@ def scan_spectra(records: DataFrame) -> DataFrame:
     )
 
 
-def spectral_density(raw: DataFrame) -> DataFrame:
+def spectral_density(raw: DataFrame, layout: S.Layout = S.BUOY) -> DataFrame:
     """Energy density in m^2/Hz with bins 0-2 masked, dof and frequencies."""
 
     def scale(name):
         return F.transform(
-            name, lambda v, j: F.when(j >= S.MASKED_BINS, v / S.RAW_SCALE)
+            name, lambda v, j: F.when(j >= S.MASKED_BINS, v / layout.raw_scale)
         ).alias(name)
 
     return raw.select(
@@ -204,30 +195,30 @@ def spectral_density(raw: DataFrame) -> DataFrame:
         F.col("t0").alias("epoch"),
         epoch_to_ts("t0").alias("ts"),
         (2 * F.col("ens_count")).cast("int").alias("dof"),
-        S.freq_axis().alias("freq"),
+        layout.freq_axis().alias("freq"),
         *[scale(c) for c in COMPONENTS],
     )
 
 
-def with_moments(density: DataFrame) -> DataFrame:
+def with_moments(density: DataFrame, layout: S.Layout = S.BUOY) -> DataFrame:
     """Adds a1, b1, a2, b2 per bin."""
-    m = S.directional("sxx", "syy", "szz", "cxy", "qxz", "qyz")
+    m = S.directional("sxx", "syy", "szz", "cxy", "qxz", "qyz", layout)
     return density.select("*", *[m[k].alias(k) for k in MOMENTS])
 
 
-def with_coherence(spectra: DataFrame) -> DataFrame:
+def with_coherence(spectra: DataFrame, layout: S.Layout = S.BUOY) -> DataFrame:
     """Adds gxz, gyz and g per bin (spectra must carry a1 and b1)."""
-    c = S.coherences("sxx", "syy", "szz", "cxz", "cyz", "qxz", "qyz", "a1", "b1")
+    c = S.coherences("sxx", "syy", "szz", "cxz", "cyz", "qxz", "qyz", "a1", "b1", layout)
     return spectra.select("*", *[c[k].alias(k) for k in ("gxz", "gyz", "g")])
 
 
-def low_frequency_filter(spectra: DataFrame) -> DataFrame:
+def low_frequency_filter(spectra: DataFrame, layout: S.Layout = S.BUOY) -> DataFrame:
     """Weights the nine base spectra by g below the coherence peak.
 
     cutoff_bin is the lowest bin with the largest g.  The directional moments
     are not recomputed.
     """
-    c = with_coherence(spectra) if "g" not in spectra.columns else spectra
+    c = with_coherence(spectra, layout) if "g" not in spectra.columns else spectra
     c = c.withColumn("cutoff_bin", (F.array_position("g", F.array_max("g")) - 1).cast("int"))
     return c.withColumns({name: S.weight_below(name, "g", "cutoff_bin") for name in BASE})
 

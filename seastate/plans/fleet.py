@@ -10,6 +10,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seastate.functions.spectral import BUOY, Layout
 from seastate.functions.text import FILE_KEY, LINE_KEY
 from seastate.functions.time import epoch_to_ts
 from seastate.operators import bulk as bulk_ops
@@ -22,16 +23,19 @@ from seastate.sources.cards import LINE_TABLES, distinct_lines, read_table
 class Fleet:
     """Stages of processing for the card tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, devices=None, tables: dict | None = None):
+    def __init__(self, spark: SparkSession, root: str, devices=None, tables: dict | None = None,
+                 layout: Layout = BUOY):
         """devices, when given, restricts every card table to those buoys;
         the filter reaches the Parquet scans.  Buoys never affect each
         other's results, so a restricted fleet gives the same rows for them.
         tables replaces named tables by given DataFrames (for instance the
-        lines received so far by a stream)."""
+        lines received so far by a stream).  layout describes the spectral
+        records, for firmware with other bins than the usual ones."""
         self.spark = spark
         self.root = root
         self.devices = None if devices is None else [int(d) for d in devices]
         self.overrides = dict(tables or {})
+        self.layout = layout
 
     # ---- sources -------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -155,22 +159,22 @@ class Fleet:
     def raw_spectra(self) -> DataFrame:
         recs = spectral.annotate_records(self.distinct("SPC")).filter("is_record")
         recs = recs.join(self.assigned("SPC"), FILE_KEY, "inner")
-        return spectral.scan_spectra(recs)
+        return spectral.scan_spectra(recs, self.layout)
 
     @cached_property
     def density(self) -> DataFrame:
         kept = self.spc_pass.filter("keep").join(self.assigned("SPC"), FILE_KEY, "inner")
-        raw = spectral.decode_spectra(kept).filter(F.col("t0").isNotNull())
-        return spectral.spectral_density(raw)
+        raw = spectral.decode_spectra(kept, self.layout).filter(F.col("t0").isNotNull())
+        return spectral.spectral_density(raw, self.layout)
 
     @cached_property
     def spectra(self) -> DataFrame:
         """Density spectra with their directional moments."""
-        return spectral.with_moments(self.density)
+        return spectral.with_moments(self.density, self.layout)
 
     @cached_property
     def bulk(self) -> DataFrame:
-        return bulk_ops.bulk_parameters(self.spectra)
+        return bulk_ops.bulk_parameters(self.spectra, freq=None if self.layout == BUOY else "freq")
 
     def stored(self, name: str) -> DataFrame:
         """A stage written once to a fresh folder under the checkpoint folder
@@ -186,7 +190,7 @@ class Fleet:
         return {}
 
     def spectra_product(self, lf_filter: bool = False, names=spectral.DEFAULT_PRODUCTS) -> DataFrame:
-        s = spectral.low_frequency_filter(self.spectra) if lf_filter else self.spectra
+        s = spectral.low_frequency_filter(self.spectra, self.layout) if lf_filter else self.spectra
         return spectral.select_components(s, names, keep=["version_group", "epoch", "dof"]).select(
             *LINE_KEY, "version_group", "epoch", "dof", "component", "bin_values"
         )

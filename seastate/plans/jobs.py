@@ -318,6 +318,12 @@ def bulk_parameters(spark: SparkSession, root: str, out: str | None = None) -> D
     return bulk
 
 
+def bulk_noise_filtered(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk parameters after the low-frequency noise filter, with the unfiltered
+    wave height and peak period: what the filter removes."""
+    return B.noise_filtered_bulk(Fleet(spark, root).stored("spectra"))
+
+
 def _product_job(name, make, text_products=None):
     def job(spark: SparkSession, root: str, out: str | None = None, fleet: Fleet | None = None) -> DataFrame:
         fl = fleet or Fleet(spark, root)

@@ -152,7 +152,7 @@ def typed_spectra(product: DataFrame) -> DataFrame:
         *[c.cast("smallint") for c in calendar_columns("epoch")],
         F.col("dof").cast("smallint").alias("dof"),
         F.col("bin_values").cast("array<float>").alias("bin_values"),
-        S.freq_axis().cast("array<float>").alias("freq"),
+        S.BUOY.freq_axis().cast("array<float>").alias("freq"),
     )
 
 

@@ -129,7 +129,7 @@ def mean_spectrum_monthly(density: DataFrame) -> DataFrame:
     return e.groupBy("device_id", "month", "bin").agg(
         F.count(F.lit(1)).alias("n"), F.avg("v").alias("szz_mean")
     ).select("device_id", "month", F.col("bin").cast("int").alias("bin"),
-             (F.col("bin") * F.lit(S.DF)).alias("freq"), "n", "szz_mean")
+             (F.col("bin") * F.lit(S.BUOY.df)).alias("freq"), "n", "szz_mean")
 
 
 def spectra_long_form(product: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def spectra_long_form(product: DataFrame) -> DataFrame:
     ).filter(F.col("bin").isNotNull())
     return e.select(
         *LINE_KEY, "version_group", "epoch", "component",
-        F.col("bin").cast("int").alias("bin"), (F.col("bin") * F.lit(S.DF)).alias("freq"), "value",
+        F.col("bin").cast("int").alias("bin"), (F.col("bin") * F.lit(S.BUOY.df)).alias("freq"), "value",
     )
 
 

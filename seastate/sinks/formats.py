@@ -26,7 +26,7 @@ SERIES_HEADERS = {
     "speed over ground (mm/s),course (mdeg),vertical velocity (mm/s)",
 }
 BULK_HEADER = "# year, month, day, hour, min, sec, milisec, hm0, tm01, tp, mean_dir, peak_dir, mean_spread, peak_spread"
-SPECTRA_HEADER = "# year,month,day,hour,min,sec,milisec,dof" + "".join("," + repr(f) for f in S.FREQS)
+SPECTRA_HEADER = "# year,month,day,hour,min,sec,milisec,dof" + "".join("," + repr(f) for f in S.BUOY.freqs)
 
 
 def fmt(fmt_spec: str, x, width: int = 0) -> Column:

@@ -9,7 +9,7 @@ from seastate.functions import spectral as S
 from seastate.operators import bulk as B
 from seastate.operators import spectra as SP
 
-NF = S.NF
+NF = S.BUOY.nf
 
 
 def spectra_frame(spark, records):
@@ -106,7 +106,7 @@ def test_density_masks_low_bins_and_sets_dof(spark):
     d = SP.spectral_density(spark.createDataFrame([raw], schema)).first()
     assert d["szz"][:4] == [None, None, None, 1.0]
     assert d["dof"] == 30
-    assert d["freq"][1] == S.DF
+    assert d["freq"][1] == S.BUOY.df
 
 
 def test_low_frequency_filter_weights_below_cutoff(spark):
