@@ -6,6 +6,8 @@ intermediates (m0, m1, the peak bin, the mean moments) are named in an
 earlier projection rather than recomputed inside each formula.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +105,12 @@ def noise_filtered_bulk(spectra: DataFrame, layout: S.Layout = S.BUOY) -> DataFr
 
 def bulk_from_exports(exports: DataFrame) -> DataFrame:
     """Bulk parameters of exported records (one row per device, version
-    group and record), with frequencies from the export header."""
+    group and record), with frequencies from the export header.
+
+    Parameters whose products were not exported are null: hm0, tm01 and tp need
+    Szz, the peak's direction and spread a1 and b1 too, the means either those
+    or Sxx, Syy, Qxz and Qyz.
+    """
     from seastate.operators.spectra import PRODUCTS
 
     wide = exports.groupBy("device_id", "version_group", "record").pivot("component", PRODUCTS).agg(
@@ -116,4 +123,9 @@ def bulk_from_exports(exports: DataFrame) -> DataFrame:
     w = w.select("device_id", "version_group", "record", "epoch", "freq",
                  *[F.col(p).alias(p.lower()) for p in PRODUCTS])
     keys = ["device_id", "version_group", "record", "epoch"]
-    return with_bulk_inputs(w, freq="freq").select(*keys, *bulk_columns())
+    out = with_bulk_inputs(w, freq="freq").select("*", *bulk_columns())
+    has = lambda names: reduce(lambda a, b: a & b, (F.col(n).isNotNull() for n in names))
+    energy, moments = has(["szz"]), has(["szz", "a1", "b1"])
+    means = F.when(F.col("sxx").isNull(), moments).otherwise(has(["szz", "syy", "qxz", "qyz"]))
+    known = {"hm0": energy, "tm01": energy, "tp": energy, "peak_dir": moments, "peak_spread": moments, "mean_dir": means, "mean_spread": means}
+    return out.select(*keys, *(F.when(known[c], F.col(c)).alias(c) for c in BULK_COLUMNS))
