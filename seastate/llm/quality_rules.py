@@ -5,6 +5,10 @@ it uses its language's most common words.  The profile of a language is the
 mean of its documents' histograms over the whole corpus.  A document that is
 long enough to judge and far from the profile, by Jensen-Shannon distance, is
 rejected; so is one that is too short or repeats itself too much.
+
+Every language of the corpus has a profile of its own; without common words on
+record it is one of characters alone.  Where the language is unknown or rare,
+only length and repetition count.
 """
 
 from dataclasses import dataclass
@@ -21,7 +25,7 @@ COMMON_WORDS = {
     "es": "de la que el en y a los se del las un por con no una su para es al lo como más o pero sus le".split(),
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se ce il sont avec".split(),
 }
-OTHER = ""  # the profile shared by all other languages; character classes only
+MIN_DOCUMENTS = 30  # a language with fewer to learn from has no profile
 
 MIN_WORDS = 10
 REPEAT_PERCENT = 20
@@ -31,15 +35,21 @@ SHORT_TEXT = 0.5  # a text of n words may be farther by this over the root of n,
 SYMBOLS = "#*$%&|<>"
 
 _CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\n\v\f\r", ".,;:'\"()-?")
-_OTHER_ASCII, _BEYOND = len(_CLASSES), len(_CLASSES) + 1
-N_CLASSES = len(_CLASSES) + 2
+# Scripts by the first byte of their characters in UTF-8: accented Latin, Greek,
+# Cyrillic, Hebrew and its neighbours, Arabic, South Asian, general signs, kana,
+# Chinese, Korean, all else.
+_SCRIPTS = (0xC2, 0xCD, 0xD0, 0xD5, 0xD8, 0xE0, 0xE2, 0xE3, 0xE4, 0xEA, 0xEE)
+_OTHER_ASCII = len(_CLASSES)
+N_CLASSES = len(_CLASSES) + 1 + len(_SCRIPTS)
 
 
 def _class_table():
-    table = np.full(256, _BEYOND)
+    table = np.full(256, N_CLASSES)  # bytes that go on with a character count for nothing
     table[:128] = _OTHER_ASCII
     for k, members in enumerate(_CLASSES):
         table[list(members.encode())] = k
+    for k, first in enumerate(_SCRIPTS):
+        table[first:] = _OTHER_ASCII + 1 + k
     return table
 
 
@@ -100,7 +110,7 @@ def measure(text: str, lang: str | None) -> Measures:
         sum(map(text.count, SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated_words(codes),
-        np.bincount(_CLASS_OF_BYTE[np.frombuffer(data, np.uint8)], minlength=N_CLASSES).astype(float),
+        np.bincount(_CLASS_OF_BYTE[np.frombuffer(data, np.uint8)], minlength=N_CLASSES)[:N_CLASSES].astype(float),
         counts,
     )
 
@@ -116,11 +126,11 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> float:
 
 
 def language_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Character and common-word profile of each language of COMMON_WORDS and
-    of all others together, from every document that passes the limits.
+    """Character and common-word profile of each language that has MIN_DOCUMENTS
+    within the limits, from all of them.
 
-    Documents weigh alike, whatever their length.  One row for each profile
-    comes to the driver.
+    Documents weigh alike, whatever their length.  A few dozen numbers for each
+    such language come to the driver.
     """
 
     def add_up(batches):
@@ -128,20 +138,20 @@ def language_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "
         for b in batches:
             for text, lang in zip(b.column("text").to_pylist(), b.column("lang").to_pylist()):
                 m = measure(text, lang)
-                if m.n_words >= MIN_JUDGED_WORDS and not m.failed():
-                    share = np.concatenate([m.characters / m.characters.sum(), m.common / max(1.0, m.common.sum())])
+                if lang and m.n_words >= MIN_JUDGED_WORDS and not m.failed():
+                    share = np.concatenate([[1.0], m.characters / m.characters.sum(), m.common / max(1.0, m.common.sum())])
                     totals[lang] = totals.get(lang, 0) + share
         rows = [(lang, k, float(v)) for lang, t in totals.items() for k, v in enumerate(t)]
         yield pa.RecordBatch.from_pylist([dict(zip(("lang", "bin", "share"), r)) for r in rows], pa.schema([("lang", pa.string()), ("bin", pa.int32()), ("share", pa.float64())]))
 
-    known = F.when(docs[lang_col].isin(*COMMON_WORDS), docs[lang_col]).otherwise(OTHER)
-    given = docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text"), known.alias("lang"))
+    given = docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text"), docs[lang_col].alias("lang"))
     sums = given.mapInArrow(add_up, "lang string, bin int, share double").groupBy("lang", "bin").agg(F.sum("share").alias("share"))
-    out: dict = {}
-    for r in sums.collect():
-        n = N_CLASSES + len(COMMON_WORDS.get(r.lang, ())) + 1
-        out.setdefault(r.lang, np.zeros(n))[r.bin] = r.share
-    return {lang: (t[:N_CLASSES], t[N_CLASSES:]) for lang, t in out.items()}
+    profiles = sums.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("bin", "share"))).alias("bins"))
+    out = {}
+    for r in profiles.where(F.get("bins", F.lit(0))["share"] >= MIN_DOCUMENTS).collect():  # bin 0 counts documents
+        shares = np.array([b.share for b in r.bins[1:]])
+        out[r.lang] = shares[:N_CLASSES], shares[N_CLASSES:]
+    return out
 
 
 def distances(m: Measures, profile) -> tuple[float, float]:
@@ -164,9 +174,9 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Per row of docs: id_col, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, character_distance, word_distance, kept.
 
-    A null text has no words and fails for shortness.  A null or unknown
-    language is held against the profile of all such documents.  Repeated rows
-    each give a row.
+    A null text has no words and fails for shortness.  Where a language is null
+    or too rare for a profile, the distances are 0 and only the limits count.
+    Repeated rows each give a row.
     """
     profiles = language_profiles(docs, text_col, lang_col)
     fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -175,7 +185,6 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for b in batches:
             rows = []
             for text, lang in zip(b.column("text").to_pylist(), b.column("lang").to_pylist()):
-                lang = lang if lang in COMMON_WORDS else OTHER
                 m, profile = measure(text, lang), profiles.get(lang)
                 rows.append([*(getattr(m, f) for f in fields), m.failed(), *distances(m, profile), passes(m, profile)])
             columns = list(zip(*rows)) if rows else [()] * 9
@@ -190,14 +199,14 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_good_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of docs that pass, with all their columns."""
+    """The rows of docs that pass, with all their columns.  Null and empty texts
+    are too short and go; repeated rows stay or go together."""
     profiles = language_profiles(docs, text_col, lang_col)
 
     def keep(batches):
         for b in batches:
             pairs = zip(b.column(text_col).to_pylist(), b.column(lang_col).to_pylist())
-            known = ((text or "", lang if lang in COMMON_WORDS else OTHER) for text, lang in pairs)
-            yield b.filter(pa.array([passes(measure(text, lang), profiles.get(lang)) for text, lang in known], pa.bool_()))
+            yield b.filter(pa.array([passes(measure(text or "", lang), profiles.get(lang)) for text, lang in pairs], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
