@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seastate.llm.names import unused_name
 from seastate.session import work_dir, write_and_read
 
 SPAN_WORDS = 10
@@ -231,7 +232,7 @@ def remove_benchmark_text(docs: DataFrame, items: DataFrame, span: int = SPAN_WO
     def step(df, automaton):
         def track(batches):
             for b in batches:
-                k = b.schema.get_field_index("_spans")
+                k = b.schema.get_field_index(spans_col)
                 spans = []
                 for text, old in zip(b.column(text_col).to_pylist(), b.column(k).to_pylist()):
                     new, _ = automaton.hits(words_of(text or ""))
@@ -243,7 +244,7 @@ def remove_benchmark_text(docs: DataFrame, items: DataFrame, span: int = SPAN_WO
     def clean(batches):
         for b in batches:
             texts, kept = [], []
-            for text, found in zip(b.column(text_col).to_pylist(), b.column("_spans").to_pylist()):
+            for text, found in zip(b.column(text_col).to_pylist(), b.column(spans_col).to_pylist()):
                 spans = [[s["first"], s["end"]] for s in found]
                 kept.append(not spans or sum(y - x for x, y in spans) <= most_coverage * len(words_of(text)))
                 texts.append(without_spans(text, spans) if spans and kept[-1] else text)
@@ -251,8 +252,8 @@ def remove_benchmark_text(docs: DataFrame, items: DataFrame, span: int = SPAN_WO
             cut = b.set_column(k, b.schema.field(k), pa.array(texts, b.schema.field(k).type))
             yield cut.filter(pa.array(kept, pa.bool_())).select(columns)
 
-    columns, schema = docs.columns, docs.schema
-    given = docs.withColumn("_spans", F.array().cast("array<struct<first: int, end: int>>"))
+    columns, schema, spans_col = docs.columns, docs.schema, unused_name(docs, "spans")
+    given = docs.withColumn(spans_col, F.array().cast("array<struct<first: int, end: int>>"))
     return _each_block(given, items, span, step, item_id_col, item_text_col).mapInArrow(clean, schema)
 
 

@@ -16,16 +16,16 @@ import random
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seastate.llm.names import unused_name
 from seastate.llm.similar_groups import similar_groups
 from seastate.session import work_dir, write_and_read
 
 SHINGLE = 5
 SIMILARITY = 0.75
-SIGNATURE = 48
-BANDS, ROWS = 96, 5  # find a pair at the similarity limit with probability 0.9999
-MATCHES = 21  # a pair at the similarity limit agrees in fewer once in 10^5 times
+SIGNATURE = 32
+BANDS, ROWS = 28, 4  # miss 4 of 1000 pairs at the similarity limit, 1 at 0.8
+MATCHES = 12  # a pair at the similarity limit agrees in fewer once in 10^6 times
 MIN_CHARS = 16  # shorter lines are repeats only where they are equal
-BROADCAST_LINES = 2_000_000  # at 8 bytes each; more line keys are joined by a shuffle
 
 # Evenly spread, so that values of one line come from different shingles.
 _MASKS = [int((k + random.Random(k).random()) * (1 << 32) / SIGNATURE) - (1 << 31) for k in range(SIGNATURE)]
@@ -81,8 +81,6 @@ def duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     signed = store(_signatures(lines.where(F.length("line") >= MIN_CHARS)), "signatures")
 
     def sets_of(wanted):
-        if wanted.count() <= BROADCAST_LINES:
-            wanted = F.broadcast(wanted)
         found = lines.join(wanted, "set_id", "left_semi").select("set_id", "line").dropDuplicates(["set_id"])
         return found.select("set_id", shingles(F.col("line")).alias("shingles"))
 
@@ -104,13 +102,14 @@ def remove_duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, id_c
     Every column stays.  Documents of which nothing but white space is left
     are removed; all others stay, with null and empty texts as they are.
     """
-    removed = duplicate_lines(docs, similarity, id_col, text_col).toDF("_line_id", "_line_copy", "_line_removed")
-    same = docs[id_col].eqNullSafe(removed["_line_id"]) & (text_hash(docs[text_col]) == removed["_line_copy"])
+    theirs, copy, gone = (unused_name(docs, c) for c in ("line_id", "line_copy", "line_removed"))
+    removed = duplicate_lines(docs, similarity, id_col, text_col).toDF(theirs, copy, gone)
+    same = docs[id_col].eqNullSafe(removed[theirs]) & (text_hash(docs[text_col]) == removed[copy])
     joined = docs.join(removed, same, "left")
-    kept = F.filter(F.split(docs[text_col], "\n", -1), lambda line, k: ~F.array_contains("_line_removed", k))
-    text = F.when(F.col("_line_removed").isNull(), docs[text_col]).otherwise(F.array_join(kept, "\n"))
-    out = joined.select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns), "_line_removed")
-    return out.where(F.col("_line_removed").isNull() | F.col(text_col).rlike(r"\S")).drop("_line_removed")
+    kept = F.filter(F.split(docs[text_col], "\n", -1), lambda line, k: ~F.array_contains(gone, k))
+    text = F.when(F.col(gone).isNull(), docs[text_col]).otherwise(F.array_join(kept, "\n"))
+    out = joined.select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns), gone)
+    return out.where(F.col(gone).isNull() | F.col(text_col).rlike(r"\S")).drop(gone)
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:

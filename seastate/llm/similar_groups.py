@@ -35,8 +35,9 @@ def postings(texts: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     r = random.Random(5)
     keys = [F.xxhash64(F.lit(b), *(F.get("signature", F.lit(k)) for k in r.sample(range(size), rows))) for b in range(bands)]
     posts = texts.select("set_id", F.explode(F.array(*keys)).alias("key"))
-    shared = posts.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
-    return posts.join(shared, "key").select("key", "set_id", F.sum("texts").over(Window.partitionBy("set_id")).alias("centrality"))
+    # Most keys have one text: all are shuffled once, and only the others again.
+    shared = posts.select("key", "set_id", F.count("*").over(Window.partitionBy("key")).alias("texts")).where("texts > 1")
+    return shared.select("key", "set_id", F.sum("texts").over(Window.partitionBy("set_id")).alias("centrality"))
 
 
 def with_centre(lists: DataFrame) -> DataFrame:
