@@ -120,3 +120,11 @@ def test_ingest_survives_a_stop_at_each_write(spark, data_root, monkeypatch, sto
 def test_location_reads_no_other_lines(spark, data_root):
     read = {f.rsplit("/", 1)[-1] for f in Fleet(spark, f"{data_root}/sf0.001").location_product().inputFiles()}
     assert {f for f in read if "_lines" in f} == {"loc_lines.parquet", "sys_lines.parquet"}
+
+
+def test_findings_start_again_after_a_stopped_first_write(spark, tables, tmp_path):
+    (tmp_path / "findings/_temporary/0").mkdir(parents=True)  # what a stopped write leaves
+    root = tables("odd")
+    cols = ["device_id", "file_name", "line_no", "rule"]
+    want = rows_of_spark(jobs.validate_cards(spark, root).select(*cols))
+    assert rows_of_spark(streams.stream_findings(spark, root, out=str(tmp_path)).select(*cols)) == want
