@@ -7,7 +7,6 @@ each distinct word's share is worked out once and looked up afterwards.
 
 import re
 from collections import defaultdict
-from functools import lru_cache
 from itertools import islice
 from zlib import crc32
 
@@ -33,9 +32,9 @@ class _Kinds(dict):
 
 
 _KINDS = _Kinds()
+_KNOWN_LOOKS, _MOST_LOOKS = {}, 1 << 16
 
 
-@lru_cache(1 << 16)
 def _looks(kinds: str, different: int, hexadecimal: bool) -> list[int]:
     has, length = "".join(sorted(set(kinds))), min(len(kinds) // 4, 10)
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
@@ -47,7 +46,12 @@ def form(word: str) -> list[int]:
     """Numbers of a word's features: kinds, order and variety of its
     characters, its length, and the word itself if it is short."""
     kinds = word.translate(_KINDS)
-    looks = _looks(kinds, min(len(set(word)) // 3, 8), not word.strip("0123456789abcdef"))
+    key = kinds, min(len(set(word)) // 3, 8), not word.strip("0123456789abcdef")
+    looks = _KNOWN_LOOKS.get(key)
+    if looks is None:
+        if len(_KNOWN_LOOKS) > _MOST_LOOKS:
+            _KNOWN_LOOKS.clear()
+        looks = _KNOWN_LOOKS[key] = _looks(*key)
     short = word.lower() if len(word) <= 12 and "9" not in kinds else ""
     return [*looks, crc32(short.encode()) % _FEATURES]
 
