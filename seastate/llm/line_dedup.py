@@ -3,9 +3,9 @@
 Lines are compared by character shingles: the SHINGLE characters from every
 place, so that one changed letter alters few of them.
 
-1. Every line gives SIGNATURE MinHash values.  Equal lines fall together in
-   the same aggregation, combined before the shuffle.
-2. Lines that agree in all ROWS values of one of BANDS keys are candidates.
+1. Equal lines fall together first, combined before the shuffle.
+2. Every different line gives SIGNATURE MinHash values.  Lines that agree in
+   all ROWS values of one of BANDS keys are candidates.
 3. Their full shingle sets are compared exactly.
 4. Connected components of the confirmed links and equal lines keep their
    first line, by document and line number; all others go.
@@ -13,22 +13,25 @@ place, so that one changed letter alters few of them.
 
 import random
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seastate.llm.names import unused_name
-from seastate.llm.similar_groups import similar_groups
+from seastate.llm.similar_groups import colliding, pair_values, similar_groups
 from seastate.session import work_dir, write_and_read
 
 SHINGLE = 5
 SIMILARITY = 0.75
-SIGNATURE = 32
-BANDS, ROWS = 28, 4  # miss 4 of 1000 pairs at the similarity limit, 1 at 0.8
-MATCHES = 12  # a pair at the similarity limit agrees in fewer once in 10^6 times
-MIN_CHARS = 16  # shorter lines are repeats only where they are equal
+SIGNATURE = 64
+BANDS, ROWS = 16, 4  # miss 3 of 1000 pairs at the similarity limit, 1 of 10,000 at 0.8
+MATCHES = 32  # a pair at the similarity limit agrees in fewer values 3 times in 10^6
+CHARS = 1 << 18  # characters whose shingles a task holds at a time, or one line
 
 # Evenly spread, so that values of one line come from different shingles.
-_MASKS = [int((k + random.Random(k).random()) * (1 << 32) / SIGNATURE) - (1 << 31) for k in range(SIGNATURE)]
+_MASKS = [np.uint32((k + random.Random(k).random()) * (1 << 32) / SIGNATURE) for k in range(SIGNATURE)]
+_PLACE = [np.uint64(random.Random(100 + k).getrandbits(64) | 1) for k in range(SHINGLE)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -37,54 +40,128 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("set_id", F.xxhash64("line"))
 
 
-def _units(line: Column) -> Column:
-    """A line at two bytes per character, which finds any place at once."""
-    return F.encode(line, "UTF-16BE")
-
-
-def _places(units: Column) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.length(units) / 2 - SHINGLE, F.lit(0)).cast("int"))
-
-
-def _shingle(units: Column, place: Column) -> Column:
-    """Hash of the SHINGLE characters from a place on."""
-    return F.hash(F.substring(units, place * 2 + 1, F.lit(2 * SHINGLE)))
-
-
-def shingles(line: Column) -> Column:
-    """The different shingles of a line, as hashes."""
-    once = F.transform(F.array(_units(line)), lambda units: F.transform(_places(units), lambda k: _shingle(units, k)))
-    return F.array_distinct(F.element_at(once, 1))
-
-
-def _signatures(lines: DataFrame) -> DataFrame:
-    """set_id and signature (MinHash values) of every different line."""
-    placed = lines.select("set_id", _units(F.col("line")).alias("units")).select("set_id", "units", F.explode(_places(F.col("units"))).alias("k"))
-    hashed = placed.select("set_id", _shingle(F.col("units"), F.col("k")).alias("h"))
-    least = hashed.groupBy("set_id").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(_MASKS)))
-    return least.select("set_id", F.array(*(f"m{k}" for k in range(SIGNATURE))).alias("signature"))
+def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of lines that are not empty, line after line, and
+    where each line starts.  A line shorter than a shingle is one by itself."""
+    full = [line if len(line) >= SHINGLE else line.ljust(SHINGLE, "\0") for line in lines]
+    sizes = np.fromiter(map(len, full), np.int64, len(full)) - (SHINGLE - 1)
+    codes = np.frombuffer("".join(full).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    h = sum(codes[k : len(codes) - SHINGLE + 1 + k] * _PLACE[k] for k in range(SHINGLE))
+    h = (h ^ (h >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    starts = np.cumsum(sizes) - sizes
+    # Shingles that cross into the next line are left out.
+    own = np.arange(sizes.sum()) + np.repeat(np.arange(len(full)) * (SHINGLE - 1), sizes)
+    return (h[own] >> np.uint64(32)).astype(np.uint32), starts
+
+
+def parts(*columns: list[str]):
+    """Slices of equally long lists of texts, of about CHARS characters each."""
+    at = held = 0
+    for k, row in enumerate(zip(*columns)):
+        size = sum(map(len, row))
+        if held and held + size > CHARS:
+            yield slice(at, k)
+            at, held = k, 0
+        held += size
+    if held:
+        yield slice(at, len(columns[0]))
+
+
+def signatures(lines: list[str]) -> np.ndarray:
+    """One row of SIGNATURE MinHash values per line."""
+    rows = [np.empty((0, SIGNATURE), np.uint32)]
+    for part in parts(lines):
+        h, starts = shingles(lines[part])
+        rows.append(np.stack([np.minimum.reduceat(h ^ mask, starts) for mask in _MASKS], axis=1))
+    return np.concatenate(rows)
+
+
+def band_keys(signed: np.ndarray) -> np.ndarray:
+    """One row of BANDS keys per signature."""
+    keys = np.zeros((len(signed), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
+    for k in range(ROWS):  # a band's values lie apart
+        keys = (keys ^ signed[:, k * BANDS : (k + 1) * BANDS]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return keys
+
+
+def similarities(xs: list[str], ys: list[str]) -> np.ndarray:
+    """Jaccard similarity of the shingle sets of each x and its y."""
+    out = [np.empty(0)]
+    for part in parts(xs, ys):
+        sets, n = [], len(xs[part])
+        for lines in (xs[part], ys[part]):
+            h, starts = shingles(lines)
+            line = np.repeat(np.arange(n, dtype=np.uint64), np.diff(starts, append=len(h)))
+            sets.append(np.unique((line << np.uint64(32)) | h))
+        count = lambda values: np.bincount((values >> np.uint64(32)).astype(np.int64), minlength=n)
+        common = count(np.intersect1d(*sets, assume_unique=True))
+        out.append(common / (count(sets[0]) + count(sets[1]) - common))
+    return np.concatenate(out)
+
+
+def shared_keys(texts: DataFrame) -> DataFrame:
+    """key, set_id and centrality of the keys that several of texts (set_id,
+    line) have.  A line is the more central the more lines it meets."""
+
+    def post(batches):
+        for b in batches:
+            keys = band_keys(signatures(b.column("line").to_pylist())).view(np.int64)
+            ids = np.repeat(b.column("set_id").to_numpy(zero_copy_only=False), BANDS)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(ids)], ["key", "set_id"])
+
+    posts = texts.select("set_id", "line").mapInArrow(post, "key long, set_id long")
+    # Most keys have one line: all are shuffled once, and only the others again.
+    shared = posts.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).where("lines > 1")
+    return shared.select("key", "set_id", F.sum("lines").over(Window.partitionBy("set_id")).alias("centrality"))
+
+
+def line_signatures(texts: DataFrame) -> DataFrame:
+    """set_id and signature of texts (set_id, line): the last byte of each value."""
+
+    def sign(batches):
+        for b in batches:
+            signed = signatures(b.column("line").to_pylist()).astype(np.uint8).view(np.int8)
+            yield pa.RecordBatch.from_arrays([b.column("set_id"), pa.array(list(signed), pa.list_(pa.int8()))], ["set_id", "signature"])
+
+    return texts.select("set_id", "line").mapInArrow(sign, "set_id long, signature array<tinyint>")
+
+
+def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose lines are at least that similar."""
+
+    def compare(batches):
+        for b in batches:
+            alike = similarities(b.column("x").to_pylist(), b.column("y").to_pylist()) >= similarity
+            yield b.select(["a", "b"]).filter(pa.array(alike))
+
+    return pair_values(pairs, texts, "line").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
 def duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document with lines to remove: id, copy (hash of its text) and
     removed, the numbers of those lines from 0 in order.
 
-    Blank lines stay, and of lines under MIN_CHARS characters only equal ones are repeats.  Lines with one 64-bit hash count as
-    equal: among 10^10 different lines about three pairs do so by chance.  A null or empty text has no lines.
-    Rows with the same id and text are one document, delivered again.
+    Blank lines stay.  Lines with one 64-bit hash count as equal: among 10^10
+    different lines about three pairs do so by chance.  A null or empty text
+    has no lines.  Rows with the same id and text are one document, delivered
+    again.
     """
     spark = docs.sparkSession
     store = lambda df, name: write_and_read(df, work_dir(spark, name))
     given = docs.select(docs[id_col].alias("id"), text_hash(docs[text_col]).alias("copy"), docs[text_col].alias("text"))
     lines = _lines(given)
     places = store(lines.select("id", "copy", "line_no", "set_id"), "lines")
-    signed = store(_signatures(lines.where(F.length("line") >= MIN_CHARS)), "signatures")
+    texts = store(lines.select("set_id", "line").dropDuplicates(["set_id"]), "texts")
+    posts = store(shared_keys(texts), "postings")
+    # Only lines with postings can have partners.
+    texts = store(texts.join(posts.select("set_id").distinct(), "set_id", "left_semi"), "texts")
+    signed = store(line_signatures(texts), "signatures")
 
-    def sets_of(wanted):
-        found = lines.join(wanted, "set_id", "left_semi").select("set_id", "line").dropDuplicates(["set_id"])
-        return found.select("set_id", shingles(F.col("line")).alias("shingles"))
+    def linked(pairs):
+        return similar(store(colliding(pairs, signed, SIGNATURE, MATCHES), "colliding"), texts, similarity)
 
-    roots = similar_groups(signed, sets_of, similarity, SIGNATURE, BANDS, ROWS, MATCHES, store).withColumnRenamed("node", "set_id")
+    roots = similar_groups(posts, signed, SIGNATURE, linked, store).withColumnRenamed("node", "set_id")
     grouped = places.join(roots, "set_id", "left").withColumn("group", F.coalesce("root", "set_id"))
     place = F.struct("id", "copy", "line_no")
     first = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -2,11 +2,14 @@
 
 1. A document is its set of 5-word shingles.  Documents with equal sets are
    one text from here on, however many copies there are.
-2. Texts that agree in all ROWS coordinates of one of BANDS keys of their
-   signatures are candidates; of long lists of such texts only as many pairs
-   are compared as it takes to know their groups.
-3. Pairs that agree in MATCHES coordinates are confirmed on the full sets.
-   Connected components of the confirmed links are the groups.
+2. A text is posted under pairs of a signature coordinate and its value.
+   Values that no other text has are left out, and a text with fewer than
+   MATCHES shared ones has no partner.  Of the others only the rarest are
+   posted: two texts that collide MATCHES times must do so among them, and the
+   MATCHES - 1 longest lists of each text need no merging.
+3. Pairs that collide in MATCHES coordinates are confirmed on the full sets.
+   Of long lists only as many pairs are compared as it takes to know their
+   groups, the connected components of the confirmed links.
 """
 
 from hashlib import blake2b
@@ -17,13 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastate.llm.similar_groups import similar_groups
+from seastate.llm.similar_groups import colliding, pair_values, similar_groups
 from seastate.session import work_dir, write_and_read
 
 WORDS = 5
 SIMILARITY = 0.75
 SIGNATURE = 64
-BANDS, ROWS = 64, 4  # miss a pair at the similarity limit about once in 10^5 times
 MATCHES = 28  # a pair at the similarity limit agrees in fewer once in 10^8 times
 
 _RANDOM = np.random.default_rng(7)
@@ -88,7 +90,8 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id and shingles of the texts whose id is in wanted (id, set_id)."""
+    """set_id and shingles of the texts in wanted (set_id, and the id and copy
+    of one document each).  Ids may be null or repeated."""
 
     def read(batches):
         shingles = Shingler()
@@ -96,7 +99,26 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             sets = [shingles(t).view(np.int64) for t in b.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column("set_id"), pa.array(sets, pa.list_(pa.int64()))], ["set_id", "shingles"])
 
-    return docs.join(wanted, "id").select("set_id", "text").mapInArrow(read, "set_id binary, shingles array<long>")
+    same = (F.xxhash64(docs["text"]) == wanted["copy"]) & docs["id"].eqNullSafe(wanted["id"])
+    read_once = docs.join(wanted, same).select("set_id", "text").mapInArrow(read, "set_id binary, shingles array<long>")
+    return read_once.dropDuplicates(["set_id"])  # a row may be repeated
+
+
+def rarest_values(texts: DataFrame) -> DataFrame:
+    """key, set_id and centrality: the postings of texts (set_id, signature)
+    under their rarest shared values."""
+    values = texts.select("set_id", F.posexplode("signature").alias("k", "value")).select("set_id", F.xxhash64("k", "value").alias("key"))
+    shared = values.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    own = values.join(shared, "key").groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("texts", "key"))).alias("own"))
+    rarest = F.slice("own", F.lit(1), F.size("own") - (MATCHES - 1))
+    centrality = F.aggregate("own", F.lit(0).cast("long"), lambda n, v: n + v["texts"])
+    return own.where(F.size("own") >= MATCHES).select("set_id", centrality.alias("centrality"), F.explode(rarest["key"]).alias("key"))
+
+
+def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose full sets of shingles are at least that similar."""
+    sized = pair_values(pairs, sets, "shingles").select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("sizes"))
+    return sized.where(F.col("common") >= similarity * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
 def document_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -114,10 +136,17 @@ def document_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     texts = store(rows.where("set_id is not null").dropDuplicates(["set_id"]), "texts")
     given = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
 
-    def sets_of(wanted):
-        return full_sets(given, rows.select("id", "set_id").join(wanted, "set_id").groupBy("set_id").agg(F.min("id").alias("id")))
+    posts = store(rarest_values(texts), "postings")
+    # Only texts with postings can have partners.
+    met = posts.select("set_id").distinct()
+    texts = store(texts.select("set_id", "signature").join(met, "set_id", "left_semi"), "signatures")
+    one = rows.join(met, "set_id").groupBy("set_id").agg(F.min(F.struct("id", "copy")).alias("one"))
+    sets = store(full_sets(given, one.select("set_id", "one.id", "one.copy")), "sets")
+
+    def linked(pairs):
+        return similar(store(colliding(pairs, texts, SIGNATURE, MATCHES), "colliding"), sets, similarity)
 
-    roots = similar_groups(texts, sets_of, similarity, SIGNATURE, BANDS, ROWS, MATCHES, store).withColumnRenamed("node", "set_id")
+    roots = similar_groups(posts, texts, SIGNATURE, linked, store).withColumnRenamed("node", "set_id")
     ids = rows.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("least"))
     groups = ids.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = groups.groupBy("root").agg(F.min("least").alias("component_id"))

@@ -1,43 +1,26 @@
 """Groups of alike texts, without comparing all pairs.
 
-1. A text is posted under keys of several coordinates of its MinHash signature.
-2. In a short posting list all texts meet; in a long one each meets the list's
-   most central text.  Pairs are confirmed on their full sets of shingles, and
-   connected components of the confirmed links are the groups so far.
-3. A long list whose texts are all in one group is done.  The texts of the
-   others are posted again, under their key joined with further coordinates,
-   and only those of different groups meet.  This goes on until no list is
-   left; from round to round longer lists count as short, so it ends however
-   much the texts have in common.
+1. Texts come posted under keys that alike texts share.  In a short posting
+   list all texts meet; in a long one each meets the list's most central text.
+   Confirmed pairs are links, and their connected components are the groups so
+   far.
+2. A long list whose texts are all in one group is done.  The texts of the
+   others are posted again, under their key joined with further coordinates of
+   their MinHash signatures, and only those of different groups meet.  This
+   goes on until no list is left.  Short lists keep their length throughout, so
+   the pairs of a round grow with its postings, not with their square.
 """
 
-import random
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seastate.llm.components import connected_components
 
 SHORT_LIST = 12
-GROWTH = 64  # by which the length of short lists grows from round to round
-# New keys per posting.  Two texts that agree in more than half of their
-# coordinates keep, on average, more common lists than they lose.
-BRANCHES = 2
-
-
-def postings(texts: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """key, set_id and centrality of the keys that several texts have.
-
-    texts has set_id and signature, an array of `size` numbers; each of the
-    `bands` keys joins `rows` of them.  A text is the more central the more
-    texts it meets.
-    """
-    r = random.Random(5)
-    keys = [F.xxhash64(F.lit(b), *(F.get("signature", F.lit(k)) for k in r.sample(range(size), rows))) for b in range(bands)]
-    posts = texts.select("set_id", F.explode(F.array(*keys)).alias("key"))
-    # Most keys have one text: all are shuffled once, and only the others again.
-    shared = posts.select("key", "set_id", F.count("*").over(Window.partitionBy("key")).alias("texts")).where("texts > 1")
-    return shared.select("key", "set_id", F.sum("texts").over(Window.partitionBy("set_id")).alias("centrality"))
+# Each split joins FURTHER coordinates to a key, in BRANCHES ways.  Texts that
+# agree in 3 of 4 coordinates stay together in 5 * 0.75 ** 5 = 1.2 new lists
+# for each old one; those that agree in half meet in ever fewer.
+BRANCHES, FURTHER = 5, 5
 
 
 def with_centre(lists: DataFrame) -> DataFrame:
@@ -48,14 +31,15 @@ def with_centre(lists: DataFrame) -> DataFrame:
     return lists.join(found.select("key", "n", F.col("top.set_id").alias("centre"), F.col("top.root").alias("centre_root")), "key")
 
 
-def candidate_pairs(lists: DataFrame, short_list: int) -> DataFrame:
+def candidate_pairs(lists: DataFrame) -> DataFrame:
     """Distinct (a, b) of different groups that meet in a list of with_centre."""
-    others = lists.where("root <> centre_root")
-    through = others.where(f"n > {short_list}").select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
-    short = others.where(f"n <= {short_list}").select("key", F.col("set_id").alias("a"), F.col("root").alias("root_a"))
-    every = lists.where(f"n <= {short_list}").select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"))
-    met = short.join(every, "key").where("root_a <> root_b").select("a", "b")
-    return through.unionByName(met).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    through = lists.where(f"n > {SHORT_LIST} and root <> centre_root").select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
+    member = F.struct("set_id", "root")
+    short = lists.where(f"n <= {SHORT_LIST}").groupBy("key").agg(F.array_sort(F.collect_list(member)).alias("members"))
+    one = short.select("members", F.posexplode("members").alias("at", "one"))
+    two = one.select("one", F.explode(F.slice("members", F.col("at") + 2, F.lit(SHORT_LIST))).alias("two"))
+    met = two.where("one.root <> two.root").select(F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b"))
+    return through.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(met).distinct()
 
 
 def pair_values(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -65,23 +49,19 @@ def pair_values(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     return pairs.join(one, "a").join(two, "b")
 
 
-def agreeing(pairs: DataFrame, texts: DataFrame, size: int, matches: int) -> DataFrame:
-    """The pairs whose signatures agree in `matches` coordinates or more."""
+def colliding(pairs: DataFrame, texts: DataFrame, size: int, matches: int) -> DataFrame:
+    """The pairs whose signatures, arrays of `size` numbers, agree in `matches`
+    coordinates or more."""
     same = sum(((F.get("x", F.lit(k)) == F.get("y", F.lit(k))).cast("int") for k in range(size)), F.lit(0))
     return pair_values(pairs, texts, "signature").where(same >= matches).select("a", "b")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose full sets of shingles are at least that similar."""
-    sized = pair_values(pairs, sets, "shingles").select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("sizes"))
-    return sized.where(F.col("common") >= similarity * (F.col("sizes") - F.col("common"))).select("a", "b")
-
-
-def split_lists(lists: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+def split_lists(lists: DataFrame, signed: DataFrame, size: int) -> DataFrame:
     """The texts of lists but their centres, which have met all others, under
     BRANCHES new keys each."""
-    own = lists.where("set_id <> centre").join(texts.select("set_id", "signature"), "set_id")
-    further = [F.xxhash64("key", F.lit(b), F.get("signature", F.pmod(F.xxhash64("key", F.lit(b)), F.lit(size)).cast("int"))) for b in range(BRANCHES)]
+    own = lists.where("set_id <> centre").join(signed.select("set_id", "signature"), "set_id")
+    value = lambda b, k: F.get("signature", F.pmod(F.xxhash64("key", F.lit(b), F.lit(k)), F.lit(size)).cast("int"))
+    further = [F.xxhash64("key", F.lit(b), *(value(b, k) for k in range(FURTHER))) for b in range(BRANCHES)]
     return own.select("set_id", "centrality", "root", F.explode(F.array(*further)).alias("key"))
 
 
@@ -91,26 +71,25 @@ def several_groups(lists: DataFrame) -> DataFrame:
     return lists.join(mixed.select("key"), "key", "left_semi")
 
 
-def similar_groups(texts: DataFrame, sets_of, similarity: float, size: int, bands: int, rows: int, matches: int, store) -> DataFrame:
-    """(node, root) of every text that links of at least `similarity` join to
-    others, as connected_components gives them.
+def similar_groups(posts: DataFrame, signed: DataFrame, size: int, linked, store) -> DataFrame:
+    """(node, root) of every text that links join to others, as
+    connected_components gives them.
 
-    texts has set_id and signature; sets_of(wanted) gives set_id and shingles
-    of the texts in wanted (set_id).  Pairs that agree in fewer than `matches`
-    coordinates are not compared further.  store(df, name) writes a table and
-    reads it again.
+    posts has key, set_id and centrality: the more central a text, the more
+    others it is alike.  signed has their set_id and signature, an array of
+    `size` numbers; linked(pairs) keeps the pairs (a, b) that are alike.
+    store(df, name) writes a table and reads it again.
     """
-    posts = store(postings(texts, size, bands, rows), "postings")
-    lists, links, short_list = with_centre(posts.withColumn("root", F.col("set_id"))), None, SHORT_LIST
+    lists, roots = with_centre(posts.withColumn("root", F.col("set_id"))), None
     while True:
-        pairs = store(agreeing(candidate_pairs(lists, short_list), texts, size, matches), "pairs")
-        sets = store(sets_of(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()), "sets")
-        found = store(similar(pairs, sets, similarity), "links")
-        links = found if links is None else links.unionByName(found)
-        roots = connected_components(links)
-        long = lists.where(f"n > {short_list}").drop("root", "n", "centre_root")
+        found = store(linked(store(candidate_pairs(lists), "pairs")), "links")
+        if roots is None:
+            roots = connected_components(found)
+        elif not found.isEmpty():  # groups so far take part as stars, however many links they had
+            roots = connected_components(found.unionByName(roots.toDF("a", "b")))
+        long = lists.where(f"n > {SHORT_LIST}").drop("root", "n", "centre_root")
         long = long.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        left = store(several_groups(split_lists(several_groups(long), texts, size)), "lists")
+        left = store(several_groups(split_lists(several_groups(long), signed, size)), "lists")
         if left.isEmpty():
             return roots
-        lists, short_list = with_centre(left), short_list * GROWTH
+        lists = with_centre(left)
