@@ -3,9 +3,9 @@
 Lines are compared by character shingles: the SHINGLE characters from every
 place, so that one changed letter alters few of them.
 
-1. Equal lines fall together first, combined before the shuffle.
-2. Every different line gives SIGNATURE MinHash values.  Lines that agree in
-   all ROWS values of one of BANDS keys are candidates.
+1. Every line gives SIGNATURE MinHash values; equal lines fall together.
+2. Lines that agree in all ROWS values of one of BANDS keys, and in MATCHES
+   values altogether, are candidates.
 3. Their full shingle sets are compared exactly.
 4. Connected components of the confirmed links and equal lines keep their
    first line, by document and line number; all others go.
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seastate.llm.names import unused_name
-from seastate.llm.similar_groups import colliding, pair_values, similar_groups
+from seastate.llm.similar_groups import meeting_texts, similar_groups
 from seastate.session import work_dir, write_and_read
 
 SHINGLE = 5
@@ -54,17 +54,16 @@ def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (h[own] >> np.uint64(32)).astype(np.uint32), starts
 
 
-def parts(*columns: list[str]):
-    """Slices of equally long lists of texts, of about CHARS characters each."""
+def parts(lines: list[str]):
+    """Slices of a list of texts, of about CHARS characters each."""
     at = held = 0
-    for k, row in enumerate(zip(*columns)):
-        size = sum(map(len, row))
+    for k, size in enumerate(map(len, lines)):
         if held and held + size > CHARS:
             yield slice(at, k)
             at, held = k, 0
         held += size
     if held:
-        yield slice(at, len(columns[0]))
+        yield slice(at, len(lines))
 
 
 def signatures(lines: list[str]) -> np.ndarray:
@@ -76,66 +75,35 @@ def signatures(lines: list[str]) -> np.ndarray:
     return np.concatenate(rows)
 
 
-def band_keys(signed: np.ndarray) -> np.ndarray:
-    """One row of BANDS keys per signature."""
-    keys = np.zeros((len(signed), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
-    for k in range(ROWS):  # a band's values lie apart
-        keys = (keys ^ signed[:, k * BANDS : (k + 1) * BANDS]) * np.uint64(0x9E3779B97F4A7C15)
-        keys ^= keys >> np.uint64(29)
-    return keys
-
-
-def similarities(xs: list[str], ys: list[str]) -> np.ndarray:
-    """Jaccard similarity of the shingle sets of each x and its y."""
-    out = [np.empty(0)]
-    for part in parts(xs, ys):
-        sets, n = [], len(xs[part])
-        for lines in (xs[part], ys[part]):
-            h, starts = shingles(lines)
-            line = np.repeat(np.arange(n, dtype=np.uint64), np.diff(starts, append=len(h)))
-            sets.append(np.unique((line << np.uint64(32)) | h))
-        count = lambda values: np.bincount((values >> np.uint64(32)).astype(np.int64), minlength=n)
-        common = count(np.intersect1d(*sets, assume_unique=True))
-        out.append(common / (count(sets[0]) + count(sets[1]) - common))
-    return np.concatenate(out)
-
-
-def shared_keys(texts: DataFrame) -> DataFrame:
-    """key, set_id and centrality of the keys that several of texts (set_id,
-    line) have.  A line is the more central the more lines it meets."""
-
-    def post(batches):
-        for b in batches:
-            keys = band_keys(signatures(b.column("line").to_pylist())).view(np.int64)
-            ids = np.repeat(b.column("set_id").to_numpy(zero_copy_only=False), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(ids)], ["key", "set_id"])
-
-    posts = texts.select("set_id", "line").mapInArrow(post, "key long, set_id long")
-    # Most keys have one line: all are shuffled once, and only the others again.
-    shared = posts.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).where("lines > 1")
-    return shared.select("key", "set_id", F.sum("lines").over(Window.partitionBy("set_id")).alias("centrality"))
+def bands(signed: np.ndarray) -> np.ndarray:
+    """One row of BANDS keys per signature, each made of the last bytes of ROWS
+    values that lie apart."""
+    rows = signed.astype(np.uint8).reshape(-1, ROWS, BANDS).transpose(0, 2, 1)
+    return np.ascontiguousarray(rows).view(np.int32).reshape(-1, BANDS)
 
 
 def line_signatures(texts: DataFrame) -> DataFrame:
-    """set_id and signature of texts (set_id, line): the last byte of each value."""
+    """set_id and signature (the keys of all bands) of texts (set_id, line)."""
 
     def sign(batches):
         for b in batches:
-            signed = signatures(b.column("line").to_pylist()).astype(np.uint8).view(np.int8)
-            yield pa.RecordBatch.from_arrays([b.column("set_id"), pa.array(list(signed), pa.list_(pa.int8()))], ["set_id", "signature"])
+            keys = pa.array(bands(signatures(b.column("line").to_pylist())).ravel())
+            starts = pa.array(np.arange(len(b) + 1, dtype=np.int32) * BANDS)
+            yield pa.RecordBatch.from_arrays([b.column("set_id"), pa.ListArray.from_arrays(starts, keys)], ["set_id", "signature"])
 
-    return texts.select("set_id", "line").mapInArrow(sign, "set_id long, signature array<tinyint>")
+    return texts.select("set_id", "line").mapInArrow(sign, "set_id long, signature array<int>")
 
 
-def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose lines are at least that similar."""
-
-    def compare(batches):
-        for b in batches:
-            alike = similarities(b.column("x").to_pylist(), b.column("y").to_pylist()) >= similarity
-            yield b.select(["a", "b"]).filter(pa.array(alike))
-
-    return pair_values(pairs, texts, "line").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+def shingle_sets(column: pa.Array) -> list[np.ndarray]:
+    """The sorted shingle set of every line."""
+    out, lines = [], column.to_pylist()
+    for part in parts(lines):
+        h, starts = shingles(lines[part])
+        line = np.repeat(np.arange(len(starts), dtype=np.uint64), np.diff(starts, append=len(h)))
+        values = np.unique((line << np.uint64(32)) | h)
+        ends = np.searchsorted(values, np.arange(1, len(starts), dtype=np.uint64) << np.uint64(32))
+        out += np.split(values.astype(np.uint32), ends)
+    return out
 
 
 def duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,16 +120,14 @@ def duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     given = docs.select(docs[id_col].alias("id"), text_hash(docs[text_col]).alias("copy"), docs[text_col].alias("text"))
     lines = _lines(given)
     places = store(lines.select("id", "copy", "line_no", "set_id"), "lines")
-    texts = store(lines.select("set_id", "line").dropDuplicates(["set_id"]), "texts")
-    posts = store(shared_keys(texts), "postings")
-    # Only lines with postings can have partners.
-    texts = store(texts.join(posts.select("set_id").distinct(), "set_id", "left_semi"), "texts")
-    signed = store(line_signatures(texts), "signatures")
-
-    def linked(pairs):
-        return similar(store(colliding(pairs, signed, SIGNATURE, MATCHES), "colliding"), texts, similarity)
-
-    roots = similar_groups(posts, signed, SIGNATURE, linked, store).withColumnRenamed("node", "set_id")
+    # Lines are long: they are signed where they are, and only those that met
+    # a partner are read again and moved.
+    signed = store(line_signatures(lines).dropDuplicates(["set_id"]), "signatures")
+    posts = signed.select("set_id", F.posexplode("signature").alias("place", "value"))
+    met = store(meeting_texts(posts, signed.withColumn("posted", F.lit(-1).cast("long")), MATCHES), "met")
+    wanted = store(met.select("set_id").distinct(), "wanted")
+    texts = lines.select("set_id", F.col("line").alias("content")).join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
+    roots = similar_groups(met, texts, shingle_sets, MATCHES, similarity).withColumnRenamed("node", "set_id")
     grouped = places.join(roots, "set_id", "left").withColumn("group", F.coalesce("root", "set_id"))
     place = F.struct("id", "copy", "line_no")
     first = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")

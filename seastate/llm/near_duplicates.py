@@ -8,8 +8,7 @@
    posted: two texts that collide MATCHES times must do so among them, and the
    MATCHES - 1 longest lists of each text need no merging.
 3. Pairs that collide in MATCHES coordinates are confirmed on the full sets.
-   Of long lists only as many pairs are compared as it takes to know their
-   groups, the connected components of the confirmed links.
+   Groups are the connected components of the confirmed links.
 """
 
 from hashlib import blake2b
@@ -20,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastate.llm.similar_groups import colliding, pair_values, similar_groups
+from seastate.llm.similar_groups import meeting_texts, similar_groups
 from seastate.session import work_dir, write_and_read
 
 WORDS = 5
@@ -104,21 +103,20 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return read_once.dropDuplicates(["set_id"])  # a row may be repeated
 
 
-def rarest_values(texts: DataFrame) -> DataFrame:
-    """key, set_id and centrality: the postings of texts (set_id, signature)
-    under their rarest shared values."""
-    values = texts.select("set_id", F.posexplode("signature").alias("k", "value")).select("set_id", F.xxhash64("k", "value").alias("key"))
-    shared = values.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
-    own = values.join(shared, "key").groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("texts", "key"))).alias("own"))
-    rarest = F.slice("own", F.lit(1), F.size("own") - (MATCHES - 1))
-    centrality = F.aggregate("own", F.lit(0).cast("long"), lambda n, v: n + v["texts"])
-    return own.where(F.size("own") >= MATCHES).select("set_id", centrality.alias("centrality"), F.explode(rarest["key"]).alias("key"))
+def sorted_sets(column: pa.Array) -> list[np.ndarray]:
+    """The sets in a column of full_sets."""
+    return np.split(column.flatten().to_numpy().view(np.uint64), np.cumsum(column.value_lengths().to_numpy())[:-1])
 
 
-def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose full sets of shingles are at least that similar."""
-    sized = pair_values(pairs, sets, "shingles").select("a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("sizes"))
-    return sized.where(F.col("common") >= similarity * (F.col("sizes") - F.col("common"))).select("a", "b")
+def rarest_values(texts: DataFrame) -> DataFrame:
+    """set_id, signature, rarest (the places and values that the text is posted
+    under: its rarest shared ones) and posted (a bit for each such place)."""
+    values = texts.select("set_id", F.posexplode("signature").alias("place", "value"))
+    shared = values.groupBy("place", "value").agg(F.count("*").alias("texts")).where("texts > 1")
+    own = values.join(shared, ["place", "value"]).groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("texts", "place", "value"))).alias("own"))
+    rarest = own.where(F.size("own") >= MATCHES).select("set_id", F.slice("own", F.lit(1), F.size("own") - (MATCHES - 1)).alias("rarest"))
+    posted = F.aggregate("rarest", F.lit(0).cast("long"), lambda bits, v: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), v["place"])))
+    return texts.select("set_id", "signature").join(rarest.withColumn("posted", posted), "set_id")
 
 
 def document_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,17 +134,12 @@ def document_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     texts = store(rows.where("set_id is not null").dropDuplicates(["set_id"]), "texts")
     given = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
 
-    posts = store(rarest_values(texts), "postings")
-    # Only texts with postings can have partners.
-    met = posts.select("set_id").distinct()
-    texts = store(texts.select("set_id", "signature").join(met, "set_id", "left_semi"), "signatures")
-    one = rows.join(met, "set_id").groupBy("set_id").agg(F.min(F.struct("id", "copy")).alias("one"))
-    sets = store(full_sets(given, one.select("set_id", "one.id", "one.copy")), "sets")
-
-    def linked(pairs):
-        return similar(store(colliding(pairs, texts, SIGNATURE, MATCHES), "colliding"), sets, similarity)
-
-    roots = similar_groups(posts, texts, SIGNATURE, linked, store).withColumnRenamed("node", "set_id")
+    signed = store(rarest_values(texts), "postings")
+    posts = signed.select("set_id", F.explode("rarest").alias("v")).select("set_id", "v.place", "v.value")
+    met = store(meeting_texts(posts, signed.drop("rarest"), MATCHES), "met")
+    one = rows.join(met.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min(F.struct("id", "copy")).alias("one"))
+    sets = full_sets(given, one.select("set_id", "one.id", "one.copy")).withColumnRenamed("shingles", "content")
+    roots = similar_groups(met, sets, sorted_sets, MATCHES, similarity).withColumnRenamed("node", "set_id")
     ids = rows.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("least"))
     groups = ids.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = groups.groupBy("root").agg(F.min("least").alias("component_id"))

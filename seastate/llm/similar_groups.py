@@ -1,95 +1,163 @@
-"""Groups of alike texts, without comparing all pairs.
-
-1. Texts come posted under keys that alike texts share.  In a short posting
-   list all texts meet; in a long one each meets the list's most central text.
-   Confirmed pairs are links, and their connected components are the groups so
-   far.
-2. A long list whose texts are all in one group is done.  The texts of the
-   others are posted again, under their key joined with further coordinates of
-   their MinHash signatures, and only those of different groups meet.  This
-   goes on until no list is left.  Short lists keep their length throughout, so
-   the pairs of a round grow with its postings, not with their square.
-"""
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from seastate.llm.components import connected_components
-
-SHORT_LIST = 12
-# Each split joins FURTHER coordinates to a key, in BRANCHES ways.  Texts that
-# agree in 3 of 4 coordinates stay together in 5 * 0.75 ** 5 = 1.2 new lists
-# for each old one; those that agree in half meet in ever fewer.
-BRANCHES, FURTHER = 5, 5
-
-
-def with_centre(lists: DataFrame) -> DataFrame:
-    """lists (key, set_id, centrality, root) with the length n of each text's
-    list, and its most central text as centre and centre_root."""
-    top = F.max(F.struct("centrality", "set_id", "root"))
-    found = lists.groupBy("key").agg(F.count("*").alias("n"), top.alias("top"))
-    return lists.join(found.select("key", "n", F.col("top.set_id").alias("centre"), F.col("top.root").alias("centre_root")), "key")
+"""Groups of alike texts, found in the lists of texts that share a key.
 
+A text comes with a signature of COORDINATES values, laid out in places of one
+or more coordinates each, and is posted under some of its places and what they
+hold.
 
-def candidate_pairs(lists: DataFrame) -> DataFrame:
-    """Distinct (a, b) of different groups that meet in a list of with_centre."""
-    through = lists.where(f"n > {SHORT_LIST} and root <> centre_root").select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
-    member = F.struct("set_id", "root")
-    short = lists.where(f"n <= {SHORT_LIST}").groupBy("key").agg(F.array_sort(F.collect_list(member)).alias("members"))
-    one = short.select("members", F.posexplode("members").alias("at", "one"))
-    two = one.select("one", F.explode(F.slice("members", F.col("at") + 2, F.lit(SHORT_LIST))).alias("two"))
-    met = two.where("one.root <> two.root").select(F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b"))
-    return through.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(met).distinct()
-
-
-def pair_values(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """pairs with `name` of a and of b as x and y."""
-    one = values.select(F.col("set_id").alias("a"), F.col(name).alias("x"))
-    two = values.select(F.col("set_id").alias("b"), F.col(name).alias("y"))
-    return pairs.join(one, "a").join(two, "b")
+1. Within each list, signatures are compared in blocks of a matrix, so that a
+   pair costs a few nanoseconds and no row.  A pair that shares several lists
+   counts in the one of its first common place only.
+2. Texts that met a partner get their contents, and pairs are confirmed on
+   these.  Pairs that confirmed links connect already are passed over.
+3. Connected components of the links are the groups.
 
+A list of more than TILE texts is cut into parts, and every two parts meet in a
+task of their own: no pair is left out, and no task holds more than two parts.
+"""
 
-def colliding(pairs: DataFrame, texts: DataFrame, size: int, matches: int) -> DataFrame:
-    """The pairs whose signatures, arrays of `size` numbers, agree in `matches`
-    coordinates or more."""
-    same = sum(((F.get("x", F.lit(k)) == F.get("y", F.lit(k))).cast("int") for k in range(size)), F.lit(0))
-    return pair_values(pairs, texts, "signature").where(same >= matches).select("a", "b")
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from seastate.llm.components import connected_components
 
-def split_lists(lists: DataFrame, signed: DataFrame, size: int) -> DataFrame:
-    """The texts of lists but their centres, which have met all others, under
-    BRANCHES new keys each."""
-    own = lists.where("set_id <> centre").join(signed.select("set_id", "signature"), "set_id")
-    value = lambda b, k: F.get("signature", F.pmod(F.xxhash64("key", F.lit(b), F.lit(k)), F.lit(size)).cast("int"))
-    further = [F.xxhash64("key", F.lit(b), *(value(b, k) for k in range(FURTHER))) for b in range(BRANCHES)]
-    return own.select("set_id", "centrality", "root", F.explode(F.array(*further)).alias("key"))
+COORDINATES = 64
+TILE = 1024
+SHORT_LIST = 16  # lists up to this length are compared together
+BLOCK = 64  # texts of a longer list that are compared with all others at a time
+PARTNERS = 128  # partners of a text whose contents are compared at a time
+
+
+def in_tiles(posts: DataFrame, signed: DataFrame) -> DataFrame:
+    """The texts of all lists that have several, with the tile in which they
+    meet others, and their side: 0 and 1 meet each other, 2 meets all."""
+    lists = posts.withColumn("n", F.count("*").over(Window.partitionBy("place", "value"))).where("n > 1").join(signed, "set_id")
+    parts = F.ceil(F.col("n") / TILE).cast("int")
+    lists = lists.withColumn("part", F.pmod(F.xxhash64("set_id"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    side = F.when(F.col("part") == F.col("other"), 2).otherwise((F.col("part") > F.col("other")).cast("int"))
+    tile = F.xxhash64("place", "value", F.least("part", "other"), F.greatest("part", "other"))
+    return lists.select(tile.alias("tile"), "place", side.alias("side"), "posted", "set_id", "signature")
+
+
+def by_tile(lists: DataFrame) -> DataFrame:
+    return lists.repartition("tile").sortWithinPartitions("tile")
+
+
+def whole_tiles(batches):
+    """The same rows in batches that cut no tile in two."""
+    rest = []
+    for b in batches:
+        tile = b.column("tile").to_numpy()
+        cuts = np.flatnonzero(tile[1:] != tile[:-1]) + 1
+        if rest and len(tile) and rest[-1].column("tile")[-1].as_py() != tile[0]:
+            cuts = np.append(0, cuts)
+        if len(cuts):
+            yield from joined([*rest, b.slice(0, cuts[-1])])
+            rest = []
+        rest.append(b.slice(cuts[-1] if len(cuts) else 0))
+    yield from joined(rest)
+
+
+def joined(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """The batches as one, or none if they have no rows."""
+    return pa.Table.from_batches(batches).combine_chunks().to_batches() if sum(map(len, batches)) else []
+
+
+def meeting(b: pa.RecordBatch, matches: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers u, v of the pairs in a batch of whole tiles whose signatures
+    agree in `matches` coordinates or more, in order of u."""
+    tile, place, side, posted = (b.column(c).to_numpy() for c in ("tile", "place", "side", "posted"))
+    held = b.column("signature").flatten().to_numpy().reshape(len(b), -1)
+    # A byte of each coordinate is compared; by chance one in 256 agrees besides.
+    low = np.ascontiguousarray(held.view(np.uint8).reshape(len(b), COORDINATES, -1)[:, :, 0])
+    starts = np.flatnonzero(np.append(True, tile[1:] != tile[:-1]))
+    sizes = np.diff(starts, append=len(b))
+    places = np.arange(held.shape[1])
+
+    def counted_here(u, v):
+        apart = (side[u] == 2) | (side[u] != side[v])
+        u, v = u[apart], v[apart]
+        common = (held[u] == held[v]) & ((posted[u] & posted[v])[:, None] >> places & 1).astype(bool)
+        here = common.any(axis=1) & (common.argmax(axis=1) == place[u])
+        return u[here], v[here]
+
+    found = [(np.empty(0, np.int64),) * 2]
+    short = np.repeat(sizes <= SHORT_LIST, sizes)
+    for d in range(1, SHORT_LIST):
+        u = np.flatnonzero(short[:-d] & (tile[d:] == tile[:-d]))
+        if not len(u):
+            break
+        u = u[np.count_nonzero(low[u] == low[u + d], axis=1) >= matches]
+        found.append(counted_here(u, u + d))
+    columns = np.ascontiguousarray(low.T)
+    for start, size in zip(starts[sizes > SHORT_LIST], sizes[sizes > SHORT_LIST]):
+        for at in range(start, start + size, BLOCK):
+            one, all_after = columns[:, at : min(at + BLOCK, start + size)], columns[:, at : start + size]
+            same = np.zeros((one.shape[1], all_after.shape[1]), np.uint8)
+            for x, y in zip(one, all_after):
+                same += x[:, None] == y
+            u, v = np.nonzero(np.triu(same >= matches, 1))
+            found.append(counted_here(u + at, v + at))
+    u, v = map(np.concatenate, zip(*found))
+    order = np.argsort(u, kind="stable")
+    return u[order], v[order]
+
+
+def confirmed(u: np.ndarray, v: np.ndarray, sets: list[np.ndarray], similarity: float) -> tuple[list, list]:
+    """Those of the pairs (in order of u) whose sets, sorted and without
+    repeats, have at least that Jaccard similarity, but for pairs that others
+    connect already."""
+    group, sizes = np.arange(len(sets)), np.fromiter(map(len, sets), np.int64, len(sets))
+    one, two = [], []
+    firsts = np.flatnonzero(np.diff(u, prepend=-1))
+    for first, end in zip(firsts, np.append(firsts[1:], len(u))):
+        x, own = sets[u[first]], u[first]
+        for at in range(first, end, PARTNERS):
+            others = v[at : min(at + PARTNERS, end)]
+            others = others[group[others] != group[own]]
+            others = others[np.minimum(sizes[others], len(x)) >= similarity * np.maximum(sizes[others], len(x))]
+            if not len(others):
+                continue
+            values = np.concatenate([sets[k] for k in others])
+            hit = x[np.minimum(np.searchsorted(x, values), len(x) - 1)] == values
+            common = np.add.reduceat(hit, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            for k in others[common >= similarity * (len(x) + sizes[others] - common)]:
+                one.append(own)
+                two.append(k)
+                group[group == group[k]] = group[own]
+    return one, two
+
+
+def meeting_texts(posts: DataFrame, signed: DataFrame, matches: int) -> DataFrame:
+    """The texts that meet a partner, with the tiles where they do.
+
+    posts has set_id, place and value.  signed has set_id, signature (an array
+    of int for its places) and posted, whose bit k says whether place k is
+    posted.
+    """
+    lists = in_tiles(posts, signed)
 
+    def meet(batches):
+        for b in whole_tiles(batches):
+            yield b.take(pa.array(np.unique(np.concatenate(meeting(b, matches)))))
 
-def several_groups(lists: DataFrame) -> DataFrame:
-    """The lists whose texts are not all in one group."""
-    mixed = lists.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
-    return lists.join(mixed.select("key"), "key", "left_semi")
+    return by_tile(lists).mapInArrow(meet, lists.schema)
 
 
-def similar_groups(posts: DataFrame, signed: DataFrame, size: int, linked, store) -> DataFrame:
+def similar_groups(met: DataFrame, contents: DataFrame, read, matches: int, similarity: float) -> DataFrame:
     """(node, root) of every text that links join to others, as
     connected_components gives them.
 
-    posts has key, set_id and centrality: the more central a text, the more
-    others it is alike.  signed has their set_id and signature, an array of
-    `size` numbers; linked(pairs) keeps the pairs (a, b) that are alike.
-    store(df, name) writes a table and reads it again.
+    met comes from meeting_texts, contents has set_id and content; read turns a
+    column of contents into sorted sets of numbers.
     """
-    lists, roots = with_centre(posts.withColumn("root", F.col("set_id"))), None
-    while True:
-        found = store(linked(store(candidate_pairs(lists), "pairs")), "links")
-        if roots is None:
-            roots = connected_components(found)
-        elif not found.isEmpty():  # groups so far take part as stars, however many links they had
-            roots = connected_components(found.unionByName(roots.toDF("a", "b")))
-        long = lists.where(f"n > {SHORT_LIST}").drop("root", "n", "centre_root")
-        long = long.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        left = store(several_groups(split_lists(several_groups(long), signed, size)), "lists")
-        if left.isEmpty():
-            return roots
-        lists = with_centre(left)
+    kind = met.schema["set_id"].dataType.simpleString()
+
+    def link(batches):
+        for b in whole_tiles(batches):
+            u, v = meeting(b, matches)
+            pairs = confirmed(u, v, read(b.column("content")), similarity)
+            yield pa.RecordBatch.from_arrays([b.column("set_id").take(pa.array(k, pa.int64())) for k in pairs], ["a", "b"])
+
+    return connected_components(by_tile(met.join(contents, "set_id")).mapInArrow(link, f"a {kind}, b {kind}"))
