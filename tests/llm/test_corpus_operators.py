@@ -224,6 +224,20 @@ def test_lines_with_one_changed_letter_are_repeats(spark):
     assert {r.id: r.removed for r in line_dedup.duplicate_lines(docs).collect()} == {2: [*range(len(lines))]}
 
 
+def test_a_family_of_alike_beginnings_takes_few_jobs(spark):
+    common = prose(300, 30, 10**6)
+    lines = [f"{common} {prose(301 + k, 5, 10**6)}" for k in range(300)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    spark.sparkContext.setJobGroup("families", "lines that begin alike")
+    try:
+        got = {r.id for r in line_dedup.duplicate_lines(docs).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    groups = groups_of([{t[k : k + 5] for k in range(len(t) - 4)} for t in lines], 0.75)
+    assert got == {k for k, g in enumerate(groups) if g in groups[:k]}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("families")) < 60
+
+
 def test_components_of_random_graphs(spark):
     r = random.Random(2)
     edges = [(r.randrange(80), r.randrange(80)) for _ in range(60)] + [(k, k + 1) for k in range(100, 130)]
