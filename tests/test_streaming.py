@@ -1,6 +1,9 @@
 """Streaming and incremental jobs reach the batch jobs' results."""
 
+import os
 import tempfile
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,10 +52,6 @@ def test_stream_hourly_equals_batch(spark, tables):
 def test_incremental_ingest_over_several_batches(spark, data_root):
     """Data files arrive before their system logs, over three batches, so
     files start as orphans or in a provisional group and are re-grouped."""
-    import os
-    import tempfile
-    import time
-
     src = f"{data_root}/sf0.001"
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for t in ("firmware_registry", "sys_lines", "flt_lines", "spc_lines", "loc_lines", "gps_lines", "sst_lines"):
@@ -66,18 +65,15 @@ def test_incremental_ingest_over_several_batches(spark, data_root):
     assert len([f for f in os.listdir(f"{root}/card_files.parquet") if f.endswith(".parquet")]) == 3
     want = rows_of_spark(Fleet(spark, src).bulk.select(*BULK))
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ingest"
-    got = rows_of_spark(streams.ingest_cards_incremental(spark, root, out=out).select(*BULK))
+    got = rows_of_spark(streams.ingest_cards_incremental(spark, root, out=out, batch_bytes=1).select(*BULK))
     assert got == want
-    again = rows_of_spark(streams.ingest_cards_incremental(spark, root, out=out).select(*BULK))
+    again = rows_of_spark(streams.ingest_cards_incremental(spark, root, out=out, batch_bytes=1).select(*BULK))
     assert again == want
 
 
 def test_stream_bulk_revises_files_across_batches(spark, data_root):
     """SPC lines arrive in three batches cut by line number, so every file's
     kept averages are recomputed as its later lines arrive."""
-    import tempfile
-    import time
-
     src = f"{data_root}/sf0.01"
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for t in ("firmware_registry", "card_files", "sys_lines"):
