@@ -124,3 +124,25 @@ def test_findings_start_again_after_a_stopped_first_write(spark, tables, tmp_pat
     cols = ["device_id", "file_name", "line_no", "rule"]
     want = rows_of_spark(jobs.validate_cards(spark, root).select(*cols))
     assert rows_of_spark(streams.stream_findings(spark, root, out=str(tmp_path)).select(*cols)) == want
+
+
+def _batches(checkpoint) -> int:
+    return len([f for f in os.listdir(checkpoint / "commits") if not f.startswith(".")])
+
+
+def test_hours_count_late_and_repeated_rows_once(spark, tmp_path):
+    """Made-up displacement lines in three batches: the second repeats a line and
+    adds a late one to the first hour, the third is of another buoy."""
+    def lines(*rows):
+        made = [(d, "0001_FLT.CSV", n, f"0,{epoch},0,0,{z},0,0") for d, n, epoch, z in rows]
+        df = spark.createDataFrame(made, "device_id bigint, file_name string, line_no int, line string")
+        df.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/flt_lines.parquet")
+        time.sleep(1.1)  # distinct modification times give the arrival order
+
+    lines((1, 2, 7200, 1000), (1, 3, 7201, 3000), (1, 4, 10800, 5000))
+    lines((1, 3, 7201, 3000), (1, 5, 7202, -8000))
+    lines((2, 2, 7200, 4000))
+    hours = streams.stream_displacement_hourly(spark, f"{tmp_path}/in", out=f"{tmp_path}/out", batch_bytes=1)
+    assert _batches(tmp_path / "out/progress") == 3
+    got = hours.selectExpr("device_id", "unix_seconds(hour)", "n", "round(z_mean, 6)", "z_abs_max").collect()
+    assert sorted(map(tuple, got)) == [(1, 7200, 3, -1.333333, 8.0), (1, 10800, 1, 5.0, 5.0), (2, 7200, 1, 4.0, 4.0)]
