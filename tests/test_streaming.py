@@ -126,6 +126,12 @@ def test_findings_start_again_after_a_stopped_first_write(spark, tables, tmp_pat
     assert rows_of_spark(streams.stream_findings(spark, root, out=str(tmp_path)).select(*cols)) == want
 
 
+def _in_files(spark, df, path, n):
+    """Writes df's rows dealt over n Parquet files."""
+    df.repartition(n).write.parquet(path)
+    assert len(list(Path(path).glob("*.parquet"))) == n
+
+
 def _batches(checkpoint) -> int:
     return len([f for f in os.listdir(checkpoint / "commits") if not f.startswith(".")])
 
@@ -146,3 +152,19 @@ def test_hours_count_late_and_repeated_rows_once(spark, tmp_path):
     assert _batches(tmp_path / "out/progress") == 3
     got = hours.selectExpr("device_id", "unix_seconds(hour)", "n", "round(z_mean, 6)", "z_abs_max").collect()
     assert sorted(map(tuple, got)) == [(1, 7200, 3, -1.333333, 8.0), (1, 10800, 1, 5.0, 5.0), (2, 7200, 1, 4.0, 4.0)]
+
+
+def test_findings_over_several_batches(spark, tables, tmp_path):
+    root = tables("odd")
+    for t in ("firmware_registry", "card_files", "sys_lines"):
+        spark.read.parquet(f"{root}/{t}.parquet").write.parquet(f"{tmp_path}/in/{t}.parquet")
+    for t in ("flt_lines", "loc_lines", "sst_lines"):
+        given = spark.read.parquet(f"{root}/{t}.parquet")
+        _in_files(spark, given.unionByName(given), f"{tmp_path}/in/{t}.parquet", 2)
+    cols = ["device_id", "file_name", "line_no", "rule", "observed", "expected"]
+    want = rows_of_spark(jobs.validate_cards(spark, root).select(*cols))
+    got = streams.stream_findings(spark, f"{tmp_path}/in", out=f"{tmp_path}/out", batch_bytes=1)
+    assert _batches(tmp_path / "out/progress") == 2
+    assert rows_of_spark(got.select(*cols)) == want
+    stored = spark.read.parquet(f"{tmp_path}/out/findings")
+    assert stored.count() == len(want)
