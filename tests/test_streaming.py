@@ -84,7 +84,7 @@ def test_stream_bulk_revises_files_across_batches(spark, data_root):
             f"{root}/spc_lines.parquet")
         time.sleep(1.1)
     want = rows_of_spark(Fleet(spark, src).bulk.select(*BULK))
-    got = rows_of_spark(streams.stream_bulk_parameters(spark, root).select(*BULK))
+    got = rows_of_spark(streams.stream_bulk_parameters(spark, root, batch_bytes=1).select(*BULK))
     assert got == want
 
 
@@ -136,6 +136,18 @@ def _batches(checkpoint) -> int:
     return len([f for f in os.listdir(checkpoint / "commits") if not f.startswith(".")])
 
 
+def test_many_small_files_make_one_batch(spark, data_root, tmp_path):
+    src = f"{data_root}/sf0.001"
+    for t in ("firmware_registry", "sys_lines"):
+        spark.read.parquet(f"{src}/{t}.parquet").write.parquet(f"{tmp_path}/in/{t}.parquet")
+    for t in ("card_files", "flt_lines", "loc_lines", "sst_lines", "spc_lines"):
+        _in_files(spark, spark.read.parquet(f"{src}/{t}.parquet"), f"{tmp_path}/in/{t}.parquet", 3)
+    for job, progress in ((streams.ingest_cards_incremental, "checkpoint"), (streams.stream_bulk_parameters, "checkpoint"),
+                          (streams.stream_findings, "progress"), (streams.stream_displacement_hourly, "progress")):
+        job(spark, f"{tmp_path}/in", out=f"{tmp_path}/{job.__name__}")
+        assert _batches(tmp_path / job.__name__ / progress) == 1, job.__name__
+
+
 def test_hours_count_late_and_repeated_rows_once(spark, tmp_path):
     """Made-up displacement lines in three batches: the second repeats a line and
     adds a late one to the first hour, the third is of another buoy."""
