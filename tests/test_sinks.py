@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from seastate.session import write_and_read
 from seastate.sinks import formats
 from seastate.sinks.tables import merge_keyed, read_version, write_version
 from seastate.sinks.text import read_ordered_text, write_ordered_text
@@ -97,3 +98,10 @@ def test_version_whose_write_stopped_does_not_count(spark):
     assert [tuple(r) for r in read_version(spark, path).collect()] == [(1, 1.0)]
     assert write_version(spark.createDataFrame([(1, 2.0)], "k int, v double"), path) == 2
     assert [tuple(r) for r in read_version(spark, path).collect()] == [(1, 2.0)]
+
+
+def test_each_folder_gets_one_file_however_many_tasks_hold_its_rows(spark, tmp_path):
+    df = spark.range(4000).selectExpr("id", "id % 7 AS device_id", "cast(id % 3 AS int) AS version_group").repartition(16)
+    back = write_and_read(df, f"{tmp_path}/t", ["device_id", "version_group"])
+    assert len(list(tmp_path.glob("t/*/*/*.parquet"))) == 21
+    assert sorted(map(tuple, back.collect())) == [(i, i % 7, i % 3) for i in range(4000)]
