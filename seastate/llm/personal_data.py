@@ -50,7 +50,6 @@ NEEDS = {
 CREDENTIAL = r"(?i)(?:token|secret|password|passwd|pwd|api.?key)\W{1,5}$"
 SPELLED = r"[A-Za-z0-9] ?(?:\(at\)|\[at\]) ?[A-Za-z0-9-]+\.[A-Za-z0-9]"  # an address with its @ written out
 CONTEXT = 16  # characters before a candidate that labels look at
-TRAINING_CANDIDATES = 20_000  # the trees are fitted on at most about so many
 PRECISION = 0.98
 
 _SPAN = "array<struct<start: int, end: int, value: string>>"
@@ -144,16 +143,14 @@ def form_features(c: DataFrame) -> DataFrame:
 def scored(candidates: DataFrame) -> DataFrame | None:
     """candidates with a score, and whether it reaches the threshold.
 
-    Trees are fitted on one half of a sample of about TRAINING_CANDIDATES, the
-    threshold is the lowest score from which on PRECISION of the other half's
-    candidates are personal.  None if the sample has only one class.
+    Trees are fitted on one half of all candidates, the threshold is the lowest
+    score from which on PRECISION of the other half's candidates are personal.
+    None if the first half has only one class.
     """
-    total = candidates.count()
     part = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(1 << 20))
-    sample = candidates.where(part < int((1 << 20) * min(1.0, TRAINING_CANDIDATES / max(total, 1))))
     names = [f"f{k}" for k in range(12)]
     vectors = VectorAssembler(inputCols=names, outputCol="features")
-    fit, held = sample.where(part % 2 == 0), sample.where(part % 2 == 1)
+    fit, held = candidates.where(part % 2 == 0), candidates.where(part % 2 == 1)
     if fit.select("personal").distinct().count() < 2:
         return None
     trees = GBTClassifier(labelCol="personal", maxIter=8, maxDepth=4, seed=1, checkpointInterval=-1)

@@ -300,6 +300,16 @@ def test_addresses_with_a_written_out_at_are_found(spark):
     assert {r.doc_id for r in found if r.spans} == {*range(90)}
 
 
+def test_trees_learn_from_half_of_all_candidates(spark, monkeypatch):
+    features = [f"cast(id * {k + 1} % 11 AS double) AS f{k}" for k in range(12)]
+    rows = spark.range(60_000).selectExpr("id AS row", "0 AS start", "4 AS kind", "cast(id % 11 < 3 AS double) AS personal", *features)
+    fit, seen = personal_data.GBTClassifier.fit, []
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, df: seen.append(df.count()) or fit(self, df))
+    chosen = personal_data.scored(rows)
+    assert seen == [rows.where("pmod(xxhash64(row, start, kind), 2) = 0").count()]
+    assert chosen.where("personal = 1").count() == rows.where("personal = 1").count()
+
+
 def test_passages_are_found_where_they_are(spark):
     common, fuzzy = prose(7, 60, 10**6), prose(8, 150, 10**6)
     rows = [(1, f"{prose(10, 100)} {common} {prose(11, 50)}"), (2, f"{prose(12, 10)} {common}"), (3, prose(13, 300)), (4, f"{prose(14, 20)} {fuzzy}"), (5, edited(fuzzy, 40)), (6, None)]
