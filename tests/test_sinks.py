@@ -3,12 +3,15 @@
 import glob
 import tempfile
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
 from seastate.session import write_and_read
 from seastate.sinks import formats
 from seastate.sinks.tables import merge_keyed, read_version, write_version
-from seastate.sinks.text import read_ordered_text, write_ordered_text
+from seastate.plans import products
+from seastate.sinks.text import read_ordered_text, write_ordered_text, write_text_tables
 
 
 def fresh():
@@ -77,6 +80,37 @@ def test_parts_hold_whole_groups_or_fixed_numbers_of_lines(spark):
     assert back.where("line <> cast(seq as string)").isEmpty() and back.count() == 292
 
 
+def test_text_tables_keep_order_and_small_ones_are_one_file(spark, tmp_path):
+    rows = [(1, 0, f, k) for f, n in (("0000", 30), ("0001", 250), ("0002", 40)) for k in range(2, n + 2)]
+    rows += [(2, 1, f, k) for f in ("0000", "0001", "0003") for k in range(5, 35)]
+    df = spark.createDataFrame(rows, "device_id bigint, version_group int, file_name string, line_no int").repartition(6)
+    path = str(tmp_path / "t")
+    write_text_tables(df, path, products.GROUP, F.concat_ws(",", "file_name", "line_no"), "# head", lines_per_part=100)
+    for device, group in ((1, 0), (2, 1)):
+        files = sorted((tmp_path / "t" / f"device_id={device}" / f"version_group={group}").glob("part-*"))
+        want = ["# head"] + [f"{f},{k}" for d, _, f, k in rows if d == device]
+        assert sum((f.read_text().splitlines() for f in files), []) == want
+        assert (len(files) == 1) == (device == 2)
+    back = read_ordered_text(spark, path, products.GROUP, first_seq=-1)
+    assert sorted((r.device_id, r.seq) for r in back.collect()) == [(1, k) for k in range(-1, 320)] + [(2, k) for k in range(-1, 90)]
+
+
+def test_series_are_worked_out_once_for_their_text(spark, monkeypatch, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            seen.add(len(b))
+            yield b
+
+    schema = "device_id bigint, version_group int, file_name string, line_no int, epoch double, temp_c double"
+    df = spark.createDataFrame([(1, 0, "0000_SST.CSV", k, 1.6e9 + k, k / 8) for k in range(2, 52)], schema)
+    monkeypatch.setattr(products, "series_frames", lambda fleet, names: {"sst": df.mapInPandas(count, schema)})
+    products.write_series_csv(SimpleNamespace(spark=spark), str(tmp_path / "t"), ["sst"])
+    assert seen.value == 50
+    assert products.read_series_csv(spark, str(tmp_path / "t")).count() == 51
+
+
 def test_merge_keyed_updates_inserts_deletes(spark):
     path = fresh()
     schema = "k long, v double"
