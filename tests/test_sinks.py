@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seastate.session import write_and_read
 from seastate.sinks import formats
 from seastate.sinks.tables import merge_keyed, read_version, write_version
+from seastate.operators.logs import number_lines
 from seastate.plans import products
 from seastate.sinks.text import read_ordered_text, write_ordered_text, write_text_tables
 
@@ -111,6 +112,15 @@ def test_series_are_worked_out_once_for_their_text(spark, monkeypatch, tmp_path)
     assert products.read_series_csv(spark, str(tmp_path / "t")).count() == 51
 
 
+def test_numbering_moves_the_lines_of_a_file_once(spark):
+    schema = "device_id bigint, version_group int, kind string, file_name string, line_no int, line string, is_header boolean"
+    df = spark.createDataFrame([(1, 0, "LOC", f, k, f"{f}{k}", k == 1) for f in "ab" for k in (1, 2, 3)], schema)
+    out = number_lines(df.repartition("device_id", "file_name"))
+    assert [r.line for r in out.orderBy("seq").collect()] == ["a1", "a2", "a3", "b2", "b3"]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "hashpartitioning" in x and "kind" in x and "file_name" in x]
+
+
 def test_merge_keyed_updates_inserts_deletes(spark):
     path = fresh()
     schema = "k long, v double"
