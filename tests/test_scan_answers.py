@@ -32,6 +32,17 @@ def test_scan_displacement(lines):
     assert rows(series.scan_displacement(again), "line_no", "epoch", "x_m", "y_m", "z_m") == [(2, 100.4, 1.5, -0.02, 0.007), (5, 101.6, 0.0, 0.0, -1.0)]
 
 
+def test_numbers_and_line_ends(lines):
+    odd = lines("0001_LOC.CSV", "h", "5., .5,-.5e1,+7 ,1d,nan", "1e400," + "9" * 400 + "," + "0" * 400 + "1,1.2.3", "1,2\r", "1,2\r\r", "\r", "\r1,2")
+    got = {r.line_no: r.field_values for r in series.clean_numeric(odd, "LOC").collect()}
+    assert got == {2: [5.0, 0.5, -5.0, 7.0, None, None], 3: [None, None, 1.0, None], 4: [1.0, 2.0], 5: [1.0, None], 6: [], 7: [None, 2.0]}
+
+
+def test_line_ends_take_no_pattern_search(lines, capsys):
+    series.scan_displacement(lines("0001_FLT.CSV", "h", "0,1,2,3,4\r")).explain()
+    assert "regexp_replace" not in capsys.readouterr().out
+
+
 def test_scan_gps_and_temperature(lines):
     gps = lines("0001_GPS.CSV", "h", "5,100,-10,-3000000,20,600000,1.5,20,9000,-3", "6,,1,2,3,4,5,6,7,8")
     assert rows(series.scan_gps(gps), "epoch", "lat", "lon", "elevation_m", "sog_mm_s", "cog_mdeg", "vert_mm_s") == [(100.0, -10.5, 20.1, 1.5, 20.0, 9000.0, -3.0)]
