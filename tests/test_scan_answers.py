@@ -82,6 +82,14 @@ def test_unknown_hashes_count_as_the_latest_release(spark, lines):
     assert rows(found, "file_name", "version", "compat") == [("0001_SYS.CSV", "1.0", 0), ("0002_SYS.CSV", "2.0", 3), ("0003_SYS.CSV", "2.0", 3)]
 
 
+def test_merged_log_drops_carriage_returns_without_pattern_search(spark, lines, capsys):
+    files = spark.createDataFrame([(1, "0001_FLT.CSV", "FLT", 0)], "device_id bigint, file_name string, kind string, version_group int")
+    merged = logs.concat_logs({"FLT": lines("0001_FLT.CSV", "h\r", "a\r\rb\r", "\r")}, files)
+    assert rows(merged, "seq", "line") == [(0, "h"), (1, "ab"), (2, "")]
+    merged.explain()
+    assert "regexp_replace" not in capsys.readouterr().out
+
+
 def test_merged_log_has_one_header(spark, lines):
     flt = lines("0002_FLT.CSV", "h2\r", "c", "").unionByName(lines("0001_FLT.CSV", "h1\r", "a\r", "b"))
     files = spark.createDataFrame([(1, f"000{k}_FLT.CSV", "FLT", 0) for k in (1, 2, 3)], "device_id bigint, file_name string, kind string, version_group int")
